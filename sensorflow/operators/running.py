@@ -50,13 +50,15 @@ def running_aggregates(
     measures: Sequence[tuple[str, str, Column | str]],
     order_col: str = "offset",
     block_col: str = OFFSET_BLOCK,
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add running aggregates over ``group_cols`` in ``order_col`` order.
 
     ``measures`` holds ``(output column, kind, value)`` with kind ``max``,
     ``sum`` or ``count``; each output covers the rows of the same group up to
-    and including the current one.  ``block_col`` must be a function of
-    ``order_col`` that does not decrease with it (such as ``offset div n``).
+    and including the current one (only the earlier ones when ``inclusive``
+    is false).  ``block_col`` must be a function of ``order_col`` that does
+    not decrease with it (such as ``offset div n``).
     """
     for _, kind, _ in measures:
         if kind not in _KINDS:
@@ -67,7 +69,7 @@ def running_aggregates(
     within = (
         Window.partitionBy(*groups, block_col)
         .orderBy(order_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     local = df
     for name, kind, _ in measures:
@@ -92,3 +94,32 @@ def running_aggregates(
     for name, kind, _ in measures:
         out = out.withColumn(name, _combine(kind, F.col(f"_local_{name}"), F.col(f"_carry_{name}")))
     return out.drop(*[f"_local_{n}" for n, _, _ in measures], *[f"_carry_{n}" for n, _, _ in measures])
+
+
+def with_previous(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    value: Column,
+    output: str,
+    order_col: str = "offset",
+    block_col: str = OFFSET_BLOCK,
+) -> DataFrame:
+    """Add ``output``: ``value`` of the previous row of the same group in ``order_col`` order.
+
+    Inside a block this is ``lag``; the first row of a block takes the last row
+    of the nearest earlier non-empty block, found over the one-row-per-block
+    table of block tails.  ``value`` is evaluated with the order column, so
+    pass a struct to carry several columns.
+    """
+    groups = list(group_cols)
+    row = F.struct(F.col(order_col).alias("_o"), value.alias("_v"))
+    within = Window.partitionBy(*groups, block_col).orderBy(order_col)
+    local = df.withColumn("_prev_local", F.lag(row).over(within))
+    tails = df.groupBy(*groups, block_col).agg(F.max(row).alias("_tail"))
+    earlier = Window.partitionBy(*groups).orderBy(block_col)
+    carry = tails.select(*groups, block_col, F.lag("_tail").over(earlier).alias("_prev_block"))
+    joined = local.join(carry, on=[*groups, block_col], how="left")
+    prev = F.coalesce(F.col("_prev_local"), F.col("_prev_block"))
+    return joined.withColumn(output, prev["_v"]).withColumn(f"{output}_{order_col}", prev["_o"]).drop(
+        "_prev_local", "_prev_block"
+    )
