@@ -467,6 +467,11 @@ SELECT topic, partition, "offset", bad_key, bad_value, lower(hex(key)) AS key_he
          coalesce(NOT {utf8_valid('value')}, false) AS bad_value
   FROM topic_records
 ) WHERE bad_key OR bad_value""",
+    "topic_archive_ingest": """
+SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "offset",
+       make_timestamp(epoch_us(timestamp)) AS timestamp, timestampType, headers,
+       CAST(make_timestamp(epoch_us(timestamp)) AS DATE) AS event_date
+FROM topic_records""",
     "profile_validation": """
 SELECT profile, upper(trim(security_protocol)) AS protocol,
   CASE
