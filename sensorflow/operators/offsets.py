@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.text import utf8_text
 from sensorflow.functions.time import micros_between
+from sensorflow.operators.joins import broadcast_if_small
 
 PARTITION_KEY = ["topic", "partition"]
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -159,7 +160,7 @@ def archive_completeness(record_offsets: DataFrame, snapshots: DataFrame) -> Dat
     offsets, which are then counted with partial aggregation.
     """
     ranges = latest_log_ends(snapshots).select(*PARTITION_KEY, "log_start_offset", "log_end_offset")
-    joined = record_offsets.select(*PARTITION_KEY, "offset").join(ranges, PARTITION_KEY)
+    joined = record_offsets.select(*PARTITION_KEY, "offset").join(broadcast_if_small(ranges), PARTITION_KEY)
     inside = (F.col("offset") >= F.col("log_start_offset")) & (F.col("offset") < F.col("log_end_offset"))
     counts = joined.groupBy(*PARTITION_KEY).agg(
         F.count(F.when(inside, 1)).alias("archived"),
@@ -216,7 +217,7 @@ def commits_behind_retention(commits: DataFrame, snapshots: DataFrame) -> DataFr
 def backlog(records: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after their partition's committed position (all records of
     partitions without a commit)."""
-    joined = records.join(positions, "partition", "left")
+    joined = records.join(broadcast_if_small(positions), "partition", "left")
     return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).select(
         "partition",
         "offset",

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.operators.joins import broadcast_if_small
 from sensorflow.plans import stages
 from sensorflow.plans.bookkeeping import averaging_positions
 from sensorflow.plans.readings import PARTITION_WINDOW_COLUMNS, WINDOW_COLUMNS
@@ -54,7 +55,7 @@ def _split_at_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     committed position (partitions without a commit belong to the second run)."""
     records = stages.archive(spark, tables_dir).where(F.col("topic") == F.lit(DEFAULT_TOPIC))
     positions = averaging_positions(spark, tables_dir)
-    return records.join(positions, "partition", "left").withColumn(
+    return records.join(broadcast_if_small(positions), "partition", "left").withColumn(
         "_first_run", F.coalesce(F.col("offset") < F.col("position"), F.lit(False))
     )
 
@@ -106,3 +107,19 @@ def topic_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = os.path.join(root, "archive")
     J.run_archive_ingest(spark, J.topic_stream(spark, landing_glob(landing)), os.path.join(root, "checkpoint"), archive)
     return J.read_archive(spark, archive)
+
+
+def window_average_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two incremental runs, split at the averaging group's committed offsets,
+    merged into a stored window table; returns the table after the second run."""
+    from sensorflow.operators.incremental import merge_increment, windows_path
+    from sensorflow.plans.stages import DEFAULT
+    from sensorflow.sources.topic import topic_records
+
+    root = scratch_folder(spark, "window-upsert")
+    marked = _split_at_commits(spark, tables_dir)
+    first = topic_records(marked.where("_first_run").drop("position", "_first_run"), DEFAULT_TOPIC)
+    rest = topic_records(marked.where("NOT _first_run").drop("position", "_first_run"), DEFAULT_TOPIC)
+    v1 = merge_increment(spark, first, None, os.path.join(root, "v000001"), DEFAULT)
+    v2 = merge_increment(spark, rest, v1, os.path.join(root, "v000002"), DEFAULT)
+    return spark.read.parquet(windows_path(v2)).select(*WINDOW_COLUMNS)
