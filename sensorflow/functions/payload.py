@@ -66,11 +66,15 @@ _BLANK_TEXT = r"\A[\x00-\x20]*\z"
 def _bind_field(as_text: Column, as_number: Column) -> Column:
     """The bound 32-bit value of one field, or NULL when it cannot be bound."""
     blank = as_text.isNull() | as_text.rlike(_BLANK_TEXT)
+    # A repeated field keeps its last value in both parses, except that the
+    # number parse keeps an earlier number when the last value is not one; the
+    # two parses agree exactly when the last value is a JSON number.
+    is_number = as_number.isNotNull() & (as_text.try_cast("double") == as_number)
     from_number = as_number.try_cast("int")
     from_text = F.when(as_text.rlike(_INTEGER_TEXT), as_text.try_cast("int"))
     return (
         F.when(blank, F.lit(0))
-        .when(as_number.isNotNull(), from_number)
+        .when(is_number, from_number)
         .otherwise(from_text)
     )
 
