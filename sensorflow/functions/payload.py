@@ -56,6 +56,12 @@ _AS_NUMBER_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# The usual payload, exactly: both fields, in this order, without white space,
+# holding JSON integers of at most nine digits (so within 32 bits).  Anything
+# may follow the closing brace.  Such a payload binds without a JSON parse.
+_PLAIN_INT = "(?:0|-0|-?[1-9][0-9]{0,8})"
+_PLAIN_PAYLOAD = '\\A\\{"temperature":' + _PLAIN_INT + ',"humidity":' + _PLAIN_INT + "\\}"
+
 # Quoted text that binds to an integer: an optional sign and decimal digits.
 _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
@@ -79,22 +85,14 @@ def _bind_field(as_text: Column, as_number: Column) -> Column:
     )
 
 
-def decode_payload(value_text: Column | str) -> Column:
-    """Bind a payload (as text) to ``struct<temperature INT, humidity INT, reason STRING>``.
-
-    When ``reason`` is set, ``temperature`` and ``humidity`` are NULL.
-    """
-    value = F.col(value_text) if isinstance(value_text, str) else value_text
-    as_text = F.from_json(value, _AS_TEXT_SCHEMA, _AS_TEXT_OPTIONS)
-    as_number = F.from_json(value, _AS_NUMBER_SCHEMA, _AS_NUMBER_OPTIONS)
-    names = F.json_object_keys(value)
-
+def _decide(parsed: Column) -> Column:
+    """The bound struct from one row's parses (``text``, ``number``, ``names``, ``absent``)."""
+    as_text, as_number, names = parsed["text"], parsed["number"], parsed["names"]
     bound = {f: _bind_field(as_text[f], as_number[f]) for f in PAYLOAD_FIELDS}
     known = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
     has_unknown = F.size(F.array_except(F.coalesce(names, F.array().cast("array<string>")), known)) > 0
-
     reason = (
-        F.when(value.isNull(), F.lit("null_payload"))
+        F.when(parsed["absent"], F.lit("null_payload"))
         .when(as_text.isNull() | as_text[_CORRUPT].isNotNull() | names.isNull(), F.lit("malformed"))
         .when(has_unknown, F.lit("unknown_field"))
         .when(bound["temperature"].isNull() | bound["humidity"].isNull(), F.lit("bad_value"))
@@ -105,3 +103,29 @@ def decode_payload(value_text: Column | str) -> Column:
         F.when(ok, bound["humidity"]).alias("humidity"),
         reason.alias("reason"),
     )
+
+
+def decode_payload(value_text: Column | str) -> Column:
+    """Bind a payload (as text) to ``struct<temperature INT, humidity INT, reason STRING>``.
+
+    When ``reason`` is set, ``temperature`` and ``humidity`` are NULL.  The
+    usual payload shape binds through one anchored pattern match.  Any other
+    payload goes through the full rules; its three parses are bound to one
+    lambda variable, so each runs once per row however often the rules refer
+    to it.
+    """
+    value = F.col(value_text) if isinstance(value_text, str) else value_text
+    parts = F.split(value, "[:,}]")
+    plain = F.struct(
+        parts[1].cast("int").alias("temperature"),
+        parts[3].cast("int").alias("humidity"),
+        F.lit(None).cast("string").alias("reason"),
+    )
+    parsed = F.struct(
+        F.from_json(value, _AS_TEXT_SCHEMA, _AS_TEXT_OPTIONS).alias("text"),
+        F.from_json(value, _AS_NUMBER_SCHEMA, _AS_NUMBER_OPTIONS).alias("number"),
+        F.json_object_keys(value).alias("names"),
+        value.isNull().alias("absent"),
+    )
+    general = F.transform(F.array(parsed), _decide)[0]
+    return F.when(value.rlike(_PLAIN_PAYLOAD), plain).otherwise(general)

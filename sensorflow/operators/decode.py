@@ -50,6 +50,17 @@ def payload_decode(decoded: DataFrame) -> DataFrame:
     )
 
 
+def bind_records(partitioned: DataFrame) -> DataFrame:
+    """Decode and bind raw rows of one topic, then keep each record once.
+
+    Decoding runs before the de-duplication, right after the scan, where it is
+    spread over all input splits; the de-duplication then stands between the
+    decode and any filter on its results, so a payload is parsed once.
+    """
+    bound = payload_decode(record_decode(partitioned))
+    return bound.dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
+
+
 def rejects(bound: DataFrame) -> DataFrame:
     """Records whose payload failed to decode, with the raw text and the reason.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.time import micros_between
-from sensorflow.settings import DEFAULT_THRESHOLD, MICROS_PER_MINUTE
+from sensorflow.settings import DEFAULT_THRESHOLD, MICROS_PER_MINUTE, materialize
 
 
 def next_window_forecast(windows: DataFrame, origin: Column, window_minutes: int = 1) -> DataFrame:
@@ -75,7 +75,7 @@ def sensor_profile_clusters(windows: DataFrame, clusters: int = 4, seed: int = 7
     Profiles are standardised so that the clusters reflect shape and level in
     comparable units; k-means runs distributed over the per-sensor rows.
     """
-    profiles = hourly_profiles(windows)
+    profiles = materialize(hourly_profiles(windows))
     scaler = StandardScaler(inputCol="profile", outputCol="features", withMean=True, withStd=True)
     kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=clusters, seed=seed, maxIter=50)
     model = Pipeline(stages=[scaler, kmeans]).fit(profiles)
@@ -93,8 +93,8 @@ LAGS = 3
 
 
 def alert_features(windows: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per key and window: the averages, counts and alert flags of the previous
-    windows, and whether this window alerts (the label)."""
+    """Per key and window: the averages, reading counts and distances (minutes)
+    of the previous windows, and whether this window alerts (the label)."""
     ordered = Window.partitionBy("key").orderBy("window_start")
     df = windows.withColumn("label", (F.col("avg_temperature") > F.lit(threshold)).cast("double"))
     cols = []
@@ -142,7 +142,7 @@ def alert_forecast_model(windows: DataFrame, threshold: int = DEFAULT_THRESHOLD,
     The split is by window start, so the model is judged on later windows than
     it was trained on; ``in_training`` marks the training rows.
     """
-    features = alert_features(windows, threshold)
+    features = materialize(alert_features(windows, threshold))
     bounds = features.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
     lo = bounds.select(F.unix_micros("lo")).scalar()
     hi = bounds.select(F.unix_micros("hi")).scalar()

@@ -6,7 +6,7 @@ import os
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Defaults of the averaging job: a one-minute tumbling window, one minute of
 # grace for late readings, and an alert when the truncated average is above 23.
@@ -18,7 +18,7 @@ DEFAULT_THRESHOLD = 23
 # Offsets per block when running maxima and sums are computed in parallel
 # inside one topic partition.  A block bounds the work of one window task, so
 # a partition holding most of the topic still spreads over many tasks.
-DEFAULT_OFFSETS_PER_BLOCK = 1 << 17
+DEFAULT_OFFSETS_PER_BLOCK = 1 << 14
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -55,10 +55,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     a fresh folder under the system temporary directory; that only happens in
     local runs such as tests.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured
     import tempfile
 
@@ -71,3 +72,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a reliable checkpoint in the shared folder.
+
+    Iterative algorithms read their input many times; without this, every
+    iteration would recompute the whole job that produced it, and a lost
+    executor would do so again.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

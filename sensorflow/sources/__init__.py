@@ -10,6 +10,7 @@ from sensorflow.sources.topic import (
     OFFSET_BLOCK,
     TOPIC_RECORD_SCHEMA,
     kafka_options,
+    partitioned_records,
     read_kafka,
     read_topic_archive,
     read_topic_archive_stream,
@@ -20,6 +21,7 @@ __all__ = [
     "OFFSET_BLOCK",
     "TOPIC_RECORD_SCHEMA",
     "kafka_options",
+    "partitioned_records",
     "read_committed_offsets",
     "read_kafka",
     "read_partition_snapshots",

@@ -110,20 +110,37 @@ def offset_block(offset: Column, offsets_per_block: int) -> Column:
     return F.call_function("div", offset, F.lit(int(offsets_per_block)))
 
 
-def topic_records(
+def partitioned_records(
     archive: DataFrame,
     topic: str | None = DEFAULT_TOPIC,
     offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
 ) -> DataFrame:
-    """The distinct records of one topic (or of all topics when ``topic`` is None).
+    """Rows of one topic (or of all topics when ``topic`` is None), hash-partitioned
+    by topic partition and offset block, copies not yet removed.
 
-    An archive may hold a record more than once (a replayed batch writes the
-    same topic, partition and offset again); each record is kept once.  Rows
-    are hash-partitioned by topic partition and offset block, which is the
-    layout every per-partition, offset-ordered operator downstream needs, so
-    the de-duplication and those operators share one shuffle.
+    This is the layout every per-partition, offset-ordered operator needs; a
+    partition holding most of the topic still spreads over many tasks.
     """
     df = archive if topic is None else archive.where(F.col("topic") == F.lit(topic))
     df = with_offset_block(df, offsets_per_block)
     keys = ["partition", OFFSET_BLOCK] if topic is not None else ["topic", "partition", OFFSET_BLOCK]
-    return df.repartition(*keys).dropDuplicates(keys + ["offset"])
+    return df.repartition(*keys)
+
+
+def record_key(topic: str | None) -> list[str]:
+    """Columns identifying a record within the partitioned layout."""
+    return ["partition", OFFSET_BLOCK, "offset"] if topic is not None else ["topic", "partition", OFFSET_BLOCK, "offset"]
+
+
+def topic_records(
+    archive: DataFrame,
+    topic: str | None = DEFAULT_TOPIC,
+    offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
+) -> DataFrame:
+    """The distinct records of one topic (or of all topics when ``topic`` is None).
+
+    An archive may hold a record more than once (a replayed batch writes the
+    same topic, partition and offset again); each record is kept once.  The
+    de-duplication runs on the partitioned layout, so it adds no shuffle.
+    """
+    return partitioned_records(archive, topic, offsets_per_block).dropDuplicates(record_key(topic))
