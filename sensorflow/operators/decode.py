@@ -50,15 +50,30 @@ def payload_decode(decoded: DataFrame) -> DataFrame:
     )
 
 
-def bind_records(partitioned: DataFrame) -> DataFrame:
+def bind_records(rows: DataFrame) -> DataFrame:
     """Decode and bind raw rows of one topic, then keep each record once.
 
-    Decoding runs before the de-duplication, right after the scan, where it is
-    spread over all input splits; the de-duplication then stands between the
-    decode and any filter on its results, so a payload is parsed once.
+    ``rows`` are topic rows with their offset block, before any shuffle.
+    Decoding runs right after the scan, spread over all input splits, and the
+    shuffle carries the decoded columns.  Every later branch of a job reuses
+    that one shuffle instead of decoding again, and the de-duplication stands
+    between the decode and any filter on its results, so a payload is parsed
+    once.
     """
-    bound = payload_decode(record_decode(partitioned))
-    return bound.dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
+    bound = payload_decode(record_decode(spread_small_input(rows)))
+    return bound.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
+
+
+def spread_small_input(rows: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than cores.
+
+    A large archive scans as many splits and is left as it is; a small one
+    (few files or row groups) would otherwise decode in one or two tasks.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < cores:
+        return rows.repartition(cores)
+    return rows
 
 
 def rejects(bound: DataFrame) -> DataFrame:
@@ -79,8 +94,14 @@ def valid_readings(bound: DataFrame) -> DataFrame:
 
 
 def temperature_projection(bound: DataFrame) -> DataFrame:
-    """Valid readings with the payload replaced by its temperature (humidity dropped)."""
-    return bound.where(F.col("reason").isNull()).select(
+    """Valid readings with the payload replaced by its temperature (humidity dropped).
+
+    A payload is valid exactly when its bound temperature is not NULL.  Testing
+    the temperature rather than the reason keeps every later branch of a job on
+    the same columns, so Spark reuses one shuffle of the readings for all of
+    them.
+    """
+    return bound.where(F.col("temperature").isNotNull()).select(
         "key", "event_time", "temperature", "partition", "offset", *_keep_block(bound)
     )
 

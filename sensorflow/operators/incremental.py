@@ -56,9 +56,9 @@ def merge_increment(
     target: str,
     s: JobSettings = JobSettings(),
 ) -> str:
-    """Merge the topic rows ``records`` (partitioned by topic partition and
-    offset block, copies allowed) into version ``previous``, writing version
-    ``target``; returns ``target``."""
+    """Merge the topic rows ``records`` (with their offset block, copies
+    allowed) into version ``previous``, writing version ``target``; returns
+    ``target``."""
     old_windows, old_progress = read_version(spark, previous)
     keyed = D.keyed_readings(D.temperature_projection(D.bind_records(records)))
     carried = old_progress.select(

@@ -236,13 +236,15 @@ def peak_open_windows(accepted: DataFrame, grace_minutes: int = DEFAULT_GRACE_MI
             F.lit(None).cast("timestamp").alias("window_start"),
         )
     )
-    following = (
+    # Walking the minutes downwards, the last bucket seen is the earliest one at
+    # or after each closing minute (a running frame, linear in the rows).
+    downwards = (
         Window.partitionBy("partition")
-        .orderBy("minute", "kind")
-        .rowsBetween(Window.currentRow, Window.unboundedFollowing)
+        .orderBy(F.col("minute").desc(), F.col("kind").desc())
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     closes = (
-        lookups.withColumn("close_offset", F.first("first_offset", ignorenulls=True).over(following))
+        lookups.withColumn("close_offset", F.last("first_offset", ignorenulls=True).over(downwards))
         .where((F.col("kind") == 0) & F.col("close_offset").isNotNull())
         .select("partition", F.col("close_offset").alias("offset"), F.lit(-1).alias("delta"))
     )

@@ -89,7 +89,10 @@ def running_aggregates(
         ],
     )
 
-    joined = local.join(carry, on=[*groups, block_col], how="left")
+    # Every block of the input has a row in the carry table (its carry may be
+    # NULL), so an inner join keeps all rows; it also lets Spark infer the same
+    # filters on both sides and reuse one shuffle of the input for both.
+    joined = local.join(carry, on=[*groups, block_col], how="inner")
     out = joined
     for name, kind, _ in measures:
         out = out.withColumn(name, _combine(kind, F.col(f"_local_{name}"), F.col(f"_carry_{name}")))
@@ -118,7 +121,7 @@ def with_previous(
     tails = df.groupBy(*groups, block_col).agg(F.max(row).alias("_tail"))
     earlier = Window.partitionBy(*groups).orderBy(block_col)
     carry = tails.select(*groups, block_col, F.lag("_tail").over(earlier).alias("_prev_block"))
-    joined = local.join(carry, on=[*groups, block_col], how="left")
+    joined = local.join(carry, on=[*groups, block_col], how="inner")
     prev = F.coalesce(F.col("_prev_local"), F.col("_prev_block"))
     return joined.withColumn(output, prev["_v"]).withColumn(f"{output}_{order_col}", prev["_o"]).drop(
         "_prev_local", "_prev_block"

@@ -12,7 +12,7 @@ from sensorflow.operators import windows as W
 from sensorflow.plans import stages
 from sensorflow.plans.stages import DEFAULT
 from sensorflow.settings import MICROS_PER_MINUTE, JobSettings
-from sensorflow.sources.topic import SECURITY_PROTOCOLS, partitioned_records
+from sensorflow.sources.topic import SECURITY_PROTOCOLS, topic_rows
 
 # Profiles is a fixed-size settings table; it is broadcast only below this size.
 MAX_BROADCAST_PROFILES = 10_000
@@ -54,7 +54,7 @@ def require_usable_profile(spark: SparkSession, tables_dir: str, profile: str) -
 
 
 def _timed_readings(spark: SparkSession, tables_dir: str, topic: str, s: JobSettings) -> DataFrame:
-    rows = partitioned_records(stages.archive(spark, tables_dir), topic, s.offsets_per_block)
+    rows = topic_rows(stages.archive(spark, tables_dir), topic, s.offsets_per_block)
     keyed = D.keyed_readings(D.temperature_projection(D.bind_records(rows)))
     return W.with_stream_time(keyed).withColumn("topic", F.lit(topic))
 

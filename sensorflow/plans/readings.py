@@ -6,6 +6,7 @@ DataFrame with the job's columns.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -220,12 +221,18 @@ def run_alert_job(spark: SparkSession, tables_dir: str, output_dir: str, s: JobS
     windows with a message naming average and threshold.
     """
     paths = {name: f"{output_dir}/{name}" for name in ("dead_letter", "windows", "alerts")}
-    bound = stages.bound(spark, tables_dir, s)
-    sinks.write_table(D.rejects(bound).drop("offset_block"), paths["dead_letter"])
-    windows = W.with_alert(stages.window_averages(spark, tables_dir, s), s.threshold).select(
-        *WINDOW_COLUMNS, "alert"
-    )
-    sinks.write_table(windows, paths["windows"])
+    # Both tables come from the same decoded records; keep them for the second
+    # write instead of decoding the topic twice (lost blocks are recomputed).
+    bound = stages.bound(spark, tables_dir, s).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_table(D.rejects(bound).drop("offset_block"), paths["dead_letter"])
+        keyed = D.keyed_readings(D.temperature_projection(bound))
+        judged = W.judge_lateness(W.tumbling_assign(keyed, s.window_minutes), s.grace_minutes)
+        averages = W.with_average(W.window_sum_count(W.accepted_readings(judged)))
+        windows = W.with_alert(averages, s.threshold).select(*WINDOW_COLUMNS, "alert")
+        sinks.write_table(windows, paths["windows"])
+    finally:
+        bound.unpersist()
     stored = spark.read.parquet(paths["windows"])
     alerts = (
         stored.where(F.col("alert"))

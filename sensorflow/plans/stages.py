@@ -18,7 +18,7 @@ from sensorflow.sources.tables import (
     read_partition_snapshots,
     read_stream_profiles,
 )
-from sensorflow.sources.topic import partitioned_records, read_topic_archive, topic_records
+from sensorflow.sources.topic import read_topic_archive, topic_records, topic_rows
 
 DEFAULT = JobSettings()
 
@@ -51,7 +51,7 @@ def all_records(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT)
 
 def bound(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Decoded records with their bound payload or reject reason."""
-    return D.bind_records(partitioned_records(archive(spark, tables_dir), s.topic, s.offsets_per_block))
+    return D.bind_records(topic_rows(archive(spark, tables_dir), s.topic, s.offsets_per_block))
 
 
 def keyed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:

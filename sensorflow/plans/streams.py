@@ -114,12 +114,12 @@ def window_average_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged into a stored window table; returns the table after the second run."""
     from sensorflow.operators.incremental import merge_increment, windows_path
     from sensorflow.plans.stages import DEFAULT
-    from sensorflow.sources.topic import partitioned_records
+    from sensorflow.sources.topic import topic_rows
 
     root = scratch_folder(spark, "window-upsert")
     marked = _split_at_commits(spark, tables_dir)
-    first = partitioned_records(marked.where("_first_run").drop("position", "_first_run"), DEFAULT_TOPIC)
-    rest = partitioned_records(marked.where("NOT _first_run").drop("position", "_first_run"), DEFAULT_TOPIC)
+    first = topic_rows(marked.where("_first_run").drop("position", "_first_run"), DEFAULT_TOPIC)
+    rest = topic_rows(marked.where("NOT _first_run").drop("position", "_first_run"), DEFAULT_TOPIC)
     v1 = merge_increment(spark, first, None, os.path.join(root, "v000001"), DEFAULT)
     v2 = merge_increment(spark, rest, v1, os.path.join(root, "v000002"), DEFAULT)
     return spark.read.parquet(windows_path(v2)).select(*WINDOW_COLUMNS)

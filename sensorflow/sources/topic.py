@@ -110,6 +110,26 @@ def offset_block(offset: Column, offsets_per_block: int) -> Column:
     return F.call_function("div", offset, F.lit(int(offsets_per_block)))
 
 
+def topic_rows(
+    archive: DataFrame,
+    topic: str | None = DEFAULT_TOPIC,
+    offsets_per_block: int = DEFAULT_OFFSETS_PER_BLOCK,
+) -> DataFrame:
+    """Rows of one topic (or all topics), with their offset block; not yet shuffled.
+
+    A record always has a partition and an offset; stating it here gives every
+    branch of a job the same filters, which lets Spark share their shuffles.
+    """
+    df = archive if topic is None else archive.where(F.col("topic") == F.lit(topic))
+    df = with_offset_block(df.where(F.col("partition").isNotNull() & F.col("offset").isNotNull()), offsets_per_block)
+    return df.where(F.col(OFFSET_BLOCK).isNotNull())
+
+
+def layout_keys(topic: str | None) -> list[str]:
+    """Hash-partitioning columns of the per-partition, offset-ordered layout."""
+    return ["partition", OFFSET_BLOCK] if topic is not None else ["topic", "partition", OFFSET_BLOCK]
+
+
 def partitioned_records(
     archive: DataFrame,
     topic: str | None = DEFAULT_TOPIC,
@@ -121,10 +141,7 @@ def partitioned_records(
     This is the layout every per-partition, offset-ordered operator needs; a
     partition holding most of the topic still spreads over many tasks.
     """
-    df = archive if topic is None else archive.where(F.col("topic") == F.lit(topic))
-    df = with_offset_block(df, offsets_per_block)
-    keys = ["partition", OFFSET_BLOCK] if topic is not None else ["topic", "partition", OFFSET_BLOCK]
-    return df.repartition(*keys)
+    return topic_rows(archive, topic, offsets_per_block).repartition(*layout_keys(topic))
 
 
 def record_key(topic: str | None) -> list[str]:
