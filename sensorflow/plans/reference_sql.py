@@ -92,12 +92,31 @@ def _bind(token: str) -> str:
 
 
 # Distinct records of the 'temperatures' topic, as text, with the bound payload.
-DECODED = f"""
+_RECS = """
 recs AS (
   SELECT DISTINCT ON (partition, "offset") key AS key_raw, value AS value_raw, partition, "offset",
          epoch_us(timestamp) AS us, timestamp AS ts_raw, headers
   FROM topic_records WHERE topic = 'temperatures'
-),
+)"""
+
+# The same records without producer retry copies: a record equal in key, value,
+# timestamp and headers to the record at the next lower offset of its partition.
+_RECS_WITHOUT_RETRIES = """
+recs AS (
+  SELECT * EXCLUDE (retry) FROM (
+    SELECT *, lag("offset") OVER w IS NOT NULL
+              AND key_raw IS NOT DISTINCT FROM lag(key_raw) OVER w
+              AND value_raw IS NOT DISTINCT FROM lag(value_raw) OVER w
+              AND us = lag(us) OVER w
+              AND headers IS NOT DISTINCT FROM lag(headers) OVER w AS retry
+    FROM (SELECT DISTINCT ON (partition, "offset") key AS key_raw, value AS value_raw, partition, "offset",
+                 epoch_us(timestamp) AS us, timestamp AS ts_raw, headers
+          FROM topic_records WHERE topic = 'temperatures')
+    WINDOW w AS (PARTITION BY partition ORDER BY "offset")
+  ) WHERE NOT retry
+)"""
+
+_BIND = f"""
 txt AS (
   SELECT *, {utf8_text('key_raw')} AS key, {utf8_text('value_raw')} AS value FROM recs
 ),
@@ -129,6 +148,9 @@ payloads AS (
   FROM decoded
 )"""
 
+DECODED = _RECS + "," + _BIND
+DECODED_WITHOUT_RETRIES = _RECS_WITHOUT_RETRIES + "," + _BIND
+
 
 def judged(window_us: int = 60_000_000, grace_us: int = 60_000_000, source: str = "payloads") -> str:
     """CTEs ``keyed`` and ``judged``: keyed readings with window, stream time and acceptance."""
@@ -472,6 +494,39 @@ SELECT DISTINCT ON (topic, partition, "offset") key, value, topic, partition, "o
        make_timestamp(epoch_us(timestamp)) AS timestamp, timestampType, headers,
        CAST(make_timestamp(epoch_us(timestamp)) AS DATE) AS event_date
 FROM topic_records""",
+    "deduplicated_window_average": _with(DECODED_WITHOUT_RETRIES, judged(), WINDOWS)
+    + f"SELECT {_WINDOW_COLS} FROM windows",
+    "peak_open_windows": _CHAIN
+    + """, opens AS (
+  SELECT partition, key, start_us, end_us, min("offset") AS open_offset FROM judged WHERE accepted GROUP BY ALL
+), counts AS (
+  SELECT a.partition, a."offset", count(*) AS n
+  FROM judged a JOIN opens o
+    ON o.partition = a.partition AND o.open_offset <= a."offset" AND o.end_us + 60000000 > a.stream_us
+  WHERE a.accepted GROUP BY a.partition, a."offset"
+)
+SELECT partition, peak_open, min("offset") AS peak_offset
+FROM (SELECT *, max(n) OVER (PARTITION BY partition) AS peak_open FROM counts)
+WHERE n = peak_open GROUP BY partition, peak_open""",
+    "profile_window_averages": _with(DECODED)
+    + """, keyed AS (
+  SELECT partition, "offset", key, us, temperature FROM payloads WHERE reason IS NULL AND key IS NOT NULL
+), timed AS (
+  SELECT *, max(us) OVER (PARTITION BY partition ORDER BY "offset" ROWS UNBOUNDED PRECEDING) AS stream_us FROM keyed
+), prof AS (
+  SELECT profile, topic, window_minutes::BIGINT * 60000000 AS w, grace_minutes::BIGINT * 60000000 AS g, threshold
+  FROM stream_profiles
+), x AS (
+  SELECT p.profile, p.threshold, p.w, p.g, t.key, t.temperature, t.stream_us,
+         t.us - (((t.us % p.w) + p.w) % p.w) AS start_us
+  FROM timed t JOIN prof p ON p.topic = 'temperatures'
+)
+SELECT profile, key, make_timestamp(start_us) AS window_start, make_timestamp(start_us + w) AS window_end,
+       CAST(sum(temperature) AS BIGINT) AS temp_sum, count(*) AS temp_count,
+       CAST(CAST(sum(temperature) AS BIGINT) // count(*) AS DOUBLE) AS avg_temperature,
+       CAST(CAST(sum(temperature) AS BIGINT) // count(*) AS DOUBLE) > threshold AS alert
+FROM x WHERE start_us + w > stream_us - g
+GROUP BY profile, threshold, key, start_us, w""",
     "profile_validation": """
 SELECT profile, upper(trim(security_protocol)) AS protocol,
   CASE
