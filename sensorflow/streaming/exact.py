@@ -73,13 +73,16 @@ def _judge(pdf: pd.DataFrame, stream_us: int | None, window_us: int, grace_us: i
     return running, start, accepted
 
 
+_WINDOW_KEY = ["key", "start_us"]
+_STATE_COLUMNS = ["key", "start_us", "temp_sum", "temp_count"]
+
+
 def _window_updates(key, batches, state: GroupState, window_us: int, grace_us: int):
     (partition,) = key
     if state.exists:
         stream_us, last_offset, windows = state.get
-        open_windows = {(w[0], w[1]): [w[2], w[3]] for w in (windows or [])}
     else:
-        stream_us, last_offset, open_windows = None, None, {}
+        stream_us, last_offset, windows = None, None, []
     pdf = _new_readings(batches, last_offset)
     if len(pdf) == 0:
         return
@@ -92,23 +95,33 @@ def _window_updates(key, batches, state: GroupState, window_us: int, grace_us: i
             "offset": pdf["offset"].to_numpy(dtype=np.int64)[accepted],
         }
     )
-    sums = taken.groupby(["key", "start_us"], sort=False).agg(
-        s=("temperature", "sum"), c=("temperature", "size"), o=("offset", "max")
+    added = taken.groupby(_WINDOW_KEY, sort=False).agg(
+        s=("temperature", "sum"), c=("temperature", "size"), last_offset=("offset", "max")
+    ).reset_index()
+    held = pd.DataFrame([tuple(w) for w in windows or []], columns=_STATE_COLUMNS).astype(
+        {"start_us": "int64", "temp_sum": "int64", "temp_count": "int64"}
     )
-    rows = []
-    for (k, s_us), r in sums.iterrows():
-        acc = open_windows.setdefault((k, int(s_us)), [0, 0])
-        acc[0] += int(r["s"])
-        acc[1] += int(r["c"])
-        rows.append((partition, k, int(s_us), acc[0], acc[1], int(r["o"])))
+    merged = added.merge(held, on=_WINDOW_KEY, how="left")
+    merged["temp_sum"] = merged["temp_sum"].fillna(0).astype("int64") + merged["s"].astype("int64")
+    merged["temp_count"] = merged["temp_count"].fillna(0).astype("int64") + merged["c"].astype("int64")
+
     stream_us = int(running[-1])
     last_offset = int(pdf["offset"].iloc[-1])
-    closed_before = stream_us - grace_us - window_us
-    kept = [(k, s_us, v[0], v[1]) for (k, s_us), v in open_windows.items() if s_us > closed_before]
-    state.update((stream_us, last_offset, kept))
-    if rows:
+    untouched = held.merge(added[_WINDOW_KEY], on=_WINDOW_KEY, how="left", indicator=True)
+    untouched = untouched[untouched["_merge"] == "left_only"][_STATE_COLUMNS]
+    kept = pd.concat([untouched, merged[_STATE_COLUMNS]], ignore_index=True)
+    kept = kept[kept["start_us"] > stream_us - grace_us - window_us]
+    state.update((stream_us, last_offset, list(kept.itertuples(index=False, name=None))))
+    if len(merged):
         yield pd.DataFrame(
-            rows, columns=["partition", "key", "window_start_us", "temp_sum", "temp_count", "last_offset"]
+            {
+                "partition": partition,
+                "key": merged["key"],
+                "window_start_us": merged["start_us"].astype("int64"),
+                "temp_sum": merged["temp_sum"],
+                "temp_count": merged["temp_count"],
+                "last_offset": merged["last_offset"].astype("int64"),
+            }
         )
 
 

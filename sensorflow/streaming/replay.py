@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +38,17 @@ def land_slices(records: DataFrame, folder: str, slices: int, first_slice: int =
     ``first_slice`` to land more records later (a second run of a job).
     """
     columns = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
-    numbered = slice_numbers(records.select(*columns), slices)
+    # Each slice is its own write, so the numbered rows are kept for the loop
+    # rather than scanning the archive once per slice.
+    numbered = slice_numbers(records.select(*columns), slices).persist(StorageLevel.MEMORY_AND_DISK)
     written = []
-    for k in range(slices):
-        path = os.path.join(folder, f"slice-{first_slice + k:06d}")
-        numbered.where(F.col("_slice") == k).drop("_slice").coalesce(1).write.mode("overwrite").parquet(path)
-        written.append(path)
+    try:
+        for k in range(slices):
+            path = os.path.join(folder, f"slice-{first_slice + k:06d}")
+            numbered.where(F.col("_slice") == k).drop("_slice").coalesce(1).write.mode("overwrite").parquet(path)
+            written.append(path)
+    finally:
+        numbered.unpersist()
     return written
 
 
