@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -122,8 +122,12 @@ def approx_heavy_keys(keys: DataFrame, share: float = 0.01, counters: int = HEAV
             .applyInPandas(lambda g: _merge(g.drop(columns=["_bucket"]), k), _SUMMARY_SCHEMA)
         )
         fan_in = 1
-    total = level.select(F.sum("items")).scalar()
+    # The last level is one merged summary of at most ``counters`` rows plus the
+    # item count, so a window over all of it is small.
+    total = F.sum("items").over(Window.partitionBy())
     floor = F.lit(share) * total - total / F.lit(k + 1)
-    return level.where(F.col("key").isNotNull() & (F.col("count") >= floor)).select(
-        "key", F.col("count").alias("est_records")
+    return (
+        level.withColumn("_floor", floor)
+        .where(F.col("key").isNotNull() & (F.col("count") >= F.col("_floor")))
+        .select("key", F.col("count").alias("est_records"))
     )

@@ -13,11 +13,12 @@ from sensorflow.plans import stages
 from sensorflow.plans.readings import WINDOW_COLUMNS
 from sensorflow.plans.stages import DEFAULT
 from sensorflow.settings import JobSettings
+from sensorflow.sources.topic import partitioned_records
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records archived more than once, and whether the copies are identical."""
-    return A.duplicate_deliveries(stages.archive(spark, tables_dir))
+    return A.duplicate_deliveries(partitioned_records(stages.archive(spark, tables_dir), None))
 
 
 def producer_retry_duplicates(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:

@@ -199,8 +199,13 @@ def decode_and_quarantine_tables(
             F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("payload rejected: "), F.col("reason"))))
         )
         check.write.format("noop").mode("overwrite").save()
-    sinks.write_table(D.valid_readings(bound).drop("offset_block"), readings_path)
-    sinks.write_table(D.rejects(bound).drop("offset_block"), dead_letter_path)
+    # Both tables come from the same decoded records (lost blocks are recomputed).
+    bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        sinks.write_table(D.valid_readings(bound).drop("offset_block"), readings_path)
+        sinks.write_table(D.rejects(bound).drop("offset_block"), dead_letter_path)
+    finally:
+        bound.unpersist()
 
 
 def decode_and_quarantine(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
