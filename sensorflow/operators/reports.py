@@ -260,3 +260,38 @@ def peak_open_windows(accepted: DataFrame, grace_minutes: int = DEFAULT_GRACE_MI
         F.max("open").alias("peak_open"),
         F.min_by("offset", F.struct(-F.col("open"), F.col("offset"))).alias("peak_offset"),
     )
+
+
+def alert_transitions(windows: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per key, the windows whose alert state differs from the key's previous window.
+
+    ``onset``: the window alerts and the previous one did not (or there is
+    none); ``recovery``: it does not alert and the previous one did.  These are
+    the events an on-call rota pages on, instead of one alert per minute.
+    """
+    ordered = Window.partitionBy("key").orderBy("window_start")
+    alert = F.col("avg_temperature") > F.lit(threshold)
+    flagged = windows.select(
+        "key",
+        "window_start",
+        "avg_temperature",
+        alert.alias("alert"),
+        F.lag("window_start").over(ordered).alias("previous_window_start"),
+        F.lag(alert).over(ordered).alias("_was"),
+    )
+    changed = F.col("alert") != F.coalesce(F.col("_was"), F.lit(False))
+    return flagged.where(changed).select(
+        "key",
+        "window_start",
+        "avg_temperature",
+        "alert",
+        "previous_window_start",
+        F.when(F.col("alert"), F.lit("onset")).otherwise(F.lit("recovery")).alias("transition"),
+    )
+
+
+def late_delay_histogram(late: DataFrame) -> DataFrame:
+    """Late readings per partition by whole minutes behind stream time."""
+    minutes = F.call_function("div", F.col("behind_ms"), F.lit(60_000))
+    return late.groupBy("partition", minutes.alias("minutes_behind")).agg(F.count(F.lit(1)).alias("late"))
+

@@ -527,6 +527,16 @@ SELECT profile, key, make_timestamp(start_us) AS window_start, make_timestamp(st
        CAST(CAST(sum(temperature) AS BIGINT) // count(*) AS DOUBLE) > threshold AS alert
 FROM x WHERE start_us + w > stream_us - g
 GROUP BY profile, threshold, key, start_us, w""",
+    "window_alert_transitions": _CHAIN_W
+    + """SELECT key, window_start, avg_temperature, alert, previous_window_start,
+       CASE WHEN alert THEN 'onset' ELSE 'recovery' END AS transition
+FROM (SELECT key, window_start, avg_temperature, avg_temperature > 23 AS alert,
+             lag(window_start) OVER w AS previous_window_start, lag(avg_temperature > 23) OVER w AS was
+      FROM windows WINDOW w AS (PARTITION BY key ORDER BY window_start))
+WHERE alert <> coalesce(was, false)""",
+    "late_reading_delay_histogram": _CHAIN
+    + """SELECT partition, ((stream_us // 1000) - (us // 1000)) // 60000 AS minutes_behind, count(*) AS late
+FROM judged WHERE NOT accepted GROUP BY ALL""",
     "profile_validation": """
 SELECT profile, upper(trim(security_protocol)) AS protocol,
   CASE

@@ -121,3 +121,14 @@ def sensor_profile_clusters(spark: SparkSession, tables_dir: str, s: JobSettings
 def alert_forecast_model(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """A classifier of next-window alerts from recent windows, scored on every window."""
     return M.alert_forecast_model(_valid_windows(spark, tables_dir, s), s.threshold)
+
+
+def window_alert_transitions(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Alert onsets and recoveries between each key's consecutive windows."""
+    return R.alert_transitions(stages.window_averages(spark, tables_dir, s), s.threshold)
+
+
+def late_reading_delay_histogram(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """How far late readings were behind stream time, per partition, in whole minutes."""
+    return R.late_delay_histogram(W.late_readings(stages.judged(spark, tables_dir, s)))
+

@@ -64,6 +64,8 @@ JOBS = {
     "final_window_emission": reports.final_window_emission,
     "custom_window_average": reports.custom_window_average,
     "next_window_forecast": reports.next_window_forecast,
+    "window_alert_transitions": reports.window_alert_transitions,
+    "late_reading_delay_histogram": reports.late_reading_delay_histogram,
     "profile_validation": profiles.profile_validation,
     "profile_window_averages": profiles.profile_window_averages,
     "deduplicated_window_average": quality.deduplicated_window_average,
