@@ -51,9 +51,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Streaming checkpoints and intermediate tables go below it, so that they
-    survive the loss of any executor.  A session without the setting is given
-    a fresh folder under the system temporary directory; that only happens in
-    local runs such as tests.
+    survive the loss of any executor.  A local session without the setting
+    (such as a test) is given a fresh folder under the system temporary
+    directory; on a cluster the setting is required.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -61,6 +61,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not context.getCheckpointDir():
             context.setCheckpointDir(configured)
         return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor and the driver share")
     import tempfile
 
     local = tempfile.mkdtemp(prefix="sensorflow-checkpoints-")
