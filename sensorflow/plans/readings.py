@@ -253,3 +253,19 @@ def temperature_alert_job(spark: SparkSession, tables_dir: str, s: JobSettings =
     """Run the whole job and return its window table (key, window, sums, average, alert)."""
     paths = run_alert_job(spark, tables_dir, scratch_folder(spark, "alert-job"), s)
     return spark.read.parquet(paths["windows"]).select(*WINDOW_COLUMNS, "alert")
+
+
+def publish_feeds(spark: SparkSession, tables_dir: str, output_dir: str, s: JobSettings = DEFAULT) -> dict[str, str]:
+    """Write the four feeds of the averaging job.
+
+    ``tap`` and ``readings`` are text sinks (one line per record, values kept
+    whole, newlines included); ``averages`` and ``alerts`` are append-only
+    tables carrying key, window, average and the message.
+    """
+    paths = {name: f"{output_dir}/{name}" for name in ("tap", "readings", "averages", "alerts")}
+    sinks.write_text_feed(stream_tap(spark, tables_dir, s), paths["tap"])
+    sinks.write_text_feed(reading_feed(spark, tables_dir, s), paths["readings"])
+    sinks.write_table(average_feed(spark, tables_dir, s), paths["averages"])
+    sinks.write_table(alert_feed(spark, tables_dir, s), paths["alerts"])
+    return paths
+

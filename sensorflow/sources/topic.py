@@ -62,12 +62,14 @@ def kafka_options(
     truststore_location: str | None = None,
     truststore_password: str | None = None,
     starting_offsets: str = "earliest",
+    max_offsets_per_trigger: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> dict[str, str]:
     """Reader options for one topic over plaintext or TLS, from the earliest offset.
 
     The protocol is normalised (trimmed, upper-cased) and must be a known one;
-    TLS needs a trust store.
+    TLS needs a trust store.  ``max_offsets_per_trigger`` bounds a micro-batch,
+    and with it the work a partition's stateful task does per trigger.
     """
     protocol = security_protocol.strip().upper()
     if protocol not in SECURITY_PROTOCOLS:
@@ -85,6 +87,8 @@ def kafka_options(
             options["kafka.ssl.truststore.password"] = truststore_password
     elif protocol == "SSL":
         raise ValueError("an SSL connection needs a trust store location")
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     if extra:
         options.update({k if k.startswith("kafka.") else f"kafka.{k}": v for k, v in extra.items()})
     return options

@@ -223,12 +223,23 @@ READING_SCHEMA = "partition INT, offset BIGINT, key STRING, event_time TIMESTAMP
 REJECT_SCHEMA = "key STRING, value STRING, event_time TIMESTAMP, partition INT, offset BIGINT, reason STRING"
 
 
-def quarantine_handler(readings_sink: str, dead_letter_sink: str):
-    """Write a decoded batch's valid readings and rejects to their own sinks."""
+def quarantine_handler(readings_sink: str, dead_letter_sink: str, fail_on_error: bool = False):
+    """Write a decoded batch's valid readings and rejects to their own sinks.
+
+    With ``fail_on_error`` a batch holding a reject stops the query before
+    anything of it is written; the batch runs again after a restart.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            if fail_on_error:
+                first = D.rejects(batch).select("partition", "offset", "reason").first()
+                if first is not None:
+                    raise RuntimeError(
+                        f"payload rejected ({first['reason']}) at partition {first['partition']}, "
+                        f"offset {first['offset']}"
+                    )
             sinks.write_batch(D.valid_readings(batch), readings_sink, batch_id)
             sinks.write_batch(D.rejects(batch), dead_letter_sink, batch_id)
         finally:
@@ -245,12 +256,13 @@ def run_quarantine(
     dead_letter_sink: str,
     topic: str = DEFAULT_TOPIC,
     available_now: bool = True,
+    fail_on_error: bool = False,
 ):
     """Continuous decode split: readings to one sink, rejects to a dead-letter sink."""
     decoded = decoded_stream(stream, topic)
     _ensure_sink(spark, readings_sink, READING_SCHEMA)
     _ensure_sink(spark, dead_letter_sink, REJECT_SCHEMA)
-    handler = quarantine_handler(readings_sink, dead_letter_sink)
+    handler = quarantine_handler(readings_sink, dead_letter_sink, fail_on_error)
     return run_stream(decoded, checkpoint, handler, "append", available_now)
 
 

@@ -41,6 +41,7 @@ def test_kafka_options_plaintext():
     assert opts["subscribe"] == "temperatures"
     assert opts["startingOffsets"] == "earliest"
     assert "kafka.ssl.truststore.location" not in opts
+    assert kafka_options("b1:9092", max_offsets_per_trigger=50_000)["maxOffsetsPerTrigger"] == "50000"
 
 
 def test_kafka_options_tls():
@@ -115,3 +116,18 @@ def test_keyless_and_rejected_records_do_not_move_stream_time(spark):
     judged = W.judge_lateness(W.tumbling_assign(D.keyed_readings(D.temperature_projection(bound))))
     accepted = sorted(r.offset for r in judged.where(F.col("accepted")).collect())
     assert accepted == [0, 3]
+
+
+def test_feeds_are_written(spark, tmp_path):
+    paths = readings.publish_feeds(spark, tables("sf0.001"), str(tmp_path))
+    # Values may hold newlines, so the files are compared as whole texts.
+    written = sum(len(r.value) for r in spark.read.text(paths["tap"], wholetext=True).collect())
+    expected = readings.stream_tap(spark, tables("sf0.001")).select(F.sum(F.length("line") + 1)).first()[0]
+    assert written == expected
+    lines = spark.read.text(paths["readings"]).collect()
+    assert lines and all(r.value.startswith("Temperature = ") and " - Humidity = " in r.value for r in lines)
+    alerts = spark.read.parquet(paths["alerts"]).collect()
+    assert alerts and all(r.threshold == 23 and str(r.avg_temperature) in r.message and "23" in r.message for r in alerts)
+    averages = spark.read.parquet(paths["averages"])
+    assert averages.count() == readings.average_updates(spark, tables("sf0.001")).count()
+

@@ -123,3 +123,15 @@ def test_archive_ingest_is_exactly_once(spark, tmp_path):
     assert stored.count() == 20
     assert stored.select("topic", "partition", "offset").distinct().count() == 20
     assert {r.event_date.isoformat() for r in stored.select("event_date").distinct().collect()} == {"2024-01-01"}
+
+
+def test_quarantine_can_stop_at_the_first_reject(spark, tmp_path):
+    landing, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
+    rows = [(0, i, "k", at(i * 1000), payload(i) if i != 4 else b"[1]") for i in range(8)]
+    land_slices(topic_table(spark, rows), landing, 1)
+    with pytest.raises(Exception, match="payload rejected"):
+        J.run_quarantine(
+            spark, J.topic_stream(spark, landing_glob(landing)), checkpoint,
+            str(tmp_path / "readings"), str(tmp_path / "dead"), fail_on_error=True,
+        )
+
