@@ -128,3 +128,19 @@ def test_random_lateness_matches_model(spark, seed, block):
     updates = W.average_updates(W.accepted_readings(_judged(df, block=block))).collect()
     got_updates = {(r.partition, r.offset): (r.temp_sum, r.temp_count, r.avg_temperature) for r in updates}
     assert got_updates == model.average_updates(model.judge(as_dicts))
+
+
+def test_keys_compare_exactly(spark):
+    rows = [
+        (0, 0, "", at(1_000), payload(30)),  # an empty key is a key
+        (0, 1, "k", at(2_000), payload(30)),
+        (0, 2, "K", at(3_000), payload(10)),
+        (0, 3, "k ", at(4_000), payload(20)),
+        (0, 4, b"k\xc3", at(5_000), payload(40)),  # ends in an invalid byte
+        (0, 5, None, at(6_000), payload(99)),
+    ]
+    judged = _judged(topic_table(spark, rows))
+    windows = W.with_average(W.window_sum_count(W.accepted_readings(judged))).collect()
+    got = {r.key: r.avg_temperature for r in windows}
+    assert got == {"": 30.0, "k": 30.0, "K": 10.0, "k ": 20.0, "k\ufffd": 40.0}
+
