@@ -115,10 +115,14 @@ def decode_payload(value_text: Column | str) -> Column:
     to it.
     """
     value = F.col(value_text) if isinstance(value_text, str) else value_text
-    parts = F.split(value, "[:,}]")
+    # In the usual shape the temperature sits between the first ':' and the
+    # first ',', and the humidity between the last ':' before the first '}'
+    # and that brace.
+    plain_temperature = F.substring_index(F.substring_index(value, ",", 1), ":", -1)
+    plain_humidity = F.substring_index(F.substring_index(value, "}", 1), ":", -1)
     plain = F.struct(
-        parts[1].cast("int").alias("temperature"),
-        parts[3].cast("int").alias("humidity"),
+        plain_temperature.try_cast("int").alias("temperature"),
+        plain_humidity.try_cast("int").alias("humidity"),
         F.lit(None).cast("string").alias("reason"),
     )
     parsed = F.struct(
