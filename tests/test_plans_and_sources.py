@@ -131,3 +131,16 @@ def test_feeds_are_written(spark, tmp_path):
     averages = spark.read.parquet(paths["averages"])
     assert averages.count() == readings.average_updates(spark, tables("sf0.001")).count()
 
+
+
+def test_stream_time_is_not_computed_in_one_task_per_partition(spark):
+    import re
+
+    plan = _final_plan(readings.exact_grace_at_scale(spark, tables("sf0.001")))
+    windows = re.findall(r"Window \[[^\n]*?\], \[([^\]]*)\], \[", plan)
+    assert windows, plan
+    # The window over the readings is partitioned by partition and offset block;
+    # only the small table of block maxima is windowed by partition alone.
+    assert any("offset_block" in spec for spec in windows)
+    big_windows = [spec for spec in windows if "offset_block" not in spec]
+    assert all(re.fullmatch(r"partition#\d+", spec.strip()) for spec in big_windows)
