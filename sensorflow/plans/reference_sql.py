@@ -277,6 +277,17 @@ FROM (SELECT key, window_start, window_end, sum(temperature) AS s, count(*) AS c
     "window_average_upsert": _CHAIN_W + f"SELECT {_WINDOW_COLS} FROM windows",
     "average_updates": _CHAIN_U + "SELECT * FROM updates",
     "alert_updates": _CHAIN_U + "SELECT * FROM updates WHERE avg_temperature > 23",
+    "average_feed": _CHAIN_U
+    + """SELECT partition, "offset", key, window_start, window_end, avg_temperature,
+       'Average temperature of [' || coalesce(key, 'null') || '@' || epoch_ms(window_start) || '/' || epoch_ms(window_end)
+       || '] is now ' || CAST(avg_temperature AS BIGINT) || '.0' AS message
+FROM updates""",
+    "alert_feed": _CHAIN_U
+    + """SELECT partition, "offset", key, window_start, window_end, avg_temperature, 23 AS threshold,
+       'High temperature alert for [' || coalesce(key, 'null') || '@' || epoch_ms(window_start) || '/'
+       || epoch_ms(window_end) || ']: average ' || CAST(avg_temperature AS BIGINT) || '.0'
+       || ' is above the threshold of 23' AS message
+FROM updates WHERE avg_temperature > 23""",
     "stream_reject_quarantine": _with(DECODED)
     + 'SELECT key, value, event_time, partition, "offset", reason FROM payloads WHERE reason IS NOT NULL',
     "stream_late_counts": _CHAIN

@@ -29,13 +29,20 @@ def windowed_key_text(key: Column | str = "key", start: str = "window_start", en
     )
 
 
+def average_text(avg: Column | str = "avg_temperature") -> Column:
+    """A truncated average as text: the whole number followed by ``.0`` (``24.0``,
+    ``-3.0``), also where a double would print in scientific notation."""
+    a = F.col(avg) if isinstance(avg, str) else avg
+    return F.concat(a.cast("bigint").cast("string"), F.lit(".0"))
+
+
 def average_message() -> Column:
-    """Log text of one average update; the average prints as a Java double (``24.0``)."""
+    """Log text of one average update, naming the windowed key and the average."""
     return F.concat(
         F.lit("Average temperature of "),
         windowed_key_text(),
         F.lit(" is now "),
-        F.col("avg_temperature").cast("string"),
+        average_text(),
     )
 
 
@@ -46,7 +53,7 @@ def alert_message(threshold: Column | str = "threshold") -> Column:
         F.lit("High temperature alert for "),
         windowed_key_text(),
         F.lit(": average "),
-        F.col("avg_temperature").cast("string"),
+        average_text(),
         F.lit(" is above the threshold of "),
         t.cast("string"),
     )

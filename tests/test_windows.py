@@ -144,3 +144,11 @@ def test_keys_compare_exactly(spark):
     got = {r.key: r.avg_temperature for r in windows}
     assert got == {"": 30.0, "k": 30.0, "K": 10.0, "k ": 20.0, "k\ufffd": 40.0}
 
+
+def test_average_text_is_a_whole_number_with_point_zero(spark):
+    from sensorflow.sinks import average_text
+
+    df = spark.createDataFrame([(24.0,), (-3.0,), (0.0,), (1073741824.0,)], "a DOUBLE")
+    got = [r.t for r in df.select(average_text("a").alias("t")).collect()]
+    assert got == ["24.0", "-3.0", "0.0", "1073741824.0"]
+
