@@ -312,20 +312,24 @@ def ingest_handler(spark: SparkSession, archive: str):
     event date, each (topic, partition, offset) once.
 
     Records repeated inside the batch are dropped, and so are records the
-    archive already holds: the batch's ids are anti-joined with the archive's
-    ids in the batch's offset range, which Parquet statistics narrow down.  A
-    replayed batch therefore adds nothing.
+    archive already holds.  A copy of a record has the same timestamp, hence
+    the same event date, so only the archive's folders for the batch's topics
+    and dates are read to find them (folder pruning keeps this proportional to
+    the batch, not to the archive).  A replayed batch therefore adds nothing.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.dropDuplicates(["topic", "partition", "offset"]).withColumn("event_date", utc_date("timestamp"))
         rows.persist()
         try:
-            bounds = rows.agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).first()
-            if bounds is None or bounds["lo"] is None:
+            # One row per topic and day of the batch: a handful, never per record.
+            folders = rows.select("topic", "event_date").distinct().collect()
+            if not folders:
                 return
+            topics = sorted({r["topic"] for r in folders if r["topic"] is not None})
+            dates = sorted({r["event_date"] for r in folders if r["event_date"] is not None})
             stored = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive)
-            known = stored.where(F.col("offset").between(bounds["lo"], bounds["hi"])).select(
+            known = stored.where(F.col("topic").isin(topics) & F.col("event_date").isin(dates)).select(
                 "topic", "partition", "offset"
             )
             fresh = rows.join(known, ["topic", "partition", "offset"], "left_anti")
