@@ -7,7 +7,7 @@ chain compiles into one generated stage after the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.payload import decode_payload
@@ -64,6 +64,17 @@ def bind_records(rows: DataFrame) -> DataFrame:
     return bound.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
 
 
+def bind_selected(rows: DataFrame, keep: Column) -> DataFrame:
+    """Decode raw rows, keep those meeting ``keep``, then keep each record once.
+
+    Copies of a record are identical, so they all pass or fail ``keep``
+    together; filtering before the shuffle means only the kept rows (rejects,
+    say, a small share of the topic) are moved and de-duplicated.
+    """
+    bound = payload_decode(record_decode(spread_small_input(rows))).where(keep)
+    return bound.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
+
+
 def spread_small_input(rows: DataFrame) -> DataFrame:
     """Spread rows over all cores when the scan yields fewer splits than cores.
 

@@ -13,7 +13,7 @@ from sensorflow.plans import stages
 from sensorflow.plans.readings import WINDOW_COLUMNS
 from sensorflow.plans.stages import DEFAULT
 from sensorflow.settings import JobSettings
-from sensorflow.sources.topic import partitioned_records
+from sensorflow.sources.topic import partitioned_records, topic_rows
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,17 +47,20 @@ def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invalid_utf8_records(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Records whose key or value bytes are not valid UTF-8."""
-    return A.invalid_utf8_records(stages.all_records(spark, tables_dir, s))
+    return A.invalid_utf8_records(topic_rows(stages.archive(spark, tables_dir), None, s.offsets_per_block))
 
 
 def unknown_field_census(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Unexpected payload field names and how often they appear."""
-    return A.unknown_field_census(stages.bound(spark, tables_dir, s))
+    # A payload object with a name other than the two fields is rejected as
+    # unknown_field (that test comes before the value checks), so the census
+    # needs only those records.
+    return A.unknown_field_census(stages.with_reason(spark, tables_dir, "unknown_field", s))
 
 
 def reject_reason_counts(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Rejected payloads per partition, reason and hour."""
-    return A.reject_reason_counts(D.rejects(stages.bound(spark, tables_dir, s)))
+    return A.reject_reason_counts(D.rejects(stages.rejected(spark, tables_dir, s)))
 
 
 def key_partition_spread(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:

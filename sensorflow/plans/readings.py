@@ -62,7 +62,7 @@ def payload_decode(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAUL
 
 def reject_feed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Dead-letter feed: records whose payload fails to decode, with the reason."""
-    return D.rejects(stages.bound(spark, tables_dir, s)).select(
+    return D.rejects(stages.rejected(spark, tables_dir, s)).select(
         "key", "value", "event_time", "partition", "offset", "reason"
     )
 

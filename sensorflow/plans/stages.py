@@ -9,6 +9,7 @@ job writes or collects its result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators import decode as D
 from sensorflow.operators import windows as W
@@ -54,6 +55,18 @@ def bound(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> Dat
     return D.bind_records(topic_rows(archive(spark, tables_dir), s.topic, s.offsets_per_block))
 
 
+def rejected(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Decoded records whose payload was rejected (filtered before the shuffle)."""
+    rows = topic_rows(archive(spark, tables_dir), s.topic, s.offsets_per_block)
+    return D.bind_selected(rows, F.col("reason").isNotNull())
+
+
+def with_reason(spark: SparkSession, tables_dir: str, reason: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Decoded records rejected for one reason (filtered before the shuffle)."""
+    rows = topic_rows(archive(spark, tables_dir), s.topic, s.offsets_per_block)
+    return D.bind_selected(rows, F.col("reason") == F.lit(reason))
+
+
 def keyed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     return D.keyed_readings(D.temperature_projection(bound(spark, tables_dir, s)))
 
