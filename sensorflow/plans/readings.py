@@ -6,7 +6,6 @@ DataFrame with the job's columns.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,19 +192,17 @@ def decode_and_quarantine_tables(
     Every record goes to exactly one of them.  With ``fail_on_error`` the job
     stops at the first reject instead, and writes nothing.
     """
-    bound = stages.bound(spark, tables_dir, s)
+    rejected = stages.rejected(spark, tables_dir, s)
     if fail_on_error:
-        check = bound.select(
-            F.when(F.col("reason").isNotNull(), F.raise_error(F.concat(F.lit("payload rejected: "), F.col("reason"))))
-        )
-        check.write.format("noop").mode("overwrite").save()
-    # Both tables come from the same decoded records (lost blocks are recomputed).
-    bound = bound.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_table(D.valid_readings(bound).drop("offset_block"), readings_path)
-        sinks.write_table(D.rejects(bound).drop("offset_block"), dead_letter_path)
-    finally:
-        bound.unpersist()
+        first = rejected.select("partition", "offset", "reason").first()
+        if first is not None:
+            raise RuntimeError(
+                f"payload rejected ({first['reason']}) at partition {first['partition']}, offset {first['offset']}"
+            )
+    # Each table selects its own records before the shuffle; nothing is cached.
+    valid = stages.selected(spark, tables_dir, F.col("temperature").isNotNull(), s)
+    sinks.write_table(D.valid_readings(valid).drop("offset_block"), readings_path)
+    sinks.write_table(D.rejects(rejected).drop("offset_block"), dead_letter_path)
 
 
 def decode_and_quarantine(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
@@ -226,18 +223,11 @@ def run_alert_job(spark: SparkSession, tables_dir: str, output_dir: str, s: JobS
     windows with a message naming average and threshold.
     """
     paths = {name: f"{output_dir}/{name}" for name in ("dead_letter", "windows", "alerts")}
-    # Both tables come from the same decoded records; keep them for the second
-    # write instead of decoding the topic twice (lost blocks are recomputed).
-    bound = stages.bound(spark, tables_dir, s).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_table(D.rejects(bound).drop("offset_block"), paths["dead_letter"])
-        keyed = D.keyed_readings(D.temperature_projection(bound))
-        judged = W.judge_lateness(W.tumbling_assign(keyed, s.window_minutes), s.grace_minutes)
-        averages = W.with_average(W.window_sum_count(W.accepted_readings(judged)))
-        windows = W.with_alert(averages, s.threshold).select(*WINDOW_COLUMNS, "alert")
-        sinks.write_table(windows, paths["windows"])
-    finally:
-        bound.unpersist()
+    # Each table decodes the topic on its own: the rejects are selected before
+    # the shuffle, so neither write needs the other's rows kept in memory.
+    sinks.write_table(D.rejects(stages.rejected(spark, tables_dir, s)).drop("offset_block"), paths["dead_letter"])
+    windows = W.with_alert(stages.window_averages(spark, tables_dir, s), s.threshold).select(*WINDOW_COLUMNS, "alert")
+    sinks.write_table(windows, paths["windows"])
     stored = spark.read.parquet(paths["windows"])
     alerts = (
         stored.where(F.col("alert"))

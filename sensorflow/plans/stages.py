@@ -55,10 +55,15 @@ def bound(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> Dat
     return D.bind_records(topic_rows(archive(spark, tables_dir), s.topic, s.offsets_per_block))
 
 
+def selected(spark: SparkSession, tables_dir: str, keep, s: JobSettings = DEFAULT) -> DataFrame:
+    """Decoded records meeting ``keep`` (filtered before the shuffle)."""
+    rows = topic_rows(archive(spark, tables_dir), s.topic, s.offsets_per_block)
+    return D.bind_selected(rows, keep)
+
+
 def rejected(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Decoded records whose payload was rejected (filtered before the shuffle)."""
-    rows = topic_rows(archive(spark, tables_dir), s.topic, s.offsets_per_block)
-    return D.bind_selected(rows, F.col("reason").isNotNull())
+    return selected(spark, tables_dir, F.col("reason").isNotNull(), s)
 
 
 def with_reason(spark: SparkSession, tables_dir: str, reason: str, s: JobSettings = DEFAULT) -> DataFrame:

@@ -144,3 +144,16 @@ def test_stream_time_is_not_computed_in_one_task_per_partition(spark):
     assert any("offset_block" in spec for spec in windows)
     big_windows = [spec for spec in windows if "offset_block" not in spec]
     assert all(re.fullmatch(r"partition#\d+", spec.strip()) for spec in big_windows)
+
+
+def test_decode_split_covers_every_record_once_or_stops(spark, tmp_path):
+    folder = tables("sf0.001")
+    good, bad = str(tmp_path / "readings"), str(tmp_path / "dead")
+    readings.decode_and_quarantine_tables(spark, folder, good, bad)
+    n_good, n_bad = spark.read.parquet(good).count(), spark.read.parquet(bad).count()
+    assert n_good + n_bad == readings.payload_decode(spark, folder).count()
+    assert n_bad > 0
+    with pytest.raises(RuntimeError, match="payload rejected"):
+        readings.decode_and_quarantine_tables(
+            spark, folder, str(tmp_path / "r2"), str(tmp_path / "d2"), fail_on_error=True
+        )
