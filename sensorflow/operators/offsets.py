@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sensorflow.functions.text import utf8_text
 from sensorflow.functions.time import micros_between
 from sensorflow.operators.joins import broadcast_if_small
+from sensorflow.sources.topic import OFFSET_BLOCK
 
 PARTITION_KEY = ["topic", "partition"]
 GROUP_KEY = ["group_id", "topic", "partition"]
@@ -214,11 +215,18 @@ def commits_behind_retention(commits: DataFrame, snapshots: DataFrame) -> DataFr
     )
 
 
-def backlog(records: DataFrame, positions: DataFrame) -> DataFrame:
+def backlog(rows: DataFrame, positions: DataFrame) -> DataFrame:
     """Records at or after their partition's committed position (all records of
-    partitions without a commit)."""
-    joined = records.join(broadcast_if_small(positions), "partition", "left")
-    return joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position"))).select(
+    partitions without a commit).
+
+    ``rows`` are raw topic rows with their offset block.  The position test
+    runs before the shuffle against the broadcast positions, so only the
+    backlog itself is moved and de-duplicated.
+    """
+    joined = rows.join(broadcast_if_small(positions), "partition", "left")
+    pending = joined.where(F.col("position").isNull() | (F.col("offset") >= F.col("position")))
+    distinct = pending.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
+    return distinct.select(
         "partition",
         "offset",
         utf8_text("key").alias("key"),

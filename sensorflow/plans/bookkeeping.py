@@ -8,6 +8,7 @@ from sensorflow.operators import offsets as O
 from sensorflow.plans import stages
 from sensorflow.plans.stages import DEFAULT
 from sensorflow.settings import JobSettings
+from sensorflow.sources.topic import topic_rows
 
 # Consumer group of the averaging job.
 AVERAGING_GROUP = "window-averager"
@@ -58,4 +59,5 @@ def averaging_positions(spark: SparkSession, tables_dir: str, s: JobSettings = D
 
 def backlog_records(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """The records a restarted averaging job reads next."""
-    return O.backlog(stages.records(spark, tables_dir, s), averaging_positions(spark, tables_dir, s))
+    rows = topic_rows(stages.archive(spark, tables_dir), s.topic, s.offsets_per_block)
+    return O.backlog(rows, averaging_positions(spark, tables_dir, s))
