@@ -33,7 +33,7 @@ ship_by_value(__name__)
 STEP = 64
 BLOCK_TOKENS = 1 << 18
 # Words of a task whose ids are remembered before the memory is given back.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 BLOCKS = "start long, doc_ids array<long>, lengths array<long>, steps binary, payload binary"
 
 
