@@ -64,7 +64,8 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, target: float) -> tuple[in
         return repeats, extra
     left = max(0, round(target) - repeats * total)
     share = counts * (left / total)
-    extra = np.where(sizes > 0, np.minimum(np.floor(share).astype(np.int64), counts), 0)
+    # One document of each size less than its share leaves the table room to fit.
+    extra = np.where(sizes > 0, np.clip(np.floor(share).astype(np.int64) - 1, 0, counts), 0)
     left -= int((extra * sizes).sum())
     for i in np.argsort(extra - share, kind="stable"):
         if left <= TABLE_WORDS:
