@@ -69,13 +69,19 @@ _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _BLANK_TEXT = r"\A[\x00-\x20]*\z"
 
 
-def _bind_field(as_text: Column, as_number: Column) -> Column:
+def _last_is_quoted(value: Column, names: Column, field: str) -> Column:
+    """Whether a field is repeated and its last value is quoted text."""
+    repeated = F.size(F.filter(names, lambda n: n == F.lit(field))) > 1
+    return repeated & (F.regexp_extract(value, f'(?s).*"{field}"\\s*:\\s*(.)', 1) == F.lit('"'))
+
+
+def _bind_field(as_text: Column, as_number: Column, last_is_quoted: Column) -> Column:
     """The bound 32-bit value of one field, or NULL when it cannot be bound."""
     blank = as_text.isNull() | as_text.rlike(_BLANK_TEXT)
     # A repeated field keeps its last value in both parses, except that the
-    # number parse keeps an earlier number when the last value is not one; the
-    # two parses agree exactly when the last value is a JSON number.
-    is_number = as_number.isNotNull() & (as_text.try_cast("double") == as_number)
+    # number parse keeps an earlier number when the last value is not one.  Then
+    # the parses differ, or the last value is the same number in quotes.
+    is_number = as_number.isNotNull() & (as_text.try_cast("double") == as_number) & ~last_is_quoted
     from_number = as_number.try_cast("int")
     from_text = F.when(as_text.rlike(_INTEGER_TEXT), as_text.try_cast("int"))
     return (
@@ -86,9 +92,9 @@ def _bind_field(as_text: Column, as_number: Column) -> Column:
 
 
 def _decide(parsed: Column) -> Column:
-    """The bound struct from one row's parses (``text``, ``number``, ``names``, ``absent``)."""
+    """The bound struct from one row's parses (``text``, ``number``, ``names``, ``absent``, ``value``)."""
     as_text, as_number, names = parsed["text"], parsed["number"], parsed["names"]
-    bound = {f: _bind_field(as_text[f], as_number[f]) for f in PAYLOAD_FIELDS}
+    bound = {f: _bind_field(as_text[f], as_number[f], _last_is_quoted(parsed["value"], names, f)) for f in PAYLOAD_FIELDS}
     known = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
     has_unknown = F.size(F.array_except(F.coalesce(names, F.array().cast("array<string>")), known)) > 0
     reason = (
@@ -130,6 +136,7 @@ def decode_payload(value_text: Column | str) -> Column:
         F.from_json(value, _AS_NUMBER_SCHEMA, _AS_NUMBER_OPTIONS).alias("number"),
         F.json_object_keys(value).alias("names"),
         value.isNull().alias("absent"),
+        value.alias("value"),
     )
     general = F.transform(F.array(parsed), _decide)[0]
     return F.when(value.rlike(_PLAIN_PAYLOAD), plain).otherwise(general)

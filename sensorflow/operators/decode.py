@@ -60,7 +60,7 @@ def bind_records(rows: DataFrame) -> DataFrame:
     between the decode and any filter on its results, so a payload is parsed
     once.
     """
-    bound = payload_decode(record_decode(spread_small_input(rows)))
+    bound = payload_decode(record_decode(rows))
     return bound.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
 
 
@@ -71,22 +71,10 @@ def bind_selected(rows: DataFrame, keep: Column) -> DataFrame:
     together; filtering before the shuffle means only the kept rows (rejects,
     say, a small share of the topic) are moved and de-duplicated.
     """
-    bound = payload_decode(record_decode(spread_small_input(rows))).where(keep)
+    bound = payload_decode(record_decode(rows)).where(keep)
     return bound.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
 
 
-def spread_small_input(rows: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the scan yields fewer splits than cores.
-
-    A large archive scans as many splits and is left as it is; a small one
-    (few files or row groups) would otherwise decode in one or two tasks.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < cores:
-        return rows.repartition(cores)
-    return rows
-
-
 def rejects(bound: DataFrame) -> DataFrame:
     """Records whose payload failed to decode, with the raw text and the reason.
 

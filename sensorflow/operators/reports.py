@@ -198,6 +198,11 @@ def closed_windows(
     )
 
 
+def _whole_minute(micros: Column) -> Column:
+    """Minutes since the epoch, rounded down for times before it too."""
+    return F.call_function("div", micros - F.pmod(micros, F.lit(MICROS_PER_MINUTE)), F.lit(MICROS_PER_MINUTE))
+
+
 def peak_open_windows(accepted: DataFrame, grace_minutes: int = DEFAULT_GRACE_MINUTES) -> DataFrame:
     """The most windows open at once in each partition, and the first offset where it happens.
 
@@ -214,11 +219,9 @@ def peak_open_windows(accepted: DataFrame, grace_minutes: int = DEFAULT_GRACE_MI
     opens = accepted.groupBy(*UPDATE_GROUP).agg(
         F.min("offset").alias("open_offset"), F.first("window_end").alias("window_end")
     )
-    minute = F.call_function("div", F.unix_micros("stream_time"), F.lit(MICROS_PER_MINUTE))
+    minute = _whole_minute(F.unix_micros("stream_time"))
     minutes = accepted.groupBy("partition", minute.alias("minute")).agg(F.min("offset").alias("first_offset"))
-    close_minute = F.call_function(
-        "div", F.unix_micros("window_end") + F.lit(grace), F.lit(MICROS_PER_MINUTE)
-    )
+    close_minute = _whole_minute(F.unix_micros("window_end") + F.lit(grace))
     lookups = opens.select(
         "partition",
         close_minute.alias("minute"),

@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.arithmetic import truncated_average
 from sensorflow.functions.time import micros_between, window_bounds
 from sensorflow.operators import decode as D
 from sensorflow.operators import windows as W
+from sensorflow.operators.joins import broadcast_if_small
 from sensorflow.plans import stages
 from sensorflow.plans.stages import DEFAULT
 from sensorflow.settings import MICROS_PER_MINUTE, JobSettings
 from sensorflow.sources.topic import SECURITY_PROTOCOLS, topic_rows
 
-# Profiles is a fixed-size settings table; it is broadcast only below this size.
-MAX_BROADCAST_PROFILES = 10_000
+
+def _trimmed(column: str) -> Column:
+    """Text without the white space around it, tabs and line ends included."""
+    return F.regexp_replace(column, r"^\s+|\s+$", "")
 
 
 def profile_problems(profiles: DataFrame) -> DataFrame:
     """Per profile: the normalised protocol and the first problem, NULL when usable."""
-    protocol = F.upper(F.trim(F.col("security_protocol")))
-    no_store = F.col("truststore_location").isNull() | (F.trim(F.col("truststore_location")) == F.lit(""))
+    protocol = F.upper(_trimmed("security_protocol"))
+    no_store = F.col("truststore_location").isNull() | (_trimmed("truststore_location") == F.lit(""))
     problem = (
         F.when(~protocol.isin(*SECURITY_PROTOCOLS), F.lit("unknown_protocol"))
         .when((protocol == F.lit("SSL")) & no_store, F.lit("missing_truststore"))
@@ -53,32 +56,22 @@ def require_usable_profile(spark: SparkSession, tables_dir: str, profile: str) -
     )
 
 
-def _timed_readings(spark: SparkSession, tables_dir: str, topic: str, s: JobSettings) -> DataFrame:
-    rows = topic_rows(stages.archive(spark, tables_dir), topic, s.offsets_per_block)
-    keyed = D.keyed_readings(D.temperature_projection(D.bind_records(rows)))
-    return W.with_stream_time(keyed).withColumn("topic", F.lit(topic))
-
-
 def profile_window_averages(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """The averaging job once per stored profile, with its own window, grace and threshold.
 
-    Stream time does not depend on the profile, so it is computed once per
-    topic; each reading is then windowed and judged under every profile of its
-    topic.  The profiles table has a fixed size and is broadcast when its
-    count is within bounds.
+    The archive is read once for the topics of all profiles.  Stream time does
+    not depend on the profile, so it is computed once per topic and partition;
+    each reading is then windowed and judged under every profile of its topic.
     """
     profiles = stages.stream_profiles(spark, tables_dir).select(
         "profile", "topic", "window_minutes", "grace_minutes", "threshold"
     )
-    topics = [r["topic"] for r in profiles.select("topic").distinct().limit(MAX_BROADCAST_PROFILES).collect()]
-    timed = None
-    for topic in topics:
-        part = _timed_readings(spark, tables_dir, topic, s)
-        timed = part if timed is None else timed.unionByName(part)
-    if timed is None:
-        return spark.createDataFrame([], _RESULT_SCHEMA)
-    small = profiles.count() <= MAX_BROADCAST_PROFILES
-    joined = timed.join(F.broadcast(profiles) if small else profiles, "topic")
+    rows = topic_rows(stages.archive(spark, tables_dir), None, s.offsets_per_block)
+    rows = rows.join(broadcast_if_small(profiles.select("topic").distinct()), "topic", "left_semi")
+    # Partitions of different topics share numbers, so the topic is part of theirs here.
+    numbered = rows.withColumn("partition", F.struct("topic", "partition"))
+    timed = W.with_stream_time(D.keyed_readings(D.temperature_projection(D.bind_records(numbered))))
+    joined = timed.withColumn("topic", F.col("partition.topic")).join(broadcast_if_small(profiles), "topic")
     size = F.col("window_minutes").cast("bigint") * F.lit(MICROS_PER_MINUTE)
     start, end = window_bounds("event_time", size)
     windowed = joined.withColumn("window_start", start).withColumn("window_end", end)
@@ -99,8 +92,3 @@ def profile_window_averages(spark: SparkSession, tables_dir: str, s: JobSettings
         (avg > F.col("threshold")).alias("alert"),
     )
 
-
-_RESULT_SCHEMA = (
-    "profile STRING, key STRING, window_start TIMESTAMP, window_end TIMESTAMP, temp_sum BIGINT, "
-    "temp_count BIGINT, avg_temperature DOUBLE, alert BOOLEAN"
-)

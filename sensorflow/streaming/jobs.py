@@ -134,12 +134,14 @@ def run_watermark_averages(
     """The averaging job with Spark's event-time watermark instead of stream time.
 
     The aggregation stays in the JVM and scales with hot keys, but which late
-    readings count depends on how the input is batched.
+    readings count depends on how the input is batched.  A record delivered
+    again counts once.
     """
     keyed = keyed_stream(stream, topic)
     window = F.window("event_time", f"{int(window_minutes)} minutes")
     sums = (
         keyed.withWatermark("event_time", f"{int(grace_minutes)} minutes")
+        .dropDuplicatesWithinWatermark(["partition", "offset"])
         .groupBy("key", window.alias("w"))
         .agg(F.sum(F.col("temperature").cast("bigint")).alias("temp_sum"), F.count(F.lit(1)).alias("temp_count"))
         .select(

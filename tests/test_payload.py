@@ -23,6 +23,11 @@ CASES = [
     ('{"temperature":"25","humidity":40}', 25, 40, None),
     ('{"temperature":"","humidity":40}', 0, 40, None),
     ('{"temperature":1,"temperature":2}', 2, 0, None),
+    ('{"temperature":25,"temperature":"25.0"}', None, None, "bad_value"),
+    ('{"temperature":25,"temperature":"25d"}', None, None, "bad_value"),
+    ('{"temperature":25,"temperature":" 25"}', None, None, "bad_value"),
+    ('{"temperature":25,"temperature":"26"}', 26, 0, None),
+    ('{"temperature":"x","temperature":25.5}', 25, 0, None),
     ('{"temperature":25} x', 25, 0, None),
     ('{"temperature":"hot","humidity":40}', None, None, "bad_value"),
     ('{"temperature":"23.9","humidity":40}', None, None, "bad_value"),
