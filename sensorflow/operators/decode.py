@@ -7,6 +7,8 @@ chain compiles into one generated stage after the scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,10 +23,11 @@ def _keep_block(df: DataFrame) -> list[str]:
     return [OFFSET_BLOCK] if OFFSET_BLOCK in df.columns else []
 
 
-def record_decode(records: DataFrame) -> DataFrame:
+def record_decode(records: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Key and value bytes as UTF-8 text and the record timestamp as event time.
 
     Invalid byte sequences become U+FFFD; NULL stays NULL; nothing is trimmed.
+    Columns named in ``extra`` are carried along.
     """
     return records.select(
         utf8_text("key").alias("key"),
@@ -32,6 +35,7 @@ def record_decode(records: DataFrame) -> DataFrame:
         F.col("timestamp").alias("event_time"),
         "partition",
         "offset",
+        *extra,
         *_keep_block(records),
     )
 
@@ -50,7 +54,7 @@ def payload_decode(decoded: DataFrame) -> DataFrame:
     )
 
 
-def bind_records(rows: DataFrame) -> DataFrame:
+def bind_records(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Decode and bind raw rows of one topic, then keep each record once.
 
     ``rows`` are topic rows with their offset block, before any shuffle.
@@ -60,7 +64,7 @@ def bind_records(rows: DataFrame) -> DataFrame:
     between the decode and any filter on its results, so a payload is parsed
     once.
     """
-    bound = payload_decode(record_decode(rows))
+    bound = payload_decode(record_decode(rows, extra))
     return bound.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
 
 

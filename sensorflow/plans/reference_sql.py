@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the jobs return, used as tests.
 
 The tables are visible as views named after them (``topic_records``,
-``committed_offsets``, ``partition_snapshots``, ``stream_profiles``).  The
+``committed_offsets``, ``partition_snapshots``, ``stream_profiles``, ``window_history``).  The
 statements are written independently of the Spark jobs: the lateness rule is
 a plain running maximum over each partition, payloads are checked with
 regular expressions, and bytes are turned into text by a hexadecimal
@@ -228,6 +228,14 @@ latest_ends AS (
   FROM partition_snapshots WHERE log_end_offset IS NOT NULL GROUP BY ALL
 )"""
 
+# Distinct heartbeats of the devices, with their key as text.
+_HEARTBEATS = f"""
+beats AS (
+  SELECT DISTINCT ON (partition, "offset") {utf8_text('key')} AS key, make_timestamp(epoch_us(timestamp)) AS time,
+         partition, "offset", {utf8_text('value')} AS value
+  FROM topic_records WHERE topic = 'device-heartbeats' AND key IS NOT NULL
+)"""
+
 _WINDOW_COLS = "key, window_start, window_end, temp_sum, temp_count, avg_temperature"
 
 ORACLE_SQL: dict[str, str] = {
@@ -558,4 +566,84 @@ SELECT profile, upper(trim(security_protocol)) AS protocol,
     WHEN grace_minutes < 0 THEN 'bad_grace'
   END AS problem
 FROM stream_profiles""",
+    "firmware_quality": _with(
+        DECODED,
+        judged(),
+        """
+fw AS (SELECT *, list_filter(headers, lambda h: h.key = 'fw')[1].value AS fw_raw FROM payloads)""",
+        f"""
+versions AS (SELECT partition, "offset", key, reason, {utf8_text('fw_raw')} AS firmware FROM fw)""",
+    )
+    + """SELECT firmware, count(*) AS records, count(DISTINCT v.key) AS sensors, count(reason) AS rejected,
+       count(j.key) AS late, (count(reason) + count(j.key)) / count(*) AS bad_share
+FROM versions v LEFT JOIN (SELECT * FROM judged WHERE NOT accepted) j USING (partition, "offset")
+GROUP BY firmware""",
+    "late_alert_corrections": _CHAIN_W
+    + """SELECT f.key, f.window_start, CASE WHEN f.a > 23 THEN 'raise' ELSE 'withdraw' END AS correction,
+       w.avg_temperature AS reported_avg, f.a AS full_avg, f.c - coalesce(w.temp_count, 0) AS late_readings
+FROM (SELECT key, window_start, count(*) AS c, CAST(CAST(sum(temperature) AS BIGINT) // count(*) AS DOUBLE) AS a
+      FROM judged GROUP BY ALL) f
+LEFT JOIN windows w ON w.key = f.key AND w.window_start = f.window_start
+WHERE (f.a > 23) <> coalesce(w.avg_temperature > 23, false)""",
+    "restart_double_counts": _with(
+        DECODED,
+        judged(),
+        PARTITION_WINDOWS,
+        """
+moves AS (
+  SELECT partition, committed_offset AS lo,
+         lag(committed_offset) OVER (PARTITION BY partition ORDER BY commit_time, committed_offset) AS hi
+  FROM (SELECT DISTINCT partition, commit_time, committed_offset FROM committed_offsets
+        WHERE group_id = 'window-averager' AND topic = 'temperatures')
+),
+extra AS (
+  SELECT j.partition, j.key, j.window_start, count(*) AS n, CAST(sum(temperature) AS BIGINT) AS s
+  FROM judged j JOIN moves m ON j.partition = m.partition AND j."offset" >= m.lo AND j."offset" < m.hi
+  WHERE accepted GROUP BY ALL
+)""",
+    )
+    + """SELECT partition, key, window_start, n AS extra_readings, avg_temperature,
+       CAST((temp_sum + s) // (temp_count + n) AS DOUBLE) AS distorted_avg,
+       (avg_temperature > 23) <> ((temp_sum + s) // (temp_count + n) > 23) AS alert_changed
+FROM extra JOIN pwindows USING (partition, key, window_start)""",
+    "sensor_gap_heartbeats": _with(DECODED, judged(), WINDOWS, _HEARTBEATS)
+    + """SELECT g.key, gap_start, gap_end, count(b.key) AS heartbeats, max(b.time) AS last_heartbeat
+FROM (SELECT key, lag(window_end) OVER (PARTITION BY key ORDER BY window_start) AS gap_start, window_start AS gap_end
+      FROM windows WHERE window_start >= make_timestamp(946684800000000)) g
+LEFT JOIN beats b ON b.key = g.key AND b.time >= gap_start AND b.time < gap_end
+WHERE epoch_us(gap_end) - epoch_us(gap_start) >= 300000000
+GROUP BY ALL""",
+    "sensor_status": _with(DECODED, judged(), WINDOWS, _HEARTBEATS)
+    + """SELECT key, r.event_time AS last_reading, r.temperature, w.avg_temperature, w.avg_temperature > 23 AS alert,
+       ((SELECT max(us) FROM keyed) - r.us) // 60000000 AS silent_minutes, b.time AS last_heartbeat,
+       CASE WHEN json_type(b.value, '$.rssi') IN ('BIGINT', 'UBIGINT') THEN (b.value ->> '$.rssi')::INTEGER END AS rssi
+FROM (SELECT key FROM keyed UNION SELECT key FROM beats) k
+LEFT JOIN (SELECT DISTINCT ON (key) * FROM judged WHERE accepted
+           ORDER BY key, us DESC, partition DESC, "offset" DESC) r USING (key)
+LEFT JOIN (SELECT DISTINCT ON (key) * FROM windows ORDER BY key, window_start DESC) w USING (key)
+LEFT JOIN (SELECT DISTINCT ON (key) * FROM beats ORDER BY key, time DESC, partition DESC, "offset" DESC) b USING (key)""",
+    "site_heat_report": """
+WITH h AS (
+  SELECT *, make_timestamp(epoch_us(window_start))::DATE AS day, string_split(key, '.')[1] AS site,
+         string_split(key, '.')[2] AS zone, temp_sum // temp_count > 23 AS alert
+  FROM window_history WHERE temp_count >= 1
+)
+SELECT day, CASE GROUPING(site, zone) WHEN 0 THEN 'zone' WHEN 1 THEN 'site' ELSE 'all' END AS level, site, zone,
+       count(DISTINCT key) AS sensors, count(*) AS windows, count(*) FILTER (WHERE alert) AS alert_windows,
+       CAST(CAST(sum(temp_sum) AS BIGINT) // CAST(sum(temp_count) AS BIGINT) AS DOUBLE) AS avg_temperature
+FROM h GROUP BY GROUPING SETS ((day, site, zone), (day, site), (day))""",
+    "unusual_windows": _with(
+        DECODED,
+        judged(),
+        WINDOWS,
+        """
+usual AS (
+  SELECT key, (epoch_us(window_start) // 3600000000) % 24 AS hour, avg(temp_sum // temp_count) AS usual,
+         stddev_samp(temp_sum // temp_count) AS spread
+  FROM window_history WHERE temp_count >= 1 GROUP BY ALL HAVING count(*) >= 10
+)""",
+    )
+    + """SELECT w.key, window_start, avg_temperature, usual, spread
+FROM windows w JOIN usual u ON w.key = u.key AND (((epoch_us(window_start) // 3600000000) % 24) + 24) % 24 = u.hour
+WHERE abs(avg_temperature - usual) > 3 * spread""",
 }

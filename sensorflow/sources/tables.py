@@ -43,6 +43,15 @@ STREAM_PROFILES_SCHEMA = T.StructType(
     ]
 )
 
+WINDOW_HISTORY_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("temp_sum", T.LongType()),
+        T.StructField("temp_count", T.LongType()),
+    ]
+)
+
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     reader = spark.read if schema is None else spark.read.schema(schema)
@@ -62,3 +71,8 @@ def read_partition_snapshots(spark: SparkSession, path: str) -> DataFrame:
 def read_stream_profiles(spark: SparkSession, path: str) -> DataFrame:
     """Run settings of the averaging job, one row per profile."""
     return read_table(spark, path, STREAM_PROFILES_SCHEMA)
+
+
+def read_window_history(spark: SparkSession, path: str) -> DataFrame:
+    """Windows stored by earlier runs of the averaging job, one row per sensor and window."""
+    return read_table(spark, path, WINDOW_HISTORY_SCHEMA)

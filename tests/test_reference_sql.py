@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from conftest import tables
-from sensorflow.plans import bookkeeping, profiles, quality, readings, reports, streams
+from sensorflow.plans import bookkeeping, monitoring, profiles, quality, readings, reports, streams
 from sensorflow.plans.reference_sql import ORACLE_SQL
 
 JOBS = {
@@ -72,6 +72,13 @@ JOBS = {
     "profile_window_averages": profiles.profile_window_averages,
     "deduplicated_window_average": quality.deduplicated_window_average,
     "peak_open_windows": reports.peak_open_windows,
+    "firmware_quality": monitoring.firmware_quality,
+    "late_alert_corrections": monitoring.late_alert_corrections,
+    "restart_double_counts": monitoring.restart_double_counts,
+    "sensor_gap_heartbeats": monitoring.sensor_gap_heartbeats,
+    "sensor_status": monitoring.sensor_status,
+    "site_heat_report": monitoring.site_heat_report,
+    "unusual_windows": monitoring.unusual_windows,
     "stream_window_average_exact": streams.stream_window_average_exact,
     "stream_resume": streams.stream_resume,
     "stream_fanout": streams.stream_fanout,
@@ -111,7 +118,7 @@ def _rows(rows):
 def _duck(folder):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in ("topic_records", "committed_offsets", "partition_snapshots", "stream_profiles"):
+    for t in ("topic_records", "committed_offsets", "partition_snapshots", "stream_profiles", "window_history"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
