@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import os
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.arithmetic import truncated_average
@@ -12,8 +15,10 @@ from sensorflow.operators import windows as W
 from sensorflow.operators.joins import broadcast_if_small
 from sensorflow.plans import stages
 from sensorflow.plans.stages import DEFAULT
-from sensorflow.settings import MICROS_PER_MINUTE, JobSettings
-from sensorflow.sources.topic import SECURITY_PROTOCOLS, topic_rows
+from sensorflow.settings import MICROS_PER_MINUTE, JobSettings, scratch_folder
+from sensorflow.sources.topic import SECURITY_PROTOCOLS, kafka_options, read_kafka, topic_rows
+from sensorflow.streaming import jobs
+from sensorflow.streaming.replay import REPLAY_SLICES, land_slices, landing_glob
 
 
 def _trimmed(column: str) -> Column:
@@ -39,20 +44,88 @@ def profile_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile_problems(stages.stream_profiles(spark, tables_dir))
 
 
-def require_usable_profile(spark: SparkSession, tables_dir: str, profile: str) -> JobSettings:
-    """The settings of one profile; refuses a profile that has a problem."""
-    profiles = stages.stream_profiles(spark, tables_dir).where(F.col("profile") == F.lit(profile))
-    rows = profiles.join(profile_problems(profiles), "profile").limit(2).collect()
+# Environment variable holding the password of the profiles' trust stores.
+TRUSTSTORE_PASSWORD = "TRUSTSTORE_PASSWORD"
+
+
+@dataclass(frozen=True)
+class ProfileRun:
+    """What a job needs to run as one profile.  Options may hold a password, so they are not shown."""
+
+    settings: JobSettings
+    source_options: dict[str, str] = field(repr=False)
+
+
+def usable_run(row: Row) -> ProfileRun:
+    """Settings and source options of a profile row with its ``problem``; refuses one that has a problem."""
+    if row["problem"] is not None:
+        raise ValueError(f"profile {row['profile']!r} cannot be used: {row['problem']}")
+    settings = JobSettings(row["topic"], row["window_minutes"], row["grace_minutes"], row["threshold"])
+    options = kafka_options(
+        row["bootstrap_servers"],
+        row["topic"],
+        row["protocol"],
+        row["truststore_location"],
+        os.environ.get(TRUSTSTORE_PASSWORD),
+        extra={"groupIdPrefix": row["application_id"]},
+    )
+    return ProfileRun(settings, options)
+
+
+def _checked_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    profiles = stages.stream_profiles(spark, tables_dir)
+    return profiles.join(profile_problems(profiles), "profile")
+
+
+def require_usable_profile(spark: SparkSession, tables_dir: str, profile: str) -> ProfileRun:
+    """How to run one stored profile; refuses a profile that is missing or has a problem."""
+    rows = _checked_profiles(spark, tables_dir).where(F.col("profile") == F.lit(profile)).take(2)
     if len(rows) != 1:
         raise ValueError(f"no single profile named {profile!r}")
-    row = rows[0]
-    if row["problem"] is not None:
-        raise ValueError(f"profile {profile!r} cannot be used: {row['problem']}")
-    return JobSettings(
-        topic=row["topic"],
-        window_minutes=row["window_minutes"],
-        grace_minutes=row["grace_minutes"],
-        threshold=row["threshold"],
+    return usable_run(rows[0])
+
+
+def start_profile(spark: SparkSession, tables_dir: str, profile: str, root: str, stream: DataFrame | None = None, available_now: bool = False):
+    """Start the averaging and alert stream of a stored profile, with its own checkpoint below ``root``.
+
+    It reads the profile's brokers, or ``stream`` in their place.
+    """
+    run = require_usable_profile(spark, tables_dir, profile)
+    return _start(spark, run, root, read_kafka(spark, run.source_options) if stream is None else stream, available_now)
+
+
+def _start(spark: SparkSession, run: ProfileRun, root: str, stream: DataFrame, available_now: bool):
+    s = run.settings
+    return jobs.run_fan_out(
+        spark, stream, f"{root}/checkpoint", root, s.threshold, s.window_minutes, s.grace_minutes, available_now, s.topic
+    )
+
+
+def profile_stream_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the averaging stream of every stored profile over the archived topic; report what each produced.
+
+    Profiles with a problem are refused before anything starts.  The others
+    share one replay of the archive and have their own sinks and checkpoint.
+    """
+    rows = _checked_profiles(spark, tables_dir).orderBy("profile").collect()
+    usable = [(row["profile"], usable_run(row)) for row in rows if row["problem"] is None]
+    root = scratch_folder(spark, "profile-runs")
+    land_slices(stages.archive(spark, tables_dir), f"{root}/landing", REPLAY_SLICES)
+    schema = "profile STRING, windows BIGINT, alert_windows BIGINT"
+    counts = spark.createDataFrame([], schema)
+    for number, (profile, run) in enumerate(usable):
+        folder = f"{root}/{number}"
+        _start(spark, run, folder, jobs.topic_stream(spark, landing_glob(f"{root}/landing")), available_now=True)
+        windows = jobs.latest_updates(spark, f"{folder}/averages", run.settings.window_minutes)
+        alerts = F.count(F.when(F.col("avg_temperature") > run.settings.threshold, 1))
+        counts = counts.unionByName(
+            windows.agg(F.count(F.lit(1)).alias("windows"), alerts.alias("alert_windows")).withColumn("profile", F.lit(profile))
+        )
+    status = F.when(F.col("problem").isNull(), "finished").otherwise("refused")
+    return (
+        profile_validation(spark, tables_dir)
+        .join(counts, "profile", "left")
+        .select("profile", "protocol", status.alias("status"), "problem", "windows", "alert_windows")
     )
 
 

@@ -60,10 +60,9 @@ def payload_decode(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAUL
 
 
 def reject_feed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
-    """Dead-letter feed: records whose payload fails to decode, with the reason."""
-    return D.rejects(stages.rejected(spark, tables_dir, s)).select(
-        "key", "value", "event_time", "partition", "offset", "reason"
-    )
+    """Dead-letter table: records whose payload fails to decode, with the reason."""
+    rejects = D.rejects(stages.rejected(spark, tables_dir, s)).drop("offset_block")
+    return stages.appended(rejects, "dead-letter")
 
 
 def temperature_projection(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
@@ -141,17 +140,37 @@ def alert_updates(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT
     return W.above_threshold(stages.updates(spark, tables_dir, s), s.threshold).select(*UPDATE_COLUMNS)
 
 
-def stream_tap(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
-    """Debug tap: every record of the topic as ``key => value``."""
+def _tap(spark: SparkSession, tables_dir: str, s: JobSettings) -> DataFrame:
     return D.tap_lines(D.record_decode(stages.records(spark, tables_dir, s)))
 
 
-def reading_feed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
-    """Every valid reading as ``Temperature = T - Humidity = H``."""
+def stream_tap(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Debug tap: every record of the topic as ``key => value``, written to a text sink."""
+    lines = stages.appended(_tap(spark, tables_dir, s), "tap")
+    sinks.write_text_feed(lines, scratch_folder(spark, "tap-text"))
+    return lines
+
+
+def _readings(spark: SparkSession, tables_dir: str, s: JobSettings) -> DataFrame:
     return D.reading_lines(D.valid_readings(stages.bound(spark, tables_dir, s)))
 
 
+def reading_feed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Every valid reading as ``Temperature = T - Humidity = H``, appended to its sink."""
+    return stages.appended(_readings(spark, tables_dir, s), "readings")
+
+
 def average_feed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """The averages sink after appending every average update to it."""
+    return stages.appended(_averages(spark, tables_dir, s), "averages")
+
+
+def alert_feed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """The alert sink after appending every alerting update to it."""
+    return stages.appended(_alerts(spark, tables_dir, s), "alerts")
+
+
+def _averages(spark: SparkSession, tables_dir: str, s: JobSettings) -> DataFrame:
     """Every average update with a log message naming key, window and average."""
     return stages.updates(spark, tables_dir, s).select(
         "partition",
@@ -164,7 +183,7 @@ def average_feed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT)
     )
 
 
-def alert_feed(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+def _alerts(spark: SparkSession, tables_dir: str, s: JobSettings) -> DataFrame:
     """Every alerting update with a message naming the average and the threshold."""
     alerts = W.above_threshold(stages.updates(spark, tables_dir, s), s.threshold)
     return alerts.withColumn("threshold", F.lit(int(s.threshold))).select(
@@ -246,16 +265,16 @@ def temperature_alert_job(spark: SparkSession, tables_dir: str, s: JobSettings =
 
 
 def publish_feeds(spark: SparkSession, tables_dir: str, output_dir: str, s: JobSettings = DEFAULT) -> dict[str, str]:
-    """Write the four feeds of the averaging job.
+    """Append to the four feeds of the averaging job.
 
     ``tap`` and ``readings`` are text sinks (one line per record, values kept
     whole, newlines included); ``averages`` and ``alerts`` are append-only
     tables carrying key, window, average and the message.
     """
     paths = {name: f"{output_dir}/{name}" for name in ("tap", "readings", "averages", "alerts")}
-    sinks.write_text_feed(stream_tap(spark, tables_dir, s), paths["tap"])
-    sinks.write_text_feed(reading_feed(spark, tables_dir, s), paths["readings"])
-    sinks.write_table(average_feed(spark, tables_dir, s), paths["averages"])
-    sinks.write_table(alert_feed(spark, tables_dir, s), paths["alerts"])
+    sinks.write_text_feed(_tap(spark, tables_dir, s), paths["tap"])
+    sinks.write_text_feed(_readings(spark, tables_dir, s), paths["readings"])
+    sinks.append_table(_averages(spark, tables_dir, s), paths["averages"])
+    sinks.append_table(_alerts(spark, tables_dir, s), paths["alerts"])
     return paths
 

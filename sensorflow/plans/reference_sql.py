@@ -646,4 +646,15 @@ usual AS (
     + """SELECT w.key, window_start, avg_temperature, usual, spread
 FROM windows w JOIN usual u ON w.key = u.key AND (((epoch_us(window_start) // 3600000000) % 24) + 24) % 24 = u.hour
 WHERE abs(avg_temperature - usual) > 3 * spread""",
+    "stream_job_log": _CHAIN_U
+    + """SELECT partition, "offset", 'record' AS stage, coalesce(key, 'null') || ' => ' || coalesce(value, 'null') AS line
+FROM payloads
+UNION ALL SELECT partition, "offset", 'temperature', 'TEMPERATURE = ' || temperature FROM payloads WHERE reason IS NULL
+UNION ALL SELECT partition, "offset", 'reading', 'Temperature = ' || temperature || ' - Humidity = ' || humidity
+FROM payloads WHERE reason IS NULL
+UNION ALL SELECT partition, "offset", 'average', 'AVERAGE TEMPERATURE = ' || CAST(avg_temperature AS BIGINT) || '.0'
+FROM updates
+UNION ALL SELECT partition, "offset", 'alert', '[' || key || '@' || epoch_ms(window_start) || '/' || epoch_ms(window_end)
+       || '] => ' || CAST(avg_temperature AS BIGINT) || '.0'
+FROM updates WHERE avg_temperature > 23""",
 }

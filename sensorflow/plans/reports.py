@@ -68,10 +68,11 @@ def retracted_alerts(spark: SparkSession, tables_dir: str, s: JobSettings = DEFA
 
 
 def final_window_emission(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
-    """Each per-partition window once, after it has closed, with its alert flag."""
+    """Each per-partition window once, after it has closed, with its alert flag, appended to its table."""
     judged = stages.judged(spark, tables_dir, s)
     windows = W.with_average(W.window_sum_count(W.accepted_readings(judged), by_partition=True))
-    return R.closed_windows(windows, R.final_stream_times(judged), s.grace_minutes, s.threshold)
+    closed = R.closed_windows(windows, R.final_stream_times(judged), s.grace_minutes, s.threshold)
+    return stages.appended(closed, "closed-windows")
 
 
 def peak_open_windows(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:

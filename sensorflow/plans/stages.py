@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow import sinks
 from sensorflow.operators import decode as D
 from sensorflow.operators import windows as W
-from sensorflow.settings import JobSettings, table_path
+from sensorflow.settings import JobSettings, scratch_folder, table_path
 from sensorflow.sources.tables import (
     read_committed_offsets,
     read_partition_snapshots,
@@ -98,3 +99,10 @@ def partition_window_averages(spark: SparkSession, tables_dir: str, s: JobSettin
 
 def updates(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     return W.average_updates(accepted(spark, tables_dir, s))
+
+
+def appended(rows: DataFrame, purpose: str) -> DataFrame:
+    """Append ``rows`` to a feed's table in the scratch folder, and read that table."""
+    path = scratch_folder(rows.sparkSession, purpose)
+    sinks.append_table(rows, path)
+    return rows.sparkSession.read.parquet(path)

@@ -19,10 +19,7 @@ from sensorflow.plans.bookkeeping import averaging_positions
 from sensorflow.plans.readings import PARTITION_WINDOW_COLUMNS, WINDOW_COLUMNS
 from sensorflow.settings import DEFAULT_TOPIC, scratch_folder
 from sensorflow.streaming import jobs as J
-from sensorflow.streaming.replay import land_slices, landing_glob
-
-# Micro-batches a replayed archive is cut into.
-REPLAY_SLICES = 4
+from sensorflow.streaming.replay import REPLAY_SLICES, land_slices, landing_glob
 
 
 def _landed(spark: SparkSession, tables_dir: str, purpose: str, slices: int = REPLAY_SLICES) -> tuple[str, str]:
@@ -93,6 +90,14 @@ def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.sink_records(spark, dead, J.REJECT_SCHEMA)
 
 
+def stream_job_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous log of the whole job: a line per record, temperature, reading, average and alert."""
+    root, landing = _landed(spark, tables_dir, "job-log")
+    log = os.path.join(root, "log")
+    J.run_job_log(spark, J.topic_stream(spark, landing_glob(landing)), os.path.join(root, "checkpoint"), log)
+    return J.read_job_log(spark, log)
+
+
 def stream_late_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous per-partition counts of accepted and late readings."""
     root, landing = _landed(spark, tables_dir, "stream-late-counts")

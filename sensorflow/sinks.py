@@ -60,8 +60,13 @@ def alert_message(threshold: Column | str = "threshold") -> Column:
 
 
 def write_text_feed(lines: DataFrame, path: str, column: str = "line") -> None:
-    """Write one line per row to a text sink (values may contain newlines)."""
-    lines.select(column).write.mode("overwrite").text(path)
+    """Append one line per row to a text sink (values may contain newlines)."""
+    lines.select(column).write.mode("append").text(path)
+
+
+def append_table(df: DataFrame, path: str) -> None:
+    """Add rows to a Parquet table, leaving what it holds."""
+    df.write.mode("append").parquet(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -69,7 +69,8 @@ def kafka_options(
 
     The protocol is normalised (trimmed, upper-cased) and must be a known one;
     TLS needs a trust store.  ``max_offsets_per_trigger`` bounds a micro-batch,
-    and with it the work a partition's stateful task does per trigger.
+    and with it the work a partition's stateful task does per trigger.  ``extra``
+    options are passed on as they are: client settings start with ``kafka.``.
     """
     protocol = security_protocol.strip().upper()
     if protocol not in SECURITY_PROTOCOLS:
@@ -90,7 +91,7 @@ def kafka_options(
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     if extra:
-        options.update({k if k.startswith("kafka.") else f"kafka.{k}": v for k, v in extra.items()})
+        options.update(extra)
     return options
 
 

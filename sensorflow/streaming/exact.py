@@ -74,55 +74,49 @@ def _judge(pdf: pd.DataFrame, stream_us: int | None, window_us: int, grace_us: i
 
 
 _WINDOW_KEY = ["key", "start_us"]
-_STATE_COLUMNS = ["key", "start_us", "temp_sum", "temp_count"]
+_STATE_COLUMNS = [*_WINDOW_KEY, "temp_sum", "temp_count"]
 
 
-def _window_updates(key, batches, state: GroupState, window_us: int, grace_us: int):
-    (partition,) = key
-    if state.exists:
-        stream_us, last_offset, windows = state.get
-    else:
-        stream_us, last_offset, windows = None, None, []
+def _running_windows(batches, state: GroupState, window_us: int, grace_us: int) -> pd.DataFrame | None:
+    """Advance a partition's state over its new readings.
+
+    Returns the accepted ones in offset order, each with its window's sum and
+    count up to it; None without any.
+    """
+    stream_us, last_offset, windows = state.get if state.exists else (None, None, [])
     pdf = _new_readings(batches, last_offset)
     if len(pdf) == 0:
-        return
+        return None
     running, start, accepted = _judge(pdf, stream_us, window_us, grace_us)
+    held = pd.DataFrame([tuple(w) for w in windows or []], columns=_STATE_COLUMNS)
     taken = pd.DataFrame(
         {
             "key": pdf["key"].to_numpy()[accepted],
             "start_us": start[accepted],
-            "temperature": pdf["temperature"].to_numpy(dtype=np.int64)[accepted],
+            "temp_sum": pdf["temperature"].to_numpy(dtype=np.int64)[accepted],
+            "temp_count": 1,
             "offset": pdf["offset"].to_numpy(dtype=np.int64)[accepted],
         }
     )
-    added = taken.groupby(_WINDOW_KEY, sort=False).agg(
-        s=("temperature", "sum"), c=("temperature", "size"), last_offset=("offset", "max")
-    ).reset_index()
-    held = pd.DataFrame([tuple(w) for w in windows or []], columns=_STATE_COLUMNS).astype(
-        {"start_us": "int64", "temp_sum": "int64", "temp_count": "int64"}
-    )
-    merged = added.merge(held, on=_WINDOW_KEY, how="left")
-    merged["temp_sum"] = merged["temp_sum"].fillna(0).astype("int64") + merged["s"].astype("int64")
-    merged["temp_count"] = merged["temp_count"].fillna(0).astype("int64") + merged["c"].astype("int64")
-
+    # Open windows come first, so the running sums start from what they hold.
+    rows = pd.concat([held.assign(offset=-1), taken], ignore_index=True) if len(held) else taken
+    rows = rows.astype({c: "int64" for c in rows.columns if c != "key"})
+    rows[["temp_sum", "temp_count"]] = rows.groupby(_WINDOW_KEY, sort=False)[["temp_sum", "temp_count"]].cumsum()
     stream_us = int(running[-1])
-    last_offset = int(pdf["offset"].iloc[-1])
-    untouched = held.merge(added[_WINDOW_KEY], on=_WINDOW_KEY, how="left", indicator=True)
-    untouched = untouched[untouched["_merge"] == "left_only"][_STATE_COLUMNS]
-    kept = pd.concat([untouched, merged[_STATE_COLUMNS]], ignore_index=True)
-    kept = kept[kept["start_us"] > stream_us - grace_us - window_us]
-    state.update((stream_us, last_offset, list(kept.itertuples(index=False, name=None))))
-    if len(merged):
-        yield pd.DataFrame(
-            {
-                "partition": partition,
-                "key": merged["key"],
-                "window_start_us": merged["start_us"].astype("int64"),
-                "temp_sum": merged["temp_sum"],
-                "temp_count": merged["temp_count"],
-                "last_offset": merged["last_offset"].astype("int64"),
-            }
-        )
+    latest = rows.drop_duplicates(_WINDOW_KEY, keep="last")
+    still_open = latest[latest["start_us"] > stream_us - grace_us - window_us][_STATE_COLUMNS]
+    state.update((stream_us, int(pdf["offset"].iloc[-1]), list(still_open.itertuples(index=False, name=None))))
+    return rows.iloc[len(held) :]
+
+
+def _updates(key, batches, state: GroupState, window_us: int, grace_us: int, every_reading: bool):
+    rows = _running_windows(batches, state, window_us, grace_us)
+    if rows is None or len(rows) == 0:
+        return
+    if not every_reading:
+        rows = rows.drop_duplicates(_WINDOW_KEY, keep="last")
+    rows = rows.rename(columns={"start_us": "window_start_us", "offset": "last_offset"})
+    yield rows.assign(partition=key[0])[["partition", "key", "window_start_us", "temp_sum", "temp_count", "last_offset"]]
 
 
 def _lateness_counts(key, batches, state: GroupState, window_us: int, grace_us: int):
@@ -145,9 +139,13 @@ def exact_window_updates(
     readings: DataFrame,
     window_minutes: int = DEFAULT_WINDOW_MINUTES,
     grace_minutes: int = DEFAULT_GRACE_MINUTES,
+    every_reading: bool = False,
 ) -> DataFrame:
     """Per micro-batch, the new sum and count of every window that changed.
 
+    With ``every_reading`` there is a row for each accepted reading instead,
+    holding its window's sum and count up to that reading.
+
     ``readings`` is a stream of keyed readings (see :func:`keyed_reading_stream`)
     delivered in offset order within each partition; repeated deliveries of an
     offset already seen are ignored.
@@ -155,7 +153,7 @@ def exact_window_updates(
     window_us = int(window_minutes * MICROS_PER_MINUTE)
     grace_us = int(grace_minutes * MICROS_PER_MINUTE)
     return readings.groupBy("partition").applyInPandasWithState(
-        lambda k, it, st: _window_updates(k, it, st, window_us, grace_us),
+        lambda k, it, st: _updates(k, it, st, window_us, grace_us, every_reading),
         UPDATE_SCHEMA,
         WINDOW_STATE_SCHEMA,
         "update",

@@ -21,6 +21,7 @@ from sensorflow import sinks
 from sensorflow.functions.arithmetic import truncated_average
 from sensorflow.functions.time import utc_date
 from sensorflow.operators import decode as D
+from sensorflow.operators.joins import broadcast_if_small
 from sensorflow.settings import (
     DEFAULT_GRACE_MINUTES,
     DEFAULT_THRESHOLD,
@@ -80,6 +81,26 @@ def _ensure_sink(spark: SparkSession, sink: str, schema: str) -> None:
     sinks.write_batch(spark.createDataFrame([], schema), sink, -1)
 
 
+POSITION_SCHEMA = "partition INT, position BIGINT"
+
+
+def first_deliveries(batch: DataFrame, positions: str, batch_id: int) -> DataFrame:
+    """The batch's records that no earlier batch held, each once.
+
+    A partition's records arrive in offset order, so one at or below the highest
+    offset seen was delivered before.  Those offsets are stored per batch in
+    ``positions``; a batch that runs again reads the same ones as before.
+    """
+    spark = batch.sparkSession
+    if batch_id == 0:
+        sinks.write_batch(spark.createDataFrame([], POSITION_SCHEMA), positions, -1)
+    seen = spark.read.schema(POSITION_SCHEMA).parquet(sinks.batch_folder(positions, batch_id - 1))
+    reached = batch.groupBy("partition").agg(F.max("offset").alias("position")).unionByName(seen)
+    sinks.write_batch(reached.groupBy("partition").agg(F.max("position").alias("position")), positions, batch_id)
+    fresh = batch.join(broadcast_if_small(seen), "partition", "left").where("position is null or offset > position")
+    return fresh.drop("position").dropDuplicates(["partition", "offset"])
+
+
 # --- Exact per-partition averages -------------------------------------------
 
 
@@ -210,9 +231,10 @@ def run_fan_out(
     window_minutes: int = DEFAULT_WINDOW_MINUTES,
     grace_minutes: int = DEFAULT_GRACE_MINUTES,
     available_now: bool = True,
+    topic: str = DEFAULT_TOPIC,
 ):
     """One exact average stream feeding the averages, alerts and alert message sinks."""
-    readings = X.keyed_reading_stream(keyed_stream(stream))
+    readings = X.keyed_reading_stream(keyed_stream(stream, topic))
     updates = X.exact_window_updates(readings, window_minutes, grace_minutes)
     _ensure_sink(spark, os.path.join(root, "averages"), X.UPDATE_SCHEMA)
     handler = fan_out_handler(root, threshold, window_minutes)
@@ -225,9 +247,12 @@ READING_SCHEMA = "partition INT, offset BIGINT, key STRING, event_time TIMESTAMP
 REJECT_SCHEMA = "key STRING, value STRING, event_time TIMESTAMP, partition INT, offset BIGINT, reason STRING"
 
 
-def quarantine_handler(readings_sink: str, dead_letter_sink: str, fail_on_error: bool = False):
+def quarantine_handler(readings_sink: str, dead_letter_sink: str, positions: str, fail_on_error: bool = False):
     """Write a decoded batch's valid readings and rejects to their own sinks.
 
+    A record delivered again, in this batch or a later one, is written once;
+    ``positions`` is the folder that remembers what has arrived.
+
     With ``fail_on_error`` a batch holding a reject stops the query before
     anything of it is written; the batch runs again after a restart.
     """
@@ -242,8 +267,9 @@ def quarantine_handler(readings_sink: str, dead_letter_sink: str, fail_on_error:
                         f"payload rejected ({first['reason']}) at partition {first['partition']}, "
                         f"offset {first['offset']}"
                     )
-            sinks.write_batch(D.valid_readings(batch), readings_sink, batch_id)
-            sinks.write_batch(D.rejects(batch), dead_letter_sink, batch_id)
+            fresh = first_deliveries(batch, positions, batch_id)
+            sinks.write_batch(D.valid_readings(fresh), readings_sink, batch_id)
+            sinks.write_batch(D.rejects(fresh), dead_letter_sink, batch_id)
         finally:
             batch.unpersist()
 
@@ -264,18 +290,89 @@ def run_quarantine(
     decoded = decoded_stream(stream, topic)
     _ensure_sink(spark, readings_sink, READING_SCHEMA)
     _ensure_sink(spark, dead_letter_sink, REJECT_SCHEMA)
-    handler = quarantine_handler(readings_sink, dead_letter_sink, fail_on_error)
+    handler = quarantine_handler(readings_sink, dead_letter_sink, f"{checkpoint}-positions", fail_on_error)
     return run_stream(decoded, checkpoint, handler, "append", available_now)
 
 
 def sink_records(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """A record sink's rows, each (partition, offset) once.
+    """A record sink's rows."""
+    return spark.read.schema(schema + ", batch_id BIGINT").parquet(sink).drop("batch_id")
+
 
-    A record delivered again in a later batch (a replayed archive block) is the
-    same record, so one copy is kept.
+# --- Job log --------------------------------------------------------------------
+
+LOG_SCHEMA = "partition INT, offset BIGINT, stage STRING, line STRING"
+
+
+def record_log_lines(decoded: DataFrame) -> DataFrame:
+    """Per record its raw line and, if its payload decodes, its temperature and reading."""
+    temperature = F.concat(F.lit("TEMPERATURE = "), F.col("temperature").cast("string"))
+    raw = D.tap_lines(decoded).withColumn("stage", F.lit("record"))
+    valid = D.valid_readings(decoded)
+    temperatures = valid.select("partition", "offset", temperature.alias("line"), F.lit("temperature").alias("stage"))
+    readings = D.reading_lines(valid).withColumn("stage", F.lit("reading"))
+    columns = ["partition", "offset", "stage", "line"]
+    return raw.select(*columns).unionByName(temperatures).unionByName(readings.select(*columns))
+
+
+def average_log_lines(updates: DataFrame, window_minutes: int, threshold: int) -> DataFrame:
+    """Per accepted reading its window's new average, and the alert if it is above the threshold."""
+    windows = X.with_window_columns(updates, window_minutes).withColumnRenamed("last_offset", "offset")
+    average = F.concat(F.lit("AVERAGE TEMPERATURE = "), sinks.average_text())
+    alert = F.concat(sinks.windowed_key_text(), F.lit(" => "), sinks.average_text())
+    averages = windows.select("partition", "offset", F.lit("average").alias("stage"), average.alias("line"))
+    alerts = windows.where(F.col("avg_temperature") > threshold)
+    return averages.unionByName(alerts.select("partition", "offset", F.lit("alert").alias("stage"), alert.alias("line")))
+
+
+def run_job_log(
+    spark: SparkSession,
+    stream: DataFrame,
+    checkpoint: str,
+    log: str,
+    window_minutes: int = DEFAULT_WINDOW_MINUTES,
+    grace_minutes: int = DEFAULT_GRACE_MINUTES,
+    threshold: int = DEFAULT_THRESHOLD,
+    topic: str = DEFAULT_TOPIC,
+    available_now: bool = True,
+):
+    """Append a line to ``log`` for every record, temperature, reading, average and alert.
+
+    Lines of single records need no state and those of averages do, so they are
+    two queries, each with its own checkpoint and part of the log.
     """
-    rows = spark.read.schema(schema + ", batch_id BIGINT").parquet(sink).drop("batch_id")
-    return rows.dropDuplicates(["partition", "offset"])
+    records, averages = (os.path.join(log, f"part={name}") for name in ("records", "averages"))
+    for part in (records, averages):
+        _ensure_sink(spark, part, LOG_SCHEMA)
+
+    def log_records(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fresh = first_deliveries(batch, os.path.join(checkpoint, "positions"), batch_id)
+            sinks.write_batch(record_log_lines(fresh), records, batch_id)
+        finally:
+            batch.unpersist()
+
+    def log_averages(batch: DataFrame, batch_id: int) -> None:
+        # Kept for the write, so that both kinds of line come from one state update.
+        batch.persist()
+        try:
+            sinks.write_batch(average_log_lines(batch, window_minutes, threshold), averages, batch_id)
+        finally:
+            batch.unpersist()
+
+    readings = X.keyed_reading_stream(keyed_stream(stream, topic))
+    updates = X.exact_window_updates(readings, window_minutes, grace_minutes, every_reading=True)
+    return (
+        run_stream(decoded_stream(stream, topic), os.path.join(checkpoint, "records"), log_records, "append", available_now),
+        run_stream(updates, os.path.join(checkpoint, "averages"), log_averages, "update", available_now),
+    )
+
+
+def read_job_log(spark: SparkSession, log: str) -> DataFrame:
+    """Every line of the log with its stage and the position of its record."""
+    rows = spark.read.schema(LOG_SCHEMA + ", part STRING, batch_id BIGINT").parquet(log)
+    return rows.drop("part", "batch_id")
 
 
 # --- Lateness counts ------------------------------------------------------------

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from sensorflow.sources.topic import TOPIC_RECORD_SCHEMA
 
+# Micro-batches a replayed archive is cut into unless asked otherwise.
+REPLAY_SLICES = 4
+
 
 def slice_numbers(records: DataFrame, slices: int) -> DataFrame:
     """Add ``_slice``: 0..slices-1 by offset position within each topic partition.

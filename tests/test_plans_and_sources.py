@@ -77,10 +77,51 @@ def test_profile_problems(spark):
 
 
 def test_usable_profile_settings(spark):
-    settings = profiles.require_usable_profile(spark, tables("sf0.001"), "default")
+    settings = profiles.require_usable_profile(spark, tables("sf0.001"), "default").settings
     assert (settings.window_minutes, settings.grace_minutes, settings.threshold) == (1, 1, 23)
 
 
+def test_profile_gives_source_options_and_hides_the_password(spark, monkeypatch):
+    monkeypatch.setenv(profiles.TRUSTSTORE_PASSWORD, "made-up-for-this-test")
+    run = profiles.require_usable_profile(spark, tables("sf0.001"), "ssl")
+    assert run.source_options["kafka.ssl.truststore.password"] == "made-up-for-this-test"
+    assert run.source_options["kafka.security.protocol"] == "SSL" and run.source_options["groupIdPrefix"]
+    assert "made-up" not in repr(run)
+
+
+def _profile_folder(spark, root):
+    """Tables with made-up profiles: three that have a problem, and two sharing an application."""
+    from sensorflow.sources.tables import STREAM_PROFILES_SCHEMA
+
+    rows = [
+        ("minute", "temperatures", "app", "b:1", "\tplaintext\n", None, 1, 1, 23),
+        ("other-topic", "cellar", "app", "b:1", "PLAINTEXT", None, 5, 1, 8),
+        ("no-store", "temperatures", "app", "b:1", "SSL", None, 1, 1, 23),
+        ("no-protocol", "temperatures", "app", "b:1", "TLS", None, 1, 1, 23),
+        ("no-window", "temperatures", "app", "b:1", "PLAINTEXT", None, 0, 1, 23),
+    ]
+    spark.createDataFrame(rows, STREAM_PROFILES_SCHEMA).write.parquet(f"{root}/stream_profiles.parquet")
+    cellar = topic_table(spark, [(0, i, "c", at(i * 1000), payload(9)) for i in range(3)], "cellar")
+    lateness_table(spark).unionByName(cellar).write.parquet(f"{root}/topic_records.parquet")
+    return str(root)
+
+
+def test_every_usable_profile_runs_and_the_rest_are_refused(spark, tmp_path):
+    folder = _profile_folder(spark, tmp_path)
+    got = {r.profile: tuple(r)[2:] for r in profiles.profile_stream_runs(spark, folder).collect()}
+    assert got == {
+        "minute": ("finished", None, 4, 1),
+        "other-topic": ("finished", None, 1, 1),
+        "no-store": ("refused", "missing_truststore", None, None),
+        "no-protocol": ("refused", "unknown_protocol", None, None),
+        "no-window": ("refused", "bad_window", None, None),
+    }
+    for profile in ("no-store", "no-protocol", "no-window", "absent"):
+        with pytest.raises(ValueError):
+            profiles.start_profile(spark, folder, profile, str(tmp_path / profile))
+        assert not (tmp_path / profile).exists()
+
+
 def _windows(spark, version):
     base = int(at(0).timestamp())
     return {

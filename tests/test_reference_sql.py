@@ -83,6 +83,7 @@ JOBS = {
     "stream_resume": streams.stream_resume,
     "stream_fanout": streams.stream_fanout,
     "stream_reject_quarantine": streams.stream_reject_quarantine,
+    "stream_job_log": streams.stream_job_log,
     "stream_late_counts": streams.stream_late_counts,
     "topic_archive_ingest": streams.topic_archive_ingest,
     "window_average_upsert": streams.window_average_upsert,

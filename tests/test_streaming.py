@@ -108,6 +108,7 @@ def test_quarantine_splits_every_record_once(spark, tmp_path):
     rejects = J.sink_records(spark, dead, J.REJECT_SCHEMA)
     assert sorted(r.offset for r in rejects.collect()) == [0, 3, 6, 9]
     valid = J.sink_records(spark, readings, J.READING_SCHEMA)
+    assert spark.read.parquet(dead).count() == 4 and spark.read.parquet(readings).count() == 8
     assert valid.count() == 8 and valid.where(F.col("offset") % 3 == 0).count() == 0
 
 
@@ -135,3 +136,16 @@ def test_quarantine_can_stop_at_the_first_reject(spark, tmp_path):
             str(tmp_path / "readings"), str(tmp_path / "dead"), fail_on_error=True,
         )
 
+
+def test_job_log_goes_on_after_a_restart_without_repeating_lines(spark, tmp_path):
+    landing, checkpoint, log = (str(tmp_path / n) for n in ("landing", "checkpoint", "log"))
+    table = lateness_table(spark)
+    for first_slice, part in ((0, "offset <= 4"), (1, "offset >= 2")):  # the second run gets three records again
+        land_slices(table.where(part), landing, 1, first_slice)
+        J.run_job_log(spark, J.topic_stream(spark, landing_glob(landing)), checkpoint, log)
+    lines = J.read_job_log(spark, log).collect()
+    assert len(lines) == len({(r.partition, r.offset, r.stage) for r in lines})
+    counts = {s: sum(r.stage == s for r in lines) for s in ("record", "temperature", "reading", "average", "alert")}
+    assert counts == {"record": 11, "temperature": 11, "reading": 11, "average": 8, "alert": 2}  # averages 25 and 30
+    start = int(at(0).timestamp()) * 1000
+    assert f"[a@{start}/{start + 60000}] => 25.0" in {r.line for r in lines}
