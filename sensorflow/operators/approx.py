@@ -2,17 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sensorflow.settings import DEFAULT_THRESHOLD
-from sensorflow.shipping import ship_by_value
-
-ship_by_value(__name__)
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
 ACTIVE_SENSORS_RSD = 0.01
@@ -53,81 +46,27 @@ def approx_window_average_distribution(windows: DataFrame, threshold: int = DEFA
     ).select((F.col("_i") + 1).cast("int").alias("decile"), "value", "share_above_threshold")
 
 
-# --- Heavy hitters -----------------------------------------------------------
-#
-# A Misra-Gries summary with k counters underestimates any key's count by at
-# most n / (k + 1), where n is the number of items summarised, and summaries of
-# disjoint parts merge into a summary of the whole with the same bound.  Each
-# task summarises its rows, summaries are merged in a tree, and the result is
-# filtered with the bound.
-
-HEAVY_COUNTERS = 4_000
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("items", T.LongType()),
-    ]
-)
-
-
-def _reduce(counts: pd.Series, k: int) -> pd.Series:
-    """Keep the k largest counters, all lowered by the (k+1)-th largest value."""
-    if len(counts) <= k:
-        return counts
-    ordered = counts.sort_values(ascending=False)
-    cut = ordered.iloc[k]
-    kept = ordered.iloc[:k] - cut
-    return kept[kept > 0]
+# Keys tracked by each frequent-items sketch.  A count is off by at most
+# 3.5 / HEAVY_ITEMS of all rows, 0.02% here.
+HEAVY_ITEMS = 16_384
 
 
-def _summarise(batches: Iterator[pd.DataFrame], k: int) -> Iterator[pd.DataFrame]:
-    counts = pd.Series(dtype="int64")
-    items = 0
-    for batch in batches:
-        items += len(batch)
-        counts = counts.add(batch["key"].value_counts(), fill_value=0).astype("int64")
-        counts = _reduce(counts, k)
-    out = pd.DataFrame({"key": counts.index.astype(object), "count": counts.values.astype("int64")})
-    out["items"] = 0
-    marker = pd.DataFrame({"key": [None], "count": [0], "items": [items]})
-    yield pd.concat([out, marker], ignore_index=True)
-
-
-def _merge(group: pd.DataFrame, k: int) -> pd.DataFrame:
-    items = int(group["items"].sum())
-    real = group[group["key"].notna()]
-    counts = _reduce(real.groupby("key")["count"].sum(), k)
-    out = pd.DataFrame({"key": counts.index.astype(object), "count": counts.values.astype("int64")})
-    out["items"] = 0
-    marker = pd.DataFrame({"key": [None], "count": [0], "items": [items]})
-    return pd.concat([out, marker], ignore_index=True)
-
-
-def approx_heavy_keys(keys: DataFrame, share: float = 0.01, counters: int = HEAVY_COUNTERS, fan_in: int = 32) -> DataFrame:
+def approx_heavy_keys(keys: DataFrame, share: float = 0.01, merges: int = 64) -> DataFrame:
     """Keys holding at least ``share`` of all keyed records, with estimated counts.
 
-    One pass with ``counters`` counters per task.  Every key with at least
-    ``share * n`` records is reported; the estimate is below the true count by
-    at most ``n / (counters + 1)``, and keys are reported when the estimate
-    reaches ``share * n - n / (counters + 1)``.
+    One pass: every task fills a sketch, ``merges`` tasks join them, and the last
+    step combines those.  Keys just below ``share`` may be reported as well,
+    within the sketch's error.
     """
-    k = int(counters)
-    partial = keys.select("key").mapInPandas(lambda it: _summarise(it, k), _SUMMARY_SCHEMA)
-    level = partial
-    for _ in range(2):
-        level = (
-            level.withColumn("_bucket", F.pmod(F.spark_partition_id(), F.lit(fan_in)))
-            .groupBy("_bucket")
-            .applyInPandas(lambda g: _merge(g.drop(columns=["_bucket"]), k), _SUMMARY_SCHEMA)
-        )
-        fan_in = 1
-    # The last level is one merged summary of at most ``counters`` rows plus the
-    # item count, so a window over all of it is small.
-    total = F.sum("items").over(Window.partitionBy())
-    floor = F.lit(share) * total - total / F.lit(k + 1)
+    sketches = (
+        keys.select("key", F.pmod(F.spark_partition_id(), F.lit(merges)).alias("part"))
+        .groupBy("part")
+        .agg(F.expr(f"approx_top_k_accumulate(key, {HEAVY_ITEMS})").alias("sketch"), F.count("key").alias("records"))
+    )
+    whole = sketches.agg(F.expr(f"approx_top_k_combine(sketch, {HEAVY_ITEMS})").alias("sketch"), F.sum("records").alias("records"))
+    top = F.expr(f"approx_top_k_estimate(sketch, {int(1 / share) + 1})")
     return (
-        level.withColumn("_floor", floor)
-        .where(F.col("key").isNotNull() & (F.col("count") >= F.col("_floor")))
-        .select("key", F.col("count").alias("est_records"))
+        whole.where("records > 0").select(F.explode(top).alias("top"), "records")
+        .where(F.col("top.count") >= F.lit(share) * F.col("records"))
+        .select(F.col("top.item").alias("key"), F.col("top.count").alias("est_records"))
     )

@@ -25,7 +25,6 @@ def next_window_forecast(windows: DataFrame, origin: Column, window_minutes: int
     pts = windows.select("key", x, F.col("avg_temperature").alias("y"))
     sums = pts.groupBy("key").agg(
         F.count(F.lit(1)).alias("windows"),
-        F.count_distinct("x").alias("_nx"),
         F.sum("x").alias("sx"),
         F.sum("y").alias("sy"),
         F.sum(F.col("x") * F.col("y")).alias("sxy"),
@@ -34,7 +33,7 @@ def next_window_forecast(windows: DataFrame, origin: Column, window_minutes: int
     )
     n = F.col("windows").cast("double")
     slope = (n * F.col("sxy") - F.col("sx") * F.col("sy")) / (n * F.col("sxx") - F.col("sx") * F.col("sx"))
-    fitted = sums.where(F.col("_nx") >= 2).withColumn("slope", slope)
+    fitted = sums.where(F.col("windows") >= 2).withColumn("slope", slope)
     fitted = fitted.withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / n)
     return fitted.select(
         "key",
@@ -45,108 +44,99 @@ def next_window_forecast(windows: DataFrame, origin: Column, window_minutes: int
     )
 
 
-# Hours of the day used as the clustering features.
+# Hours of the day in a daily profile.
 HOURS = 24
 
 
 def hourly_profiles(windows: DataFrame) -> DataFrame:
-    """Per key: a 24-value daily profile, the mean window average in each UTC hour
-    of the day, with hours without data filled by the key's overall mean."""
+    """Per key: the mean window average in each UTC hour of the day (NULL without
+    data), the overall mean, and ``profile``, the values to compare sensors by.
+
+    The profile holds the hours in which any sensor has data; an hour that only
+    this one lacks takes its overall mean.
+    """
     hour = F.call_function(
         "div", F.pmod(F.unix_micros("window_start"), F.lit(86_400_000_000)), F.lit(3_600_000_000)
     ).cast("int")
-    per_hour = windows.groupBy("key", hour.alias("hour")).agg(
-        F.sum("avg_temperature").alias("s"), F.count(F.lit(1)).alias("c")
+    per_hour = materialize(
+        windows.groupBy("key", hour.alias("hour")).agg(
+            F.sum("avg_temperature").alias("s"), F.count(F.lit(1)).alias("c")
+        )
     )
     per_key = per_hour.groupBy("key").agg(
         F.map_from_entries(F.collect_list(F.struct("hour", (F.col("s") / F.col("c")).alias("m")))).alias("by_hour"),
         (F.sum("s") / F.sum("c")).alias("overall"),
     )
-    values = F.transform(
-        F.sequence(F.lit(0), F.lit(HOURS - 1)),
-        lambda h: F.coalesce(F.element_at(F.col("by_hour"), h), F.col("overall")),
-    )
-    return per_key.select("key", array_to_vector(values).alias("profile"), "overall")
+    used = [r["hour"] for r in per_hour.select("hour").distinct().orderBy("hour").collect()]
+    profile = F.array(*[F.coalesce(F.try_element_at("by_hour", F.lit(h)), "overall") for h in used])
+    values = F.array(*[F.try_element_at("by_hour", F.lit(h)) for h in range(HOURS)])
+    return per_key.select("key", array_to_vector(profile).alias("profile"), values.alias("hourly_profile"), "overall")
 
 
 def sensor_profile_clusters(windows: DataFrame, clusters: int = 4, seed: int = 7) -> DataFrame:
-    """Sensors grouped by the shape of their daily temperature profile (k-means).
-
-    Profiles are standardised so that the clusters reflect shape and level in
-    comparable units; k-means runs distributed over the per-sensor rows.
-    """
+    """Sensors grouped by their daily temperature profile (k-means over the per-sensor rows)."""
     profiles = materialize(hourly_profiles(windows))
-    scaler = StandardScaler(inputCol="profile", outputCol="features", withMean=True, withStd=True)
-    kmeans = KMeans(featuresCol="features", predictionCol="cluster", k=clusters, seed=seed, maxIter=50)
-    model = Pipeline(stages=[scaler, kmeans]).fit(profiles)
-    scored = model.transform(profiles)
-    return scored.select(
-        "key",
-        F.col("cluster").cast("int").alias("cluster"),
-        F.col("overall").alias("mean_avg_temperature"),
-        vector_to_array("profile").alias("hourly_profile"),
+    kmeans = KMeans(featuresCol="profile", predictionCol="cluster", k=clusters, seed=seed, maxIter=50)
+    return kmeans.fit(profiles).transform(profiles).select(
+        "key", F.col("cluster").cast("int").alias("cluster"), F.col("overall").alias("mean_avg_temperature"), "hourly_profile"
     )
 
 
-# Earlier windows of the same key used as features of the next one.
-LAGS = 3
+# Windows of a key, the current one included, whose values the classifier sees.
+RECENT = 3
+FEATURES = ["mean_so_far", "alerts_so_far", *[f"{name}_{i}" for i in range(RECENT) for name in ("avg", "count", "age")]]
 
 
 def alert_features(windows: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
-    """Per key and window: the averages, reading counts and distances (minutes)
-    of the previous windows, and whether this window alerts (the label)."""
-    ordered = Window.partitionBy("key").orderBy("window_start")
-    df = windows.withColumn("label", (F.col("avg_temperature") > F.lit(threshold)).cast("double"))
-    cols = []
-    for i in range(1, LAGS + 1):
-        df = df.withColumn(f"avg_{i}", F.lag("avg_temperature", i).over(ordered))
-        df = df.withColumn(f"count_{i}", F.lag("temp_count", i).over(ordered).cast("double"))
-        df = df.withColumn(
-            f"gap_{i}",
-            micros_between("window_start", F.lag("window_start", i).over(ordered)) / F.lit(float(MICROS_PER_MINUTE)),
-        )
-        cols += [f"avg_{i}", f"count_{i}", f"gap_{i}"]
-    return df.where(F.col(f"avg_{LAGS}").isNotNull()).select(
-        "key", "window_start", "avg_temperature", "label", *cols
-    )
-
+    """Per key and window: what is known once it ends, and ``label``, whether the
+    key's next window alerts (NULL for its last).
 
-def feature_columns() -> list[str]:
-    return [f"{name}_{i}" for i in range(1, LAGS + 1) for name in ("avg", "count", "gap")]
-
-
-def train_alert_model(features: DataFrame, seed: int = 11):
-    """Fit a logistic regression of the next window's alert on the earlier windows."""
-    assembler = VectorAssembler(inputCols=feature_columns(), outputCol="features")
+    Where a key has fewer windows than the classifier looks at, a missing one
+    takes the mean so far and a reading count of zero.
+    """
+    ordered = Window.partitionBy("key").orderBy("window_start")
+    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    alert = (F.col("avg_temperature") > F.lit(threshold)).cast("double")
+    mean = F.avg("avg_temperature").over(so_far)
+    columns = [mean.alias("mean_so_far"), F.avg(alert).over(so_far).alias("alerts_so_far")]
+    for i in range(RECENT):
+        age = micros_between("window_start", F.lag("window_start", i).over(ordered)) / F.lit(float(MICROS_PER_MINUTE))
+        columns += [
+            F.coalesce(F.lag("avg_temperature", i).over(ordered), mean).alias(f"avg_{i}"),
+            F.coalesce(F.lag("temp_count", i).over(ordered), F.lit(0)).cast("double").alias(f"count_{i}"),
+            F.log1p(F.coalesce(age, F.lit(0.0))).alias(f"age_{i}"),
+        ]
+    return windows.select("key", "window_start", "avg_temperature", F.lead(alert).over(ordered).alias("label"), *columns)
+
+
+def train_alert_model(features: DataFrame):
+    """Fit a logistic regression of the next window's alert on the windows so far."""
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
     lr = LogisticRegression(featuresCol="scaled", labelCol="label", maxIter=100, regParam=0.01)
-    return Pipeline(stages=[assembler, scaler, lr]).fit(features)
-
-
-def score_alerts(model, features: DataFrame) -> DataFrame:
-    """Alert probability and prediction for every window that has enough history."""
-    scored = model.transform(features)
-    return scored.select(
-        "key",
-        "window_start",
-        "avg_temperature",
-        (F.col("label") > 0).alias("alert"),
-        vector_to_array("probability")[1].alias("alert_probability"),
-        (F.col("prediction") > 0).alias("predicted_alert"),
-    )
+    return Pipeline(stages=[assembler, scaler, lr]).fit(features.where("label is not null"))
 
 
 def alert_forecast_model(windows: DataFrame, threshold: int = DEFAULT_THRESHOLD, train_share: float = 0.7) -> DataFrame:
-    """Train on the earliest ``train_share`` of time and score every window.
+    """Train on the earliest ``train_share`` of time and forecast, for every window,
+    whether the key's next one alerts.
 
     The split is by window start, so the model is judged on later windows than
-    it was trained on; ``in_training`` marks the training rows.
+    it was trained on; ``in_training`` marks the training rows.  ``next_alert`` is
+    what happened, NULL for a key's last window.
     """
     features = materialize(alert_features(windows, threshold))
     bounds = features.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
     lo = bounds.select(F.unix_micros("lo")).scalar()
     hi = bounds.select(F.unix_micros("hi")).scalar()
-    cut = lo + (hi - lo) * F.lit(train_share)
-    train = features.where(F.unix_micros("window_start") <= cut)
-    model = train_alert_model(train)
-    return score_alerts(model, features).withColumn("in_training", F.unix_micros("window_start") <= cut)
+    in_training = F.unix_micros("window_start") <= lo + (hi - lo) * F.lit(train_share)
+    scored = train_alert_model(features.where(in_training)).transform(features)
+    return scored.select(
+        "key",
+        "window_start",
+        "avg_temperature",
+        (F.col("label") > 0).alias("next_alert"),
+        vector_to_array("probability")[1].alias("alert_probability"),
+        (F.col("prediction") > 0).alias("predicted_alert"),
+        in_training.alias("in_training"),
+    )

@@ -18,7 +18,7 @@ from sensorflow.plans.stages import DEFAULT
 from sensorflow.settings import MICROS_PER_MINUTE, JobSettings, scratch_folder
 from sensorflow.sources.topic import SECURITY_PROTOCOLS, kafka_options, read_kafka, topic_rows
 from sensorflow.streaming import jobs
-from sensorflow.streaming.replay import REPLAY_SLICES, land_slices, landing_glob
+from sensorflow.streaming.replay import land_slices, landing_glob
 
 
 def _trimmed(column: str) -> Column:
@@ -110,13 +110,17 @@ def profile_stream_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _checked_profiles(spark, tables_dir).orderBy("profile").collect()
     usable = [(row["profile"], usable_run(row)) for row in rows if row["problem"] is None]
     root = scratch_folder(spark, "profile-runs")
-    land_slices(stages.archive(spark, tables_dir), f"{root}/landing", REPLAY_SLICES)
+    landing = f"{root}/landing"
+
+    def run_all() -> None:
+        for number, (_, run) in enumerate(usable):
+            _start(spark, run, f"{root}/{number}", jobs.topic_stream(spark, landing_glob(landing)), available_now=True)
+
+    land_slices(stages.archive(spark, tables_dir), landing, after_each=run_all)
     schema = "profile STRING, windows BIGINT, alert_windows BIGINT"
     counts = spark.createDataFrame([], schema)
     for number, (profile, run) in enumerate(usable):
-        folder = f"{root}/{number}"
-        _start(spark, run, folder, jobs.topic_stream(spark, landing_glob(f"{root}/landing")), available_now=True)
-        windows = jobs.latest_updates(spark, f"{folder}/averages", run.settings.window_minutes)
+        windows = jobs.latest_updates(spark, f"{root}/{number}/averages", run.settings.window_minutes)
         alerts = F.count(F.when(F.col("avg_temperature") > run.settings.threshold, 1))
         counts = counts.unionByName(
             windows.agg(F.count(F.lit(1)).alias("windows"), alerts.alias("alert_windows")).withColumn("profile", F.lit(profile))

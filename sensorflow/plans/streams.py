@@ -1,14 +1,15 @@
 """Streaming jobs run over an archived topic, returning their final sink content.
 
 Each job lands the archive in a scratch folder below the checkpoint root in
-arrival order (several files, one micro-batch each), runs the streaming job
-until everything has arrived, and reads back what its sinks hold.  The same
-job functions run unchanged against a live topic.
+arrival order, runs the streaming job on each slice as it arrives, and reads
+back what its sinks hold.  The same job functions run unchanged against a live
+topic.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,29 +22,37 @@ from sensorflow.settings import DEFAULT_TOPIC, scratch_folder
 from sensorflow.streaming import jobs as J
 from sensorflow.streaming.replay import REPLAY_SLICES, land_slices, landing_glob
 
+# A streaming job, given its input stream and checkpoint.
+Job = Callable[[DataFrame, str], object]
 
-def _landed(spark: SparkSession, tables_dir: str, purpose: str, slices: int = REPLAY_SLICES) -> tuple[str, str]:
-    root = scratch_folder(spark, purpose)
+
+def _replay(spark: SparkSession, tables_dir: str, root: str, job: Job) -> None:
+    """Run ``job`` over the archive, a slice at a time."""
+    _land(spark, stages.archive(spark, tables_dir), root, job)
+
+
+def _land(spark: SparkSession, records: DataFrame, root: str, job: Job, slices: int = REPLAY_SLICES, first_slice: int = 0) -> None:
     landing = os.path.join(root, "landing")
-    land_slices(stages.archive(spark, tables_dir), landing, slices)
-    return root, landing
+
+    def run() -> None:
+        job(J.topic_stream(spark, landing_glob(landing)), os.path.join(root, "checkpoint"))
+
+    land_slices(records, landing, slices, first_slice, after_each=run)
 
 
 def stream_window_average_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous per-partition window averages with exact lateness."""
-    root, landing = _landed(spark, tables_dir, "stream-exact")
+    root = scratch_folder(spark, "stream-exact")
     sink = os.path.join(root, "averages")
-    J.run_exact_averages(spark, J.topic_stream(spark, landing_glob(landing)), os.path.join(root, "checkpoint"), sink)
+    _replay(spark, tables_dir, root, lambda stream, checkpoint: J.run_exact_averages(spark, stream, checkpoint, sink))
     return J.latest_updates(spark, sink).select(*PARTITION_WINDOW_COLUMNS)
 
 
 def stream_window_average_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous window averages with a one-minute event-time watermark."""
-    root, landing = _landed(spark, tables_dir, "stream-watermark")
+    root = scratch_folder(spark, "stream-watermark")
     sink = os.path.join(root, "averages")
-    J.run_watermark_averages(
-        spark, J.topic_stream(spark, landing_glob(landing)), os.path.join(root, "checkpoint"), sink
-    )
+    _replay(spark, tables_dir, root, lambda stream, checkpoint: J.run_watermark_averages(spark, stream, checkpoint, sink))
     return J.latest_watermark_windows(spark, sink).select(*WINDOW_COLUMNS)
 
 
@@ -61,56 +70,59 @@ def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the averaging job up to the averaging group's committed offsets, stop,
     and resume on the same checkpoint for the rest; return the final windows."""
     root = scratch_folder(spark, "stream-resume")
-    landing, checkpoint, sink = (os.path.join(root, n) for n in ("landing", "checkpoint", "averages"))
+    sink = os.path.join(root, "averages")
     marked = _split_at_commits(spark, tables_dir)
-    land_slices(marked.where("_first_run"), landing, 2, first_slice=0)
-    J.run_exact_averages(spark, J.topic_stream(spark, landing_glob(landing)), checkpoint, sink)
-    land_slices(marked.where("NOT _first_run"), landing, 2, first_slice=2)
-    J.run_exact_averages(spark, J.topic_stream(spark, landing_glob(landing)), checkpoint, sink)
+
+    def job(stream: DataFrame, checkpoint: str) -> None:
+        J.run_exact_averages(spark, stream, checkpoint, sink)
+
+    _land(spark, marked.where("_first_run"), root, job, slices=2)
+    _land(spark, marked.where("NOT _first_run"), root, job, slices=2, first_slice=1)
     return J.combine_partitions(J.latest_updates(spark, sink)).select(*WINDOW_COLUMNS)
 
 
 def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One average stream feeding the averages, alerts and alert message sinks."""
-    root, landing = _landed(spark, tables_dir, "stream-fanout")
-    J.run_fan_out(spark, J.topic_stream(spark, landing_glob(landing)), os.path.join(root, "checkpoint"), root)
+    root = scratch_folder(spark, "stream-fanout")
+    _replay(spark, tables_dir, root, lambda stream, checkpoint: J.run_fan_out(spark, stream, checkpoint, root))
     return J.latest_updates(spark, os.path.join(root, "averages")).select(*PARTITION_WINDOW_COLUMNS)
 
 
 def stream_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous decode split with a stop and restart; returns the dead-letter sink."""
     root = scratch_folder(spark, "stream-quarantine")
-    landing, checkpoint = os.path.join(root, "landing"), os.path.join(root, "checkpoint")
     readings, dead = os.path.join(root, "readings"), os.path.join(root, "dead_letter")
     marked = _split_at_commits(spark, tables_dir)
-    land_slices(marked.where("_first_run"), landing, 2, first_slice=0)
-    J.run_quarantine(spark, J.topic_stream(spark, landing_glob(landing)), checkpoint, readings, dead)
-    land_slices(marked.where("NOT _first_run"), landing, 2, first_slice=2)
-    J.run_quarantine(spark, J.topic_stream(spark, landing_glob(landing)), checkpoint, readings, dead)
+
+    def job(stream: DataFrame, checkpoint: str) -> None:
+        J.run_quarantine(spark, stream, checkpoint, readings, dead)
+
+    _land(spark, marked.where("_first_run"), root, job, slices=2)
+    _land(spark, marked.where("NOT _first_run"), root, job, slices=2, first_slice=1)
     return J.sink_records(spark, dead, J.REJECT_SCHEMA)
 
 
 def stream_job_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous log of the whole job: a line per record, temperature, reading, average and alert."""
-    root, landing = _landed(spark, tables_dir, "job-log")
+    root = scratch_folder(spark, "job-log")
     log = os.path.join(root, "log")
-    J.run_job_log(spark, J.topic_stream(spark, landing_glob(landing)), os.path.join(root, "checkpoint"), log)
+    _replay(spark, tables_dir, root, lambda stream, checkpoint: J.run_job_log(spark, stream, checkpoint, log))
     return J.read_job_log(spark, log)
 
 
 def stream_late_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Continuous per-partition counts of accepted and late readings."""
-    root, landing = _landed(spark, tables_dir, "stream-late-counts")
+    root = scratch_folder(spark, "stream-late-counts")
     sink = os.path.join(root, "counts")
-    J.run_lateness_counts(spark, J.topic_stream(spark, landing_glob(landing)), os.path.join(root, "checkpoint"), sink)
+    _replay(spark, tables_dir, root, lambda stream, checkpoint: J.run_lateness_counts(spark, stream, checkpoint, sink))
     return J.latest_counts(spark, sink)
 
 
 def topic_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy the raw topic into a Parquet archive partitioned by topic and event date."""
-    root, landing = _landed(spark, tables_dir, "archive-ingest")
+    root = scratch_folder(spark, "archive-ingest")
     archive = os.path.join(root, "archive")
-    J.run_archive_ingest(spark, J.topic_stream(spark, landing_glob(landing)), os.path.join(root, "checkpoint"), archive)
+    _replay(spark, tables_dir, root, lambda stream, checkpoint: J.run_archive_ingest(spark, stream, checkpoint, archive))
     return J.read_archive(spark, archive)
 
 

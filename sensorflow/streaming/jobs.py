@@ -37,7 +37,7 @@ UPDATE_COLUMNS_SCHEMA = (
 )
 
 
-def topic_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def topic_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream from a landing folder (see :mod:`sensorflow.streaming.replay`)."""
     return read_topic_archive_stream(spark, landing, max_files_per_trigger)
 

@@ -95,12 +95,25 @@ def test_profile_clusters_cover_every_sensor(spark, folder):
     rows = reports.sensor_profile_clusters(spark, folder).collect()
     assert {r.key for r in rows} == keys
     assert all(0 <= r.cluster < 4 and len(r.hourly_profile) == 24 for r in rows)
-
-
-def test_alert_model_beats_guessing_on_held_out_windows(spark, folder):
-    rows = reports.alert_forecast_model(spark, folder).where("NOT in_training").collect()
-    assert rows
-    accuracy = sum(r.predicted_alert == r.alert for r in rows) / len(rows)
-    majority = max(sum(r.alert for r in rows), sum(not r.alert for r in rows)) / len(rows)
-    assert accuracy >= majority - 0.02
-    assert all(0.0 <= r.alert_probability <= 1.0 for r in rows)
+    # Sensors of a cluster are alike: far less spread than over all of them.
+    values = np.array([[r.mean_avg_temperature if v is None else v for v in r.hourly_profile] for r in rows])
+    cluster = np.array([r.cluster for r in rows])
+
+    def spread(groups):
+        return sum(((values[groups == g] - values[groups == g].mean(axis=0)) ** 2).sum() for g in set(groups))
+
+    shuffled = np.random.default_rng(1).permutation(cluster)
+    assert spread(cluster) < 0.5 * spread(np.zeros(len(rows))) and spread(cluster) < 0.6 * spread(shuffled)
+
+
+def test_alert_model_beats_guessing_on_held_out_windows(spark):
+    folder = tables("sf0.01")
+    every = reports.alert_forecast_model(spark, folder).collect()
+    assert len(every) == readings.window_average(spark, folder).where(
+        "window_start >= timestamp'2000-01-01 00:00:00'").count()
+    assert all(0.0 <= r.alert_probability <= 1.0 for r in every)
+    assert sum(r.next_alert is None for r in every) == len({r.key for r in every})
+    rows = [r for r in every if not r.in_training and r.next_alert is not None]
+    accuracy = sum(r.predicted_alert == r.next_alert for r in rows) / len(rows)
+    share = sum(r.next_alert for r in rows) / len(rows)
+    assert accuracy > max(share, 1 - share), (accuracy, share)

@@ -24,8 +24,8 @@ EXPECTED = {(0, "a", 0): (75, 3), (0, "a", 60): (40, 2), (0, "b", 60): (10, 1),
 @pytest.mark.parametrize("slices", [1, 4, 11])
 def test_exact_stream_is_the_same_for_any_batching(spark, tmp_path, slices):
     landing, checkpoint, sink = (str(tmp_path / n) for n in ("landing", "checkpoint", "sink"))
-    land_slices(lateness_table(spark), landing, slices)
-    J.run_exact_averages(spark, J.topic_stream(spark, landing_glob(landing)), checkpoint, sink)
+    land_slices(lateness_table(spark), landing, slices, after_each=lambda: J.run_exact_averages(
+        spark, J.topic_stream(spark, landing_glob(landing)), checkpoint, sink))
     assert _final(spark, sink) == EXPECTED
 
 
@@ -77,8 +77,8 @@ def test_lateness_counts(spark, tmp_path):
 
 def test_fan_out_sinks(spark, tmp_path):
     landing, checkpoint, root = (str(tmp_path / n) for n in ("landing", "checkpoint", "out"))
-    land_slices(lateness_table(spark), landing, 11)
-    J.run_fan_out(spark, J.topic_stream(spark, landing_glob(landing)), checkpoint, root)
+    land_slices(lateness_table(spark), landing, 1, max_offsets=1, after_each=lambda: J.run_fan_out(
+        spark, J.topic_stream(spark, landing_glob(landing)), checkpoint, root))
     assert _final(spark, os.path.join(root, "averages")) == EXPECTED
     alerts = spark.read.parquet(os.path.join(root, "alerts")).collect()
     assert sorted((r.key, r.avg_temperature, r.threshold) for r in alerts) == [("a", 25.0, 23), ("a", 30.0, 23)]
