@@ -93,6 +93,6 @@ def merge_increment(
         .groupBy("partition")
         .agg(F.max("stream_time").alias("stream_time"), F.max("last_offset").alias("last_offset"))
     )
-    merged.write.mode("overwrite").parquet(windows_path(target))
-    progress.write.mode("overwrite").parquet(progress_path(target))
+    merged.write.parquet(windows_path(target))
+    progress.write.parquet(progress_path(target))
     return target

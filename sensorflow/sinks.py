@@ -1,8 +1,8 @@
 """Sinks: text feeds, dead-letter tables and the window and alert tables.
 
 The per-record log lines of a stream processor become append-only tables
-here, so that every feed can be queried and checked.  Batch writes replace
-the target folder; streaming writes go through ``foreachBatch`` and write one
+here, so that every feed can be queried and checked.  Batch tables go to a
+new folder and feeds grow; neither replaces what is there.  Streaming writes go through ``foreachBatch`` and write one
 folder per batch id, so a replayed batch overwrites itself instead of adding
 rows twice.
 """
@@ -70,8 +70,8 @@ def append_table(df: DataFrame, path: str) -> None:
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write (replace) a Parquet table."""
-    writer = df.write.mode("overwrite")
+    """Write a new Parquet table; fails if the folder exists."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

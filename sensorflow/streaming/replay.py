@@ -65,7 +65,7 @@ def land_slices(
     for k in range(slices):
         path = os.path.join(folder, f"slice-{first_slice:06d}-{k:06d}")
         rows = records.sparkSession.read.schema(schema).parquet(staged).where(F.col("slice") == k)
-        rows.drop("slice").write.mode("overwrite").parquet(path)
+        rows.drop("slice").write.parquet(path)
         written.append(path)
         if after_each:
             after_each()
