@@ -15,11 +15,13 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,47 +36,53 @@ STEP = 64
 BLOCK_TOKENS = 1 << 18
 # Words of a task whose ids are remembered before the memory is given back.
 REMEMBERED_WORDS = 400_000
+# How byte-level tokenizers split a text.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Characters outside Latin, Greek, Cyrillic, punctuation, currency, Chinese, Japanese and Korean.
+RARE = "[^\x00-\u052f\u2000-\u206f\u20a0-\u20bf\u3000-\u9fa5\uac00-\ud7a3\uff00-\uffef]"
 BLOCKS = "start long, doc_ids array<long>, lengths array<long>, steps binary, payload binary"
 
 
 class WordEncoder:
-    """Encodes whole texts with a byte-level BPE tokenizer, each word once.
+    """Encodes whole texts with a tokenizer, each different word once.
 
-    The tokenizer splits a text before every space that stands between two
-    other characters, so the ids of a text are those of its pieces; pieces seen
-    before are looked up.
+    A byte-level tokenizer first splits a text by ``SPLIT`` and encodes every
+    piece on its own, so the ids of a text are those of its pieces; pieces seen
+    before are looked up.  A text with rare scripts, where Unicode versions
+    disagree on what a letter is, goes to the tokenizer as a whole, and so does
+    every text of a tokenizer of another kind.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.gap = re.compile(r"(?<=\S) (?=\S)")
+        first = self.tokenizer.pre_tokenizer
+        self.by_piece = (
+            self.tokenizer.normalizer is None
+            and isinstance(first, ByteLevel)
+            and first.use_regex
+            and not first.add_prefix_space
+        )
+        self.split, self.rare = regex.compile(SPLIT).findall, re.compile(RARE).search
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        pieces = [self.gap.split(t) for t in texts]
+    def encode(self, text: str) -> np.ndarray:
+        if not self.by_piece or not text.isascii() and self.rare(text):
+            return np.frombuffer(self._ids([text])[0], dtype="<u4")
+        pieces = self.split(text)
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = [w for w in dict.fromkeys(w for p in pieces for w in p[1:-1]) if w not in self.known]
-        if new:
-            encoded = self.tokenizer.encode(" " + " ".join(new), add_special_tokens=False)
-            starts = np.array(encoded.offsets, dtype=np.int64)[:, 0]
-            ends = np.searchsorted(starts, np.cumsum([len(w) + 1 for w in new])).tolist()
-            ids, at = np.array(encoded.ids, dtype="<u4"), 0
-            for word, end in zip(new, ends, strict=True):
-                self.known[word] = ids[at:end].tobytes()
-                at = end
-        edges = [e for p in pieces for e in ((p[0], " " + p[-1]) if len(p) > 1 else (p[0],))]
-        outer = iter(self.tokenizer.encode_batch(edges, add_special_tokens=False))
-        out = []
-        for p in pieces:
-            first = np.array(next(outer).ids, dtype="<u4").tobytes()
-            last = np.array(next(outer).ids, dtype="<u4").tobytes() if len(p) > 1 else b""
-            out.append(np.frombuffer(first + b"".join([self.known[w] for w in p[1:-1]]) + last, dtype="<u4"))
-        return out
+        new = list(set(pieces).difference(self.known))
+        self.known.update(zip(new, self._ids(new), strict=True))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype="<u4")
+
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -88,7 +96,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                ids = [np.append(i, np.uint32(end_id)) for i in encoder.encode(part.column("text").to_pylist())]
+                ids = [np.append(i, np.uint32(end_id)) for i in map(encoder.encode, part.column("text").to_pylist())]
                 small = [i.astype("<u2") if i.max() < 65536 else i for i in ids]
                 packed = [bytes([i.itemsize]) + pack.compress(i.tobytes()) for i in small]
                 columns = [part.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()), pa.array(packed, pa.binary())]
