@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.arithmetic import truncated_average
 from sensorflow.functions.time import micros_between, utc_hour
-from sensorflow.settings import DEFAULT_GRACE_MINUTES, DEFAULT_THRESHOLD, MICROS_PER_MINUTE
+from sensorflow.operators.joins import broadcast_if_small
+from sensorflow.operators.running import running_aggregates
+from sensorflow.settings import DEFAULT_GRACE_MINUTES, DEFAULT_THRESHOLD, MICROS_PER_MINUTE, materialize
+from sensorflow.sources.topic import with_offset_block
 
 UPDATE_GROUP = ["partition", "key", "window_start"]
 
@@ -183,7 +186,7 @@ def closed_windows(
     grace = F.lit(int(grace_minutes * MICROS_PER_MINUTE))
     closed = F.unix_micros("window_end") + grace <= F.unix_micros("final_stream_time")
     return (
-        partition_windows.join(stream_ends, "partition")
+        partition_windows.join(broadcast_if_small(stream_ends), "partition")
         .where(closed)
         .select(
             "partition",
@@ -211,54 +214,37 @@ def peak_open_windows(accepted: DataFrame, grace_minutes: int = DEFAULT_GRACE_MI
     ``window_end + grace``.  Stream time never decreases with the offset, and
     window ends and grace are whole minutes, so that closing reading is the
     first one in the earliest stream-time minute at or after the closing
-    time.  The per-minute first offsets are a small table; the closing offset
-    of each window is found over it with a running ``first``.  A running sum
-    of +1 and -1 events then gives the number of open windows.
+    time.  Windows are therefore counted by closing minute before the closing
+    offsets are looked up, in a table with a row per partition and minute.  A
+    running sum of openings and closings over offset blocks then gives the
+    number of open windows.
     """
     grace = int(grace_minutes * MICROS_PER_MINUTE)
     opens = accepted.groupBy(*UPDATE_GROUP).agg(
         F.min("offset").alias("open_offset"), F.first("window_end").alias("window_end")
     )
+    close_minute = _whole_minute(F.unix_micros("window_end") + F.lit(grace))
+    closing = opens.groupBy("partition", close_minute.alias("minute")).agg(F.count(F.lit(1)).alias("windows"))
     minute = _whole_minute(F.unix_micros("stream_time"))
     minutes = accepted.groupBy("partition", minute.alias("minute")).agg(F.min("offset").alias("first_offset"))
-    close_minute = _whole_minute(F.unix_micros("window_end") + F.lit(grace))
-    lookups = opens.select(
-        "partition",
-        close_minute.alias("minute"),
-        F.lit(0).alias("kind"),
-        F.lit(None).cast("bigint").alias("first_offset"),
-        "key",
-        "window_start",
-    ).unionByName(
-        minutes.select(
-            "partition",
-            "minute",
-            F.lit(1).alias("kind"),
-            "first_offset",
-            F.lit(None).cast("string").alias("key"),
-            F.lit(None).cast("timestamp").alias("window_start"),
-        )
-    )
-    # Walking the minutes downwards, the last bucket seen is the earliest one at
-    # or after each closing minute (a running frame, linear in the rows).
-    downwards = (
-        Window.partitionBy("partition")
-        .orderBy(F.col("minute").desc(), F.col("kind").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    # Stream time never decreases, so the earliest minute at or after a closing
+    # minute is the one with the smallest first offset.
+    later = Window.partitionBy("partition").orderBy(F.col("minute").desc())
+    later = later.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_minute = closing.join(minutes, ["partition", "minute"], "full")
     closes = (
-        lookups.withColumn("close_offset", F.last("first_offset", ignorenulls=True).over(downwards))
-        .where((F.col("kind") == 0) & F.col("close_offset").isNotNull())
-        .select("partition", F.col("close_offset").alias("offset"), F.lit(-1).alias("delta"))
+        by_minute.withColumn("offset", F.min("first_offset").over(later))
+        .where(F.col("windows").isNotNull() & F.col("offset").isNotNull())
+        .select("partition", "offset", (-F.col("windows")).alias("delta"))
     )
     events = (
-        opens.select("partition", F.col("open_offset").alias("offset"), F.lit(1).alias("delta"))
+        opens.select("partition", F.col("open_offset").alias("offset"), F.lit(1).cast("bigint").alias("delta"))
         .unionByName(closes)
         .groupBy("partition", "offset")
         .agg(F.sum("delta").alias("delta"))
     )
-    running = Window.partitionBy("partition").orderBy("offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    counted = events.withColumn("open", F.sum("delta").over(running))
+    # The running sum reads the events twice; they are few and dear to compute.
+    counted = running_aggregates(materialize(with_offset_block(events)), ["partition"], [("open", "sum", "delta")])
     return counted.groupBy("partition").agg(
         F.max("open").alias("peak_open"),
         F.min_by("offset", F.struct(-F.col("open"), F.col("offset"))).alias("peak_offset"),

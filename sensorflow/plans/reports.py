@@ -12,7 +12,7 @@ from sensorflow.operators import windows as W
 from sensorflow.plans import stages
 from sensorflow.plans.readings import WINDOW_COLUMNS
 from sensorflow.plans.stages import DEFAULT
-from sensorflow.settings import JobSettings
+from sensorflow.settings import JobSettings, materialize
 
 # Windows before this instant come from devices whose clock was reset.
 VALID_CLOCK_FROM = "2000-01-01 00:00:00"
@@ -71,7 +71,8 @@ def final_window_emission(spark: SparkSession, tables_dir: str, s: JobSettings =
     """Each per-partition window once, after it has closed, with its alert flag, appended to its table."""
     judged = stages.judged(spark, tables_dir, s)
     windows = W.with_average(W.window_sum_count(W.accepted_readings(judged), by_partition=True))
-    closed = R.closed_windows(windows, R.final_stream_times(judged), s.grace_minutes, s.threshold)
+    ends = materialize(R.final_stream_times(judged))
+    closed = R.closed_windows(windows, ends, s.grace_minutes, s.threshold)
     return stages.appended(closed, "closed-windows")
 
 
