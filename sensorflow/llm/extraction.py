@@ -37,13 +37,15 @@ INLINE = frozenset(
     "time tt u var".split()
 )
 TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th tr figcaption caption".split())
-LEFT_OUT = frozenset("nav header footer aside form button select dialog menu head".split())
+LEFT_OUT = frozenset("nav header footer aside button select dialog menu head".split())
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|alert|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|menu|"
     r"modal|nav|navbar|navigation|newsletter|notices?|popup|promo|related|replies|share|sharing|sidebar|signup|social|"
     r"sponsored|subscribe|toolbar)(?=$|[\s_\d-])",
     re.I,
 )
+# What a layout says about itself, as in "has-sidebar" or "page-with-banner".
+LAYOUT = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.I)
 OUTER = 0.9
 
 
@@ -51,6 +53,7 @@ class Element(NamedTuple):
     tag: str
     path: str
     left_out: bool
+    doubted: tuple[int, ...]
 
 
 class Block(NamedTuple):
@@ -61,9 +64,16 @@ class Block(NamedTuple):
 
 def blocks(page: str) -> list[Block]:
     """The page's text blocks in order, without boilerplate elements, each with
-    the path of the container it stands in and its characters inside links."""
+    the path of the container it stands in and its characters inside links.
+
+    A form, or an element named like boilerplate, is kept where it wraps the
+    page's main text: all text there is, or most of it with the main heading or
+    article.
+    """
     out: list[Block] = []
-    stack = [Element("", "", False)]
+    doubts: list[tuple[int, ...]] = []
+    holds_main: list[bool] = []
+    stack = [Element("", "", False, ())]
     parts: list[str] = []
     links = linked = at = 0
 
@@ -72,6 +82,7 @@ def blocks(page: str) -> list[Block]:
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not stack[-1].left_out:
             out.append(Block(stack[-1].path, text, linked))
+            doubts.append(stack[-1].doubted)
         parts.clear()
         linked = 0
 
@@ -107,12 +118,25 @@ def blocks(page: str) -> list[Block]:
                 kinds = sorted({re.sub(r"\d+", "", n).lower() for n in names.split()})
                 path += "/" + ".".join([tag, *kinds])
             page_wide = tag in ("html", "body", "article", "main")
-            skip = tag in LEFT_OUT or bool(names and not page_wide and BOILERPLATE.search(names))
-            stack.append(Element(tag, path, stack[-1].left_out or skip))
+            named = bool(names and BOILERPLATE.search(LAYOUT.sub("", names)))
+            doubted = stack[-1].doubted
+            if tag in ("h1", "main") or tag == "article" and not named:
+                for number in doubted:
+                    holds_main[number] = True
+            if tag == "form" or named and not page_wide:
+                doubted = (*doubted, len(holds_main))
+                holds_main.append(False)
+            stack.append(Element(tag, path, stack[-1].left_out or tag in LEFT_OUT, doubted))
             links += tag == "a"
     parts.append(page[at:] if at or "<" not in page else re.sub(r"<[^>]*\Z", "", page))
     close()
-    return out
+    sizes = [0] * len(holds_main)
+    for block, doubted in zip(out, doubts, strict=True):
+        for number in doubted:
+            sizes[number] += len(block.text)
+    whole = sum(len(b.text) for b in out)
+    wrappers = {n for n, size in enumerate(sizes) if size == whole or holds_main[n] and 2 * size > whole}
+    return [b for b, doubted in zip(out, doubts, strict=True) if wrappers.issuperset(doubted)]
 
 
 def container_scores(found: list[Block]) -> dict[str, float]:
