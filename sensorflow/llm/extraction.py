@@ -3,15 +3,18 @@
 Every page scores its containers by the text they hold that is neither link nor
 boilerplate.  The scores are added up per host under a generalised path (tags
 and classes without numbers), and each page is extracted again from the path
-that won on its host.
+that won on its host, with the title, summary and other parts that stand beside
+it.
 """
 
 from __future__ import annotations
 
 import html
+import os
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
+import zlib
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -47,6 +50,8 @@ BOILERPLATE = re.compile(
 # What a layout says about itself, as in "has-sidebar" or "page-with-banner".
 LAYOUT = re.compile(r"(?<![^\s_-])(?:has|no|with|without)[_-]\S*", re.I)
 OUTER = 0.9
+# Share of links above which the text beside an article leads to other pages.
+LINKED = 0.2
 
 
 class Element(NamedTuple):
@@ -81,7 +86,8 @@ def blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text and not stack[-1].left_out:
-            out.append(Block(stack[-1].path, text, linked))
+            # A main heading often links to its own page.
+            out.append(Block(stack[-1].path, text, 0 if stack[-1].tag == "h1" else linked))
             doubts.append(stack[-1].doubted)
         parts.clear()
         linked = 0
@@ -118,7 +124,11 @@ def blocks(page: str) -> list[Block]:
                 kinds = sorted({re.sub(r"\d+", "", n).lower() for n in names.split()})
                 path += "/" + ".".join([tag, *kinds])
             page_wide = tag in ("html", "body", "article", "main")
-            named = bool(names and BOILERPLATE.search(LAYOUT.sub("", names)))
+            names = LAYOUT.sub("", names)
+            in_article = any(e.tag == "article" for e in stack)
+            if in_article:  # its header holds its title
+                names = re.sub("header", "", names, flags=re.I)
+            named = bool(names and BOILERPLATE.search(names))
             doubted = stack[-1].doubted
             if tag in ("h1", "main") or tag == "article" and not named:
                 for number in doubted:
@@ -126,7 +136,8 @@ def blocks(page: str) -> list[Block]:
             if tag == "form" or named and not page_wide:
                 doubted = (*doubted, len(holds_main))
                 holds_main.append(False)
-            stack.append(Element(tag, path, stack[-1].left_out or tag in LEFT_OUT, doubted))
+            skip = tag in LEFT_OUT and not (tag == "header" and in_article)
+            stack.append(Element(tag, path, stack[-1].left_out or skip, doubted))
             links += tag == "a"
     parts.append(page[at:] if at or "<" not in page else re.sub(r"<[^>]*\Z", "", page))
     close()
@@ -151,16 +162,44 @@ def container_scores(found: list[Block]) -> dict[str, float]:
     return scores
 
 
-def extract(page: str, path: str | None) -> str:
-    """The blocks inside ``path``, or inside the page's own best container
+def _inside(block: Block, path: str) -> bool:
+    return (block.path + "/").startswith(path + "/")
+
+
+def whole_article(found: list[Block], path: str, fixed: Collection[str] = ()) -> str:
+    """The outermost container around ``path`` that adds only article text.
+
+    All of an ``article`` element belongs together.  Further out, a container
+    is taken if it adds text of which few characters are links.  Text of the
+    containers ``fixed``, the same on every page, is no reason to take one.
+    """
+    levels = path.split("/")
+    article = next((i for i, level in enumerate(levels) if level.split(".")[0] == "article"), len(levels))
+    levels = levels[: article + 1]
+    added, linked = Counter(), Counter()
+    for block in found:
+        if block.path not in fixed:
+            depth = len(os.path.commonprefix([block.path.split("/"), levels]))
+            added[depth] += len(block.text)
+            linked[depth] += block.linked
+    best = len(levels)
+    for depth in range(best - 1, 0, -1):
+        if linked[depth] > LINKED * added[depth]:
+            break
+        if added[depth]:
+            best = depth
+    return "/".join(levels[:best])
+
+
+def extract(page: str, path: str | None, fixed: Collection[str] = ()) -> str:
+    """The article around ``path``, or around the page's own best container
     where the page has no such path."""
     found = blocks(page)
-    inside = [b for b in found if path and (b.path + "/").startswith(path + "/")]
-    if not inside:
+    if not path or not any(_inside(b, path) for b in found):
         scores = container_scores(found)
-        best = max(scores, key=lambda p: (scores[p], p), default="")
-        inside = [b for b in found if (b.path + "/").startswith(best + "/")] if best else found
-    return "\n".join(b.text for b in inside)
+        path = max(scores, key=lambda p: (scores[p], p), default="")
+    outer = whole_article(found, path, fixed)
+    return "\n".join(b.text for b in found if _inside(b, outer))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -175,23 +214,40 @@ def main_texts(pages: DataFrame) -> DataFrame:
     def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             total: dict[tuple[str, str], float] = defaultdict(float)
+            sums: dict[tuple[str, str], list[int]] = defaultdict(list)
             for own, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-                for path, score in container_scores(blocks(page)).items():
+                found, texts = blocks(page), defaultdict(int)
+                for path, score in container_scores(found).items():
                     total[own, path] += score
-            columns = [pa.array([k[i] for k in total], pa.string()) for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(total.values(), pa.float64())], names=["host", "path", "score"])
-
-    votes = rows.select("host", "html").mapInArrow(vote, "host string, path string, score double")
-    sums = votes.groupBy("host", "path").agg(F.round(F.sum("score")).alias("score"))
-    winners = materialize(sums.groupBy("host").agg(F.max_by("path", F.struct("score", "path")).alias("path")))
+                for block in found:
+                    texts[block.path] = zlib.crc32(block.text.encode("utf-8", "replace"), texts[block.path])
+                for path, value in texts.items():
+                    sums[own, path].append(value)
+            keys = list(total.keys() | sums.keys())
+            columns = [pa.array([k[i] for k in keys], pa.string()) for i in (0, 1)]
+            columns.append(pa.array([total.get(k, 0.0) for k in keys], pa.float64()))
+            columns += [pa.array([f(sums[k]) if k in sums else None for k in keys], pa.int64()) for f in (len, min, max)]
+            yield pa.RecordBatch.from_arrays(columns, names=["host", "path", "score", "pages", "low", "high"])
+
+    votes = rows.select("host", "html").mapInArrow(vote, "host string, path string, score double, pages long, low long, high long")
+    sums = votes.groupBy("host", "path").agg(
+        F.round(F.sum("score")).alias("score"), F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+    # Where all pages of a host are copies, text that repeats says nothing.
+    same = F.collect_list(F.when(F.expr("pages > 1 and low = high"), F.col("path")))
+    winners = sums.groupBy("host").agg(
+        F.max_by("path", F.struct("score", "path")).alias("path"),
+        F.when(F.max(F.expr("low < high")), same).otherwise(F.array().cast("array<string>")).alias("fixed"),
+    )
+    winners = materialize(winners)
 
     def again(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            texts = [extract(h, p) for h, p in zip(batch.column("html").to_pylist(), paths, strict=True)]
+            inputs = (batch.column(c).to_pylist() for c in ("html", "path", "fixed"))
+            texts = [extract(h, p, f or ()) for h, p, f in zip(*inputs, strict=True)]
             columns = [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())]
             columns.append(pa.array([len(t) for t in texts], pa.int64()))
             yield pa.RecordBatch.from_arrays(columns, names=["page_id", "url", "text", "n_chars"])
 
-    chosen = rows.join(broadcast_if_small(winners), "host", "left").select("page_id", "url", "html", "path")
+    chosen = rows.join(broadcast_if_small(winners), "host", "left").select("page_id", "url", "html", "path", "fixed")
     return chosen.mapInArrow(again, "page_id long, url string, text string, n_chars long")
