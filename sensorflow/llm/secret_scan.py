@@ -33,8 +33,13 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{32,}"), 0, 32),
 }
 KINDS = [*PATTERNS, "novel"]
-SENSITIVE = re.compile(r"(?:auth|bearer|credential|key|passphrase|private|pwd|secret|signature|token)[^\n]{0,64}", re.I | re.A)
+SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|passw(?:or)?d|private|pwd|secret|signature|token", re.I | re.A)
+# Characters after a sensitive word in which a token is looked at, across lines.
+REACH = 64
+RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
 TOKEN = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# A key goes on over lines, or escaped line ends, with nothing else between.
+WRAPPED = re.compile(r"(?:[ \t\r]*\n\s*|\\n)(?=[A-Za-z0-9+/_=-]{16,}[ \t\r]*(?:\n|\\n|\Z))")
 AROUND = 200
 DICTIONARY_WORDS = 4096
 MIN_NOVELTY = 0.8
@@ -54,22 +59,48 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def candidates(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
-    """Tokens in a sensitive context outside ``spans``, with the text around."""
-    found = {}
-    for context in SENSITIVE.finditer(text):
-        for m in TOKEN.finditer(text, context.start(), min(len(text), context.end() + AROUND)):
-            if m.start() < context.end() and all(m.end() <= s or e <= m.start() for _, s, e in spans):
-                before, after = text[max(0, m.start() - AROUND) : m.start()], text[m.end() : m.end() + AROUND]
-                found[m.start()] = {"start": m.start(), "end": m.end(), "before": before, "token": m[0], "after": after}
-    return list(found.values())
+    """Tokens in a sensitive context outside ``spans``, with the text around.
+
+    The lines of a wrapped key are tokens of their own, and the text around each
+    is that around the whole key.
+    """
+    keys: list[list[tuple[int, int]]] = []
+    at = 0
+    for word in SENSITIVE.finditer(text):
+        at, end, wrapped = max(at, word.start()), word.end() + REACH, None
+        while run := RUN.search(text, at, end):
+            start, at = run.start(), RUN.match(text, run.start()).end()
+            if TOKEN.match(text, start):
+                if not wrapped:
+                    keys.append([])
+                keys[-1].append((start, at))
+                wrapped = WRAPPED.match(text, at)
+                if wrapped:
+                    at = wrapped.end()
+                    end = max(end, at + 1)
+            else:
+                wrapped = None
+    return [
+        {"start": start, "end": end, "before": text[max(0, key[0][0] - AROUND) : key[0][0]], "token": text[start:end],
+         "after": text[key[-1][1] : key[-1][1] + AROUND]}
+        for key in keys
+        for start, end in key
+        if all(end <= s or e <= start for _, s, e in spans)
+    ]
 
 
 def novelty(candidate: dict, dictionary: zstandard.ZstdCompressionDict) -> float:
-    """Marginal compressed bytes of a token per byte of its length."""
+    """Marginal compressed bytes of a token per byte of its length.
+
+    A token longer than the text around it is as novel as its most novel part,
+    as even random letters compress a little in bulk.
+    """
     press = zstandard.ZstdCompressor(level=9, dict_data=dictionary)
-    around = candidate["before"], candidate["after"]
-    whole = len(press.compress(candidate["token"].join(around).encode("utf-8", "replace")))
-    return (whole - len(press.compress("".join(around).encode("utf-8", "replace")))) / len(candidate["token"])
+    around, token = (candidate["before"], candidate["after"]), candidate["token"]
+    alone = len(press.compress("".join(around).encode("utf-8", "replace")))
+    last = max(0, len(token) - AROUND)
+    parts = (token[at : at + AROUND] for at in (*range(0, last, AROUND), last))
+    return max((len(press.compress(p.join(around).encode("utf-8", "replace"))) - alone) / len(p) for p in parts)
 
 
 def secret_spans(docs: DataFrame) -> DataFrame:
