@@ -50,6 +50,7 @@ class WordEncoder:
     piece on its own, so the ids of a text are those of its pieces; pieces seen
     before are looked up.  A text with rare scripts, where Unicode versions
     disagree on what a letter is, goes to the tokenizer as a whole, and so does
+    a text that holds one of its added tokens, such as ``<|endoftext|>``, and
     every text of a tokenizer of another kind.
     """
 
@@ -59,7 +60,6 @@ class WordEncoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         first = self.tokenizer.pre_tokenizer
         self.by_piece = (
             self.tokenizer.normalizer is None
@@ -68,10 +68,12 @@ class WordEncoder:
             and not first.add_prefix_space
         )
         self.split, self.rare = regex.compile(SPLIT).findall, re.compile(RARE).search
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        if not self.by_piece or not text.isascii() and self.rare(text):
+        if not self.by_piece or self.added(text) or not text.isascii() and self.rare(text):
             return np.frombuffer(self._ids([text])[0], dtype="<u4")
         pieces = self.split(text)
         if len(self.known) > REMEMBERED_WORDS:
