@@ -4,13 +4,15 @@ Texts are cut into overlapping windows of four five-word shingles, three apart,
 so that any two neighbouring shingles share a window.  A window's MinHash value
 in each of 24 bands is joined with those of the notices' pairs of shingles.  A
 window that holds a notice's pair shares half of its shingles and is missed with
-probability 2^-24; one that holds a notice of a single shingle with probability
-0.75^24, one in a thousand.  The words around a retrieved window are then compared
-with the notice exactly.  Everything is DataFrame expressions.
+probability 2^-24.  The words around a retrieved window are then compared with the
+notice exactly.  Notices of at most five words have no pair; every run of as many
+words is joined with them, which misses none.  Everything is DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,8 +39,7 @@ def shingles(own: Column) -> Column:
 
 def _windows(rows: DataFrame, width: int, step: int) -> DataFrame:
     """A row per window and band with its MinHash ``value``, from the words
-    ``own``: the smallest hash of the window's shingles, after a change of bits
-    that is fixed for the band."""
+    ``own``: the smallest of the window's shingles by a hash of the band's own."""
     word = F.transform("own", lambda w: F.xxhash64(w))
     starts = F.sequence(F.lit(0), F.greatest(F.size("own") - SHINGLE, F.lit(0)))
     shingle = F.transform(starts, lambda i: F.xxhash64(*[F.get("word", i + k) for k in range(SHINGLE)]))
@@ -46,33 +47,59 @@ def _windows(rows: DataFrame, width: int, step: int) -> DataFrame:
     last = F.greatest(F.size("hashes") - width + step - 1, F.lit(0))
     placed = hashed.withColumn("at", F.explode(F.sequence(F.lit(0), last, F.lit(step))))
     banded = placed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(BANDS))))
-    change = F.xxhash64("band")
-    value = F.least(*[F.get("hashes", F.col("at") + i).bitwiseXOR(change) for i in range(width)])
+    hashes = [F.get("hashes", F.col("at") + i) for i in range(width)]
+    value = F.least(*[F.when(h.isNotNull(), F.xxhash64(h, "band")) for h in hashes])
     return banded.withColumn("value", value).drop("hashes")
 
 
+def _runs(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """A row per run of ``lengths`` words in ``own``, with its hash as ``value``
+    and its length, negated, as ``band``."""
+    hashed = rows.withColumn("word", F.transform("own", lambda w: F.xxhash64(w)))
+    placed = hashed.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("own") - 1)))
+    banded = placed.withColumn("band", F.explode(F.array(*[F.lit(-n) for n in lengths]).cast("array<int>")))
+    value = F.lit(None).cast("long")
+    for n in lengths:
+        run = F.xxhash64(*[F.get("word", F.col("at") + k) for k in range(n)])
+        value = F.when(F.col("band") == -n, run).otherwise(value)
+    return banded.withColumn("value", value).drop("word")
+
+
 def notice_bands(notices: DataFrame) -> DataFrame:
     """Band values of each pair of neighbouring shingles of ``notices``
-    (``license``, ``notice``)."""
+    (``license``, ``notice``), and the hashes of those of one shingle or less."""
     own = notices.select("license", words(F.col("notice")).alias("own")).where("size(own) > 1 or own[0] != ''")
     rows = own.select("license", "own", shingles(F.col("own")).alias("known"), F.size("own").alias("long"))
-    return _windows(rows, 2, 1).drop("own", "at").distinct()
+    pairs = _windows(rows.where(F.col("long") > SHINGLE), 2, 1).drop("own", "at")
+    short = _runs(rows.where(F.col("long") <= SHINGLE), range(1, SHINGLE + 1)).where("band = -long").drop("own", "at")
+    return pairs.unionByName(short).distinct()
 
 
 def license_notices(docs: DataFrame, notices: DataFrame) -> DataFrame:
     """``(doc_id, license, contained, first_word)`` for every licence of which a
     document holds at least 80% of a notice's shingles.
 
-    ``first_word`` is the first window that found it.  Repeated rows give one
-    result; null and empty texts, and empty notices, give none.
+    ``first_word`` is the first window, or short notice, that found it.  Repeated
+    rows give one result; null and empty texts, and empty notices, give none.
     """
-    found = _windows(docs.select("doc_id", words(F.col("text")).alias("own")), WINDOW, STRIDE)
-    hits = found.join(broadcast_if_small(notice_bands(notices)), ["band", "value"])
+    bands = notice_bands(notices)
+    lengths = sorted(-r.band for r in bands.where("band < 0").select("band").distinct().collect())
+    own = docs.select("doc_id", words(F.col("text")).alias("own"))
     start = F.greatest(F.col("at") - F.col("long"), F.lit(0))
-    near = F.slice("own", start + 1, 2 * F.col("long") + WINDOW + SHINGLE)
-    share = F.size(F.array_intersect(shingles(near), F.col("known"))) / F.size("known")
+    around = F.slice("own", start + 1, 2 * F.col("long") + WINDOW + SHINGLE)
+    run = F.slice("own", F.col("at") + 1, F.col("long"))
+
+    def hits(found: DataFrame, known: DataFrame, near: Column) -> DataFrame:
+        share = F.size(F.array_intersect(shingles(near), F.col("known"))) / F.size("known")
+        joined = found.join(broadcast_if_small(known), ["band", "value"])
+        return joined.select("doc_id", "license", "at", share.alias("share"))
+
+    # Joined one by one: a union of the rows before would copy their document's words.
+    found = hits(_windows(own, WINDOW, STRIDE), bands.where("band > 0"), around)
+    if lengths:
+        found = found.unionByName(hits(_runs(own, lengths), bands.where("band < 0"), run))
     # Filtering after the aggregate keeps the comparison out of the join, which
     # then streams over windows without copying their document's words.
     first = F.min(F.when(F.col("share") >= MIN_CONTAINED, F.col("at"))).alias("first_word")
-    best = hits.select("doc_id", "license", "at", share.alias("share")).groupBy("doc_id", "license")
+    best = found.groupBy("doc_id", "license")
     return best.agg(F.max("share").alias("contained"), first).where(F.col("contained") >= MIN_CONTAINED)

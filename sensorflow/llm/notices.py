@@ -1,7 +1,8 @@
 """Licence notices to look for, by SPDX identifier.
 
 The wording is that of the licences' own notices and of the short lines commonly
-put in their place.  Matching ignores case and punctuation.
+put in their place.  Matching ignores case and punctuation.  A notice that grants
+no licence has an identifier of its own, as SPDX provides with ``LicenseRef-``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ NOTICES: list[tuple[str, str]] = [
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("GPL-2.0-or-later", "under the terms of the GNU General Public License as published by the Free Software Foundation; "
                          "either version 2 of the License, or (at your option) any later version"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted"),
     ("MIT", "Released under the MIT License"),
