@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from sensorflow.llm.decontaminate import find_leaks
 from sensorflow.llm.embeddings import near_embeddings
 from sensorflow.llm.extraction import main_texts
+from sensorflow.llm.katz import score_texts
 from sensorflow.llm.licenses import license_notices
 from sensorflow.llm.mixing import mixing_report
 from sensorflow.llm.notices import NOTICES
+from sensorflow.llm.phrases import collocations
 from sensorflow.llm.quality import score_quality, train_quality
 from sensorflow.llm.secret_scan import secret_report
 from sensorflow.llm.sharding import shard_slots
@@ -83,3 +85,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     none = F.lit(None).cast("int").alias("grown_shard")
     slots = shard_slots(_read(spark, tables_dir, "documents"), shards=8)
     return slots.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", none)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases of 2 to 4 words that hold together most firmly."""
+    return collocations(_read(spark, tables_dir, "documents"), least=30, cover=80, best=2000)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability, learned from all but about a seventh of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return score_texts(_read(spark, tables_dir, "documents"), held_out)
