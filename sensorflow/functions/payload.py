@@ -56,6 +56,9 @@ _AS_NUMBER_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# Every field with its JSON type, that of the last value where it is repeated.
+_TYPED_SCHEMA = ", ".join(f"{f} VARIANT" for f in PAYLOAD_FIELDS)
+
 # The usual payload, exactly: both fields, in this order, without white space,
 # holding JSON integers of at most nine digits (so within 32 bits).  Anything
 # may follow the closing brace.  Such a payload binds without a JSON parse.
@@ -69,12 +72,6 @@ _INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 _BLANK_TEXT = r"\A[\x00-\x20]*\z"
 
 
-def _last_is_quoted(value: Column, names: Column, field: str) -> Column:
-    """Whether a field is repeated and its last value is quoted text."""
-    repeated = F.size(F.filter(names, lambda n: n == F.lit(field))) > 1
-    return repeated & (F.regexp_extract(value, f'(?s).*"{field}"\\s*:\\s*(.)', 1) == F.lit('"'))
-
-
 def _bind_field(as_text: Column, as_number: Column, last_is_quoted: Column) -> Column:
     """The bound 32-bit value of one field, or NULL when it cannot be bound."""
     blank = as_text.isNull() | as_text.rlike(_BLANK_TEXT)
@@ -92,9 +89,9 @@ def _bind_field(as_text: Column, as_number: Column, last_is_quoted: Column) -> C
 
 
 def _decide(parsed: Column) -> Column:
-    """The bound struct from one row's parses (``text``, ``number``, ``names``, ``absent``, ``value``)."""
+    """The bound struct from one row's parses (``text``, ``number``, ``types``, ``names``, ``absent``)."""
     as_text, as_number, names = parsed["text"], parsed["number"], parsed["names"]
-    bound = {f: _bind_field(as_text[f], as_number[f], _last_is_quoted(parsed["value"], names, f)) for f in PAYLOAD_FIELDS}
+    bound = {f: _bind_field(as_text[f], as_number[f], F.coalesce(parsed["types"][f] == "STRING", F.lit(False))) for f in PAYLOAD_FIELDS}
     known = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
     has_unknown = F.size(F.array_except(F.coalesce(names, F.array().cast("array<string>")), known)) > 0
     reason = (
@@ -116,7 +113,7 @@ def decode_payload(value_text: Column | str) -> Column:
 
     When ``reason`` is set, ``temperature`` and ``humidity`` are NULL.  The
     usual payload shape binds through one anchored pattern match.  Any other
-    payload goes through the full rules; its three parses are bound to one
+    payload goes through the full rules; its parses are bound to one
     lambda variable, so each runs once per row however often the rules refer
     to it.
     """
@@ -131,12 +128,13 @@ def decode_payload(value_text: Column | str) -> Column:
         plain_humidity.try_cast("int").alias("humidity"),
         F.lit(None).cast("string").alias("reason"),
     )
+    typed = F.from_json(value, _TYPED_SCHEMA, _AS_NUMBER_OPTIONS)
     parsed = F.struct(
         F.from_json(value, _AS_TEXT_SCHEMA, _AS_TEXT_OPTIONS).alias("text"),
         F.from_json(value, _AS_NUMBER_SCHEMA, _AS_NUMBER_OPTIONS).alias("number"),
         F.json_object_keys(value).alias("names"),
         value.isNull().alias("absent"),
-        value.alias("value"),
+        F.struct(*[F.schema_of_variant(typed[f]).alias(f) for f in PAYLOAD_FIELDS]).alias("types"),
     )
     general = F.transform(F.array(parsed), _decide)[0]
     return F.when(value.rlike(_PLAIN_PAYLOAD), plain).otherwise(general)

@@ -29,6 +29,8 @@ CASES = [
     ('{"temperature":25,"temperature":"26"}', 26, 0, None),
     ('{"temperature":"x","temperature":25.5}', 25, 0, None),
     ('{"temperature":25} x', 25, 0, None),
+    ('{"temperature":1,"temperature":26.5} {"temperature":"x"}', 26, 0, None),
+    ('{"temperature":1,"temperature":"26"} {"temperature":3,"unit":2}', 26, 0, None),
     ('{"temperature":"hot","humidity":40}', None, None, "bad_value"),
     ('{"temperature":"23.9","humidity":40}', None, None, "bad_value"),
     ('{"temperature":true,"humidity":40}', None, None, "bad_value"),
