@@ -40,7 +40,7 @@ DISCOUNTED = 5
 # A context with more than this share of all tokens is spread over all partitions.
 COMMON = 1e-5
 
-BLOCKS = "block long, doc_id array<long>, held array<boolean>, sizes array<long>, tokens binary, words binary"
+BLOCKS = "block long, doc_id array<long>, held array<boolean>, sizes array<long>, tokens binary, words binary, places binary"
 QUESTIONS = "bucket long, block long, keys binary, trained binary, frequency binary"
 ANSWERS = "block long, bucket long, kind string, counts binary, classes binary, known binary, topic long, stats array<double>"
 
@@ -98,13 +98,19 @@ def _classes(counts: np.ndarray, owner: np.ndarray, owners: int) -> np.ndarray:
 
 
 def _split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of whole documents, words numbered as they come; the end is an empty word."""
+    """Blocks of whole documents, words numbered as they come; the end is an empty word.
+
+    ``words`` has the hashes of the block's words in ascending order, and
+    ``places`` their numbers in that order.
+    """
     number, place = count(), TaskContext.get().partitionId() << 32
 
     def block() -> pa.RecordBatch:
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, names), np.uint64, len(names))
-        row = {"block": place + next(number), "doc_id": ids, "held": held, "sizes": sizes, "tokens": pack(np.concatenate(tokens)), "words": pack(hashes)}
-        return pa.RecordBatch.from_pylist([row], pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), ("tokens", pa.binary()), ("words", pa.binary())]))
+        order = np.argsort(hashes, kind="stable")
+        packed = {"tokens": pack(np.concatenate(tokens)), "words": pack(hashes[order]), "places": pack(order)}
+        row = {"block": place + next(number), "doc_id": ids, "held": held, "sizes": sizes, **packed}
+        return pa.RecordBatch.from_pylist([row], pa.schema([("block", pa.int64()), ("doc_id", pa.list_(pa.int64())), ("held", pa.list_(pa.bool_())), ("sizes", pa.list_(pa.int64())), *((name, pa.binary()) for name in packed)]))
 
     names, ids, held, sizes, tokens = defaultdict(count().__next__), [], [], [], []
     for batch in batches:
@@ -169,7 +175,7 @@ class Pairs:
     def __init__(self, blocks: pa.Table, answers: pa.Table, buckets: int, common: float) -> None:
         self.block = blocks.to_pylist()[0]
         found = _told(answers, "word")
-        order = np.argsort(unpack(self.block["words"], np.uint64), kind="stable")
+        order = unpack(self.block["places"])
         number, counts = np.empty(len(order), np.int64), np.empty(len(order), np.int64)
         number[order] = np.concatenate([unpack(r["known"]) for r in found])
         counts[order] = np.concatenate([unpack(r["counts"]) for r in found])
@@ -197,8 +203,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     repeated rows are learned from, and scored, each time.  All unknown words
     together are one more word of the vocabulary.
     """
-    texts = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    blocks = materialize(texts.mapInArrow(_split, BLOCKS))
+    rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    blocks = materialize(rows.mapInArrow(_split, BLOCKS))
     size = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     buckets, common = 1 + size // PARTITION_TOKENS, max(PARTITION_TOKENS, COMMON * size)
 
@@ -206,20 +212,22 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             for block in batch.to_pylist():
                 words = unpack(block["words"], np.uint64)
-                trained = np.bincount(unpack(block["tokens"])[_learned(block)], minlength=len(words))
-                order = np.argsort(words, kind="stable")
-                bucket = (words[order] >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
-                yield from _questions(block["block"], bucket, words[order], trained[order], np.zeros(len(words), np.int64))
+                trained = np.bincount(unpack(block["tokens"])[_learned(block)], minlength=len(words))[unpack(block["places"])]
+                bucket = (words >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+                yield from _questions(block["block"], bucket, words, trained, np.zeros(len(words), np.int64))
 
     def answer_words(table: pa.Table) -> pa.Table:
         rows, starts, unique, which, total = _merge(table)
         bucket = rows[0]["bucket"]
         if (len(unique) + 1) * buckets >= 1 << 32:
             raise ValueError("more different words than 32-bit numbers")
+        # Frequent words get low numbers, which take less room.
+        number = np.empty(len(unique), np.int64)
+        number[np.argsort(-total, kind="stable")] = np.arange(len(unique)) * buckets + bucket
         out = [{"kind": "sum", "topic": -1, "stats": _histogram(total)}]
         for row, a, b in zip(rows, starts, starts[1:], strict=False):
-            known = which[a:b] * buckets + bucket
-            out.append({"block": row["block"], "bucket": bucket, "kind": "word", "counts": pack(total[which[a:b]]), "known": pack(known)})
+            mine = which[a:b]
+            out.append({"block": row["block"], "bucket": bucket, "kind": "word", "counts": pack(total[mine]), "known": pack(number[mine])})
         return _answers(out)
 
     words = materialize(blocks.mapInArrow(ask_words, QUESTIONS).groupBy("bucket").applyInArrow(answer_words, ANSWERS))
@@ -255,7 +263,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             out.append({"block": row["block"], "bucket": row["bucket"], "kind": "pair", "counts": pack(total[which[a:b]]), "classes": pack(classes[mine].ravel()), "known": pack(known[mine])})
         return _answers(out)
 
-    asked = blocks.groupBy("block").cogroup(words.where("kind = 'word'").groupBy("block")).applyInArrow(ask_pairs, QUESTIONS)
+    texts = blocks.drop("words")
+    asked = texts.groupBy("block").cogroup(words.where("kind = 'word'").groupBy("block")).applyInArrow(ask_pairs, QUESTIONS)
     pairs = materialize(asked.groupBy("bucket").applyInArrow(answer_pairs, ANSWERS))
     sums = _sums(pairs)
     double = Shares(discounts(np.r_[0, sums.pop(-1, np.zeros(DISCOUNTED + 3))[2:]]))
@@ -289,7 +298,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     told = words.where("kind = 'word'").unionByName(pairs.where("kind = 'pair'"))
     result = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, result)
+    return texts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(score, result)
 
 
 def _sums(answers: DataFrame) -> dict[int, np.ndarray]:

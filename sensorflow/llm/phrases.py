@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import repeat
+from itertools import count, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +40,8 @@ SPREAD = 64
 # Tabs count as spaces; punctuation and line ends end a piece.
 ENDS = b".,;:!?\n\x0b\x0c\r"
 SPACING = bytes.maketrans(b"\t" + ENDS, b" " + b"\n" * len(ENDS))
+# Where spaces meet is no word, and not the end of a piece either.
+SPACES = {b"": -1, b"\n": 0}
 COUNTED = "lang string, phrase binary, n long"
 
 
@@ -179,7 +181,7 @@ def count_phrases(batches: Iterable[pa.RecordBatch], known: dict[str, Known] | N
         ids = np.concatenate([np.zeros(1, np.int32), *held.pop(lang)])
         if len(ids) < 2:
             return
-        names = pa.array([b"", *(w for w in words if known or w not in (b"", b"\n"))], pa.binary())
+        names = pa.array([b"", *(w for w, i in words.items() if i > 0)], pa.binary())
         for phrases, counts in shard_phrases(ids, depth, shortest):
             text = [names.take(pa.array(column)) for column in phrases.T]
             for at in range(0, len(counts), 1 << 18):
@@ -192,15 +194,10 @@ def count_phrases(batches: Iterable[pa.RecordBatch], known: dict[str, Known] | N
         found = words_of(texts)
         if known:
             numbers = map(known[lang].words.get, found, repeat(0))
-            ids = np.fromiter(numbers, np.int32, len(found))
-            # Spaces that meet are no word, and not the end of a piece either.
-            ids = ids[np.fromiter(map(len, found), np.int32, len(found)) > 0]
         else:
-            words = own.setdefault(lang, {})
-            for word in found:
-                if word not in (b"", b"\n"):
-                    words.setdefault(word, len(words) + 1)
-            ids = np.fromiter((0 if w == b"\n" else words[w] for w in found if w), np.int32)
+            numbers = map(own.setdefault(lang, defaultdict(count(1).__next__, SPACES)).__getitem__, found)
+        ids = np.fromiter(numbers, np.int32, len(found))
+        ids = ids[ids >= 0]
         ids = ids[np.r_[True, (ids[1:] > 0) | (ids[:-1] > 0)]]
         if known and known[lang].pairs is not None:
             ids = cut_rare_pairs(ids, known[lang].pairs) if len(known[lang].pairs) else ids[:0]
@@ -235,15 +232,15 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> tup
     of words (``lang``, ``words``).  A null language is ``und``, a null text empty."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
 
-    def summed(count, *settings) -> DataFrame:
-        rows = texts.mapInArrow(lambda batches: count(batches, *settings), COUNTED)
+    def summed(counter, *settings) -> DataFrame:
+        rows = texts.mapInArrow(lambda batches: counter(batches, *settings), COUNTED)
         total = rows.groupBy("lang", F.col("phrase").cast("string").alias("phrase")).agg(F.sum("n").alias("n"))
         return materialize(total.where(F.col("phrase").isNull() | (F.col("n") >= least)))
 
     words = summed(count_words)
     frequent = words.where("phrase is not null")
     sent = _sent(frequent)
-    known = None if sent is None else {g: Known({w: i for i, w in enumerate(s, 1)}, None) for g, s in sent.items()}
+    known = None if sent is None else {g: Known(SPACES | {w: i for i, w in enumerate(s, 1)}, None) for g, s in sent.items()}
     found = summed(count_phrases, known, 2, 2)
     pairs = _sent(found) if known is not None else None
     longer = summed(count_phrases, known if pairs is None else _known_pairs(known, pairs), 3, longest)
