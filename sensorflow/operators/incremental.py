@@ -1,12 +1,11 @@
 """Incremental window table: merge each new offset range into stored sums.
 
-A stored table holds, per key and window, the sum and count of accepted
-temperatures, plus, per topic partition, the stream time reached and the
-last offset merged.  A run over new records carries each partition's stream
-time forward (so lateness continues exactly where the last run stopped),
-skips offsets already merged (so rerunning a range changes nothing), adds its
-sums to existing windows and inserts new ones.  Each run writes a new version
-of the table; the previous version is never modified.
+The table holds, per key and window, the sum and count of accepted temperatures,
+stored by day, and, per topic partition, the stream time reached and the last
+offset merged.  A run over new records carries each partition's stream time
+forward (so lateness continues exactly where the last run stopped), skips offsets
+already merged (so running a range again changes nothing) and writes its sums to
+the days they fall in; the files of other days stay as they are.
 """
 
 from __future__ import annotations
@@ -16,83 +15,64 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.functions.arithmetic import truncated_average
+from sensorflow import sinks
 from sensorflow.functions.time import micros_between
 from sensorflow.operators import decode as D
 from sensorflow.operators import windows as W
+from sensorflow.operators.history import load_windows, stored_windows
 from sensorflow.operators.joins import broadcast_if_small
 from sensorflow.operators.running import running_aggregates
-from sensorflow.settings import MICROS_PER_MINUTE, JobSettings
+from sensorflow.settings import JobSettings
+from sensorflow.sources.topic import OFFSET_BLOCK
 
-WINDOWS_SCHEMA = (
-    "key STRING, window_start TIMESTAMP, window_end TIMESTAMP, temp_sum BIGINT, temp_count BIGINT, "
-    "avg_temperature DOUBLE"
-)
-PROGRESS_SCHEMA = "partition INT, stream_time TIMESTAMP, last_offset BIGINT"
+PROGRESS_SCHEMA = "partition INT, stream_time TIMESTAMP, last_offset BIGINT, accepted BIGINT, late BIGINT"
 
 
-def windows_path(version: str) -> str:
-    return os.path.join(version, "windows")
+def _paths(table: str) -> tuple[str, str]:
+    return os.path.join(table, "windows"), os.path.join(table, "progress")
 
 
-def progress_path(version: str) -> str:
-    return os.path.join(version, "progress")
-
-
-def read_version(spark: SparkSession, version: str | None) -> tuple[DataFrame, DataFrame]:
-    """The window table and partition progress of a stored version (empty when None)."""
-    if version is None:
-        return spark.createDataFrame([], WINDOWS_SCHEMA), spark.createDataFrame([], PROGRESS_SCHEMA)
-    return (
-        spark.read.schema(WINDOWS_SCHEMA).parquet(windows_path(version)),
-        spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path(version)),
-    )
-
-
-def merge_increment(
-    spark: SparkSession,
-    records: DataFrame,
-    previous: str | None,
-    target: str,
-    s: JobSettings = JobSettings(),
-) -> str:
-    """Merge the topic rows ``records`` (with their offset block, copies
-    allowed) into version ``previous``, writing version ``target``; returns
-    ``target``."""
-    old_windows, old_progress = read_version(spark, previous)
-    keyed = D.keyed_readings(D.temperature_projection(D.bind_records(records)))
-    carried = old_progress.select(
+def judge_increment(keyed: DataFrame, progress: DataFrame, s: JobSettings) -> DataFrame:
+    """The keyed readings that no earlier run merged, each once, with their window,
+    stream time and acceptance; stream time goes on from ``progress``, which is
+    joined as it is (see :func:`broadcast_if_small`)."""
+    carried = progress.select(
         "partition", F.col("stream_time").alias("_carried_time"), F.col("last_offset").alias("_merged_to")
     )
-    fresh = keyed.join(broadcast_if_small(carried), "partition", "left").where(
+    fresh = keyed.join(carried, "partition", "left").where(
         F.col("_merged_to").isNull() | (F.col("offset") > F.col("_merged_to"))
     )
-    timed = running_aggregates(fresh, ["partition"], [("_run_max", "max", "event_time")])
+    once = fresh.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
+    timed = running_aggregates(once, ["partition"], [("_run_max", "max", "event_time")])
     timed = timed.withColumn("stream_time", F.greatest("_run_max", "_carried_time"))
-    assigned = W.tumbling_assign(timed, s.window_minutes)
-    grace = F.lit(int(s.grace_minutes * MICROS_PER_MINUTE))
-    accepted = assigned.where(micros_between("window_end", "stream_time") > -grace)
-    new_sums = W.window_sum_count(accepted)
-
-    keys = ["key", "window_start", "window_end"]
-    merged = (
-        old_windows.select(*keys, F.col("temp_sum").alias("_s0"), F.col("temp_count").alias("_c0"))
-        .join(new_sums, keys, "full_outer")
-        .select(
-            *keys,
-            (F.coalesce("_s0", F.lit(0)) + F.coalesce("temp_sum", F.lit(0))).alias("temp_sum"),
-            (F.coalesce("_c0", F.lit(0)) + F.coalesce("temp_count", F.lit(0))).alias("temp_count"),
-        )
-        .withColumn("avg_temperature", truncated_average("temp_sum", "temp_count"))
-    )
-    reached = timed.groupBy("partition").agg(
-        F.max("stream_time").alias("stream_time"), F.max("offset").alias("last_offset")
-    )
-    progress = (
-        old_progress.unionByName(reached)
-        .groupBy("partition")
-        .agg(F.max("stream_time").alias("stream_time"), F.max("last_offset").alias("last_offset"))
-    )
-    merged.write.parquet(windows_path(target))
-    progress.write.parquet(progress_path(target))
-    return target
+    assigned = W.tumbling_assign(timed.drop("_run_max", "_carried_time", "_merged_to"), s.window_minutes)
+    return assigned.withColumn("accepted", micros_between("window_end", "stream_time") > F.lit(-s.grace_micros))
+
+
+def reached(judged: DataFrame, progress: DataFrame) -> DataFrame:
+    """How far each partition has come after the judged readings."""
+    accepted = F.col("accepted").cast("bigint")
+    now = judged.select("partition", "stream_time", F.col("offset").alias("last_offset"), accepted.alias("accepted"), (1 - accepted).alias("late"))
+    merge = {"stream_time": F.max, "last_offset": F.max, "accepted": F.sum, "late": F.sum}
+    return progress.unionByName(now).groupBy("partition").agg(*[f(c).alias(c) for c, f in merge.items()])
+
+
+def merge_increment(spark: SparkSession, records: DataFrame, table: str, run: int, s: JobSettings = JobSettings()) -> None:
+    """Merge the topic rows ``records`` (with their offset block, copies allowed) into
+    ``table`` as run number ``run``, counted from 0.  A run that failed can be
+    repeated under its number."""
+    windows, stored = _paths(table)
+    if run:
+        progress = spark.read.schema(PROGRESS_SCHEMA).parquet(sinks.batch_folder(stored, run - 1))
+    else:
+        progress = spark.createDataFrame([], PROGRESS_SCHEMA)
+    keyed = D.keyed_readings(D.temperature_projection(D.payload_decode(D.record_decode(records))))
+    judged = judge_increment(keyed, broadcast_if_small(progress), s)
+    load_windows(W.window_sum_count(W.accepted_readings(judged)), windows, f"run-{run}")
+    sinks.write_batch(reached(judged, progress), stored, run)
+
+
+def merged_windows(spark: SparkSession, table: str, s: JobSettings = JobSettings()) -> DataFrame:
+    """The window averages of all runs."""
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(s.window_micros))
+    return W.with_average(stored_windows(spark, _paths(table)[0]).withColumn("window_end", end))

@@ -12,6 +12,8 @@ from sensorflow.sources.topic import topic_rows
 
 # Consumer group of the averaging job.
 AVERAGING_GROUP = "window-averager"
+# Consumer group of the job that archives the raw topics.
+ARCHIVE_GROUP = "archive-sink"
 
 
 def latest_commits(spark: SparkSession, tables_dir: str) -> DataFrame:

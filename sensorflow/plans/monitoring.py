@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow import sinks
 from sensorflow.functions.text import utf8_text
 from sensorflow.operators import decode as D
+from sensorflow.operators import fleet as G
 from sensorflow.operators import monitoring as M
 from sensorflow.operators import windows as W
+from sensorflow.operators.history import load_windows, stored_windows
 from sensorflow.plans import bookkeeping, reports, stages
 from sensorflow.plans.stages import DEFAULT
-from sensorflow.settings import JobSettings, table_path
+from sensorflow.settings import JobSettings, scratch_folder, table_path
+from sensorflow.sources.by_sensor import sensor_records, store_by_sensor
 from sensorflow.sources.tables import read_window_history
 from sensorflow.sources.topic import topic_records, topic_rows
 
@@ -67,3 +71,50 @@ def site_heat_report(spark: SparkSession, tables_dir: str, s: JobSettings = DEFA
 def unusual_windows(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Averages far from what the sensor usually shows at that hour of the day."""
     return M.unusual_windows(stages.window_averages(spark, tables_dir, s), _history(spark, tables_dir))
+
+
+def alert_notifications(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """The alerts that page someone, at most one per sensor in 30 minutes."""
+    return G.alert_notifications(W.above_threshold(stages.window_averages(spark, tables_dir, s), s.threshold))
+
+
+def sensor_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sensors that creep away from their usual level over days."""
+    return G.sensor_drift(_history(spark, tables_dir))
+
+
+def fleet_digest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active sensors and typical temperatures per day and week, from stored hourly summaries."""
+    stored = scratch_folder(spark, "hourly-summaries")
+    sinks.write_table(G.hourly_summaries(_history(spark, tables_dir)), stored)
+    return G.fleet_digest(spark.read.parquet(stored))
+
+
+def sensor_key_repair(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Misspelt sensor names in the topic and the known sensor each belongs to."""
+    records = stages.records(spark, tables_dir, s).select(utf8_text("key").alias("key"), "timestamp")
+    return G.key_repairs(records, _history(spark, tables_dir))
+
+
+def sensor_calibration_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each sensor reads above or below the others in its room."""
+    return G.calibration_offsets(_history(spark, tables_dir))
+
+
+def nightly_history_load(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Store the window history by day, add the topic's windows, and return the table."""
+    table = scratch_folder(spark, "window-history")
+    load_windows(_history(spark, tables_dir), table, "history")
+    load_windows(stages.window_averages(spark, tables_dir, s), table, "nightly")
+    return stored_windows(spark, table)
+
+
+# A sensor that sends a few percent of all records.
+LOOKED_UP = "roof.gw-09.t001"
+
+
+def sensor_record_lookup(spark: SparkSession, tables_dir: str, sensor: str = LOOKED_UP) -> DataFrame:
+    """Everything one sensor ever sent, from an archive arranged by sensor."""
+    stored = scratch_folder(spark, "by-sensor")
+    store_by_sensor(stages.archive(spark, tables_dir), stored)
+    return sensor_records(spark, stored, sensor)

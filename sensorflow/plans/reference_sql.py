@@ -657,4 +657,69 @@ FROM updates
 UNION ALL SELECT partition, "offset", 'alert', '[' || key || '@' || epoch_ms(window_start) || '/' || epoch_ms(window_end)
        || '] => ' || CAST(avg_temperature AS BIGINT) || '.0'
 FROM updates WHERE avg_temperature > 23""",
+    "stream_final_windows": _with(DECODED, judged(), PARTITION_WINDOWS)
+    + f"""SELECT p.partition, p.key, {', '.join('p.' + c for c in ('window_start', 'window_end', 'temp_sum', 'temp_count', 'avg_temperature'))},
+       p.avg_temperature > 23 AS alert, min(j."offset") AS closing_offset
+FROM pwindows p JOIN judged j ON j.partition = p.partition AND j.stream_us >= epoch_us(p.window_end) + 60000000
+GROUP BY ALL""",
+    "stream_after_backfill": _CHAIN_PW + f"SELECT partition, {_WINDOW_COLS} FROM pwindows",
+    "stopped_job_windows": _with(
+        DECODED,
+        """
+positions AS (
+  SELECT partition, arg_max(committed_offset, (commit_time, committed_offset)) AS position
+  FROM committed_offsets WHERE group_id = 'window-averager' AND topic = 'temperatures' GROUP BY partition
+),
+processed AS (
+  SELECT p.* EXCLUDE (position) FROM (SELECT * FROM payloads JOIN positions USING (partition)) p WHERE p."offset" < position
+)""",
+        judged(source="processed"),
+    )
+    + """SELECT partition, key, window_start, CAST(sum(temperature) AS BIGINT) AS temp_sum, count(*) AS temp_count,
+       make_timestamp(last_us) AS stream_time
+FROM (SELECT *, max(us) OVER (PARTITION BY partition) AS last_us FROM judged)
+WHERE accepted AND end_us + 60000000 > last_us GROUP BY partition, key, window_start, last_us""",
+    "alert_notifications": """WITH RECURSIVE """
+    + ",".join([DECODED, judged(), WINDOWS])
+    + """,
+hot AS (SELECT key, window_start, avg_temperature FROM windows WHERE avg_temperature > 23),
+pages AS (
+  SELECT key, min(window_start) AS window_start FROM hot GROUP BY key
+  UNION ALL
+  SELECT p.key, (SELECT min(h.window_start) FROM hot h WHERE h.key = p.key AND h.window_start >= p.window_start + INTERVAL 30 MINUTE)
+  FROM pages p WHERE p.window_start IS NOT NULL
+)
+SELECT p.key, p.window_start, arg_min(h.avg_temperature, h.window_start) AS avg_temperature, count(*) - 1 AS silenced,
+       max(h.avg_temperature) AS peak_avg
+FROM pages p JOIN hot h ON h.key = p.key AND h.window_start >= p.window_start AND h.window_start < p.window_start + INTERVAL 30 MINUTE
+GROUP BY p.key, p.window_start""",
+    "sensor_key_repair": _with(
+        _RECS,
+        f"""
+seen AS (SELECT {utf8_text('key_raw')} AS key, us FROM recs WHERE key_raw IS NOT NULL),
+known AS (SELECT DISTINCT key AS name FROM window_history)""",
+    )
+    + """SELECT key, (SELECT CASE WHEN count(*) = 1 THEN min(name) END FROM known
+             WHERE lower(trim(name, E' \\t\\n\\r\\x0b\\x0c')) = lower(trim(s.key, E' \\t\\n\\r\\x0b\\x0c'))) AS sensor,
+       records, make_timestamp(first_us) AS first_seen
+FROM (SELECT key, count(*) AS records, min(us) AS first_us FROM seen GROUP BY key) s
+WHERE key NOT IN (SELECT name FROM known)""",
+    "sensor_calibration_offsets": """
+WITH hours AS (
+  SELECT key, regexp_extract(key, '^(.*)\\.[^.]*$', 1, 's') AS room, epoch_us(window_start) // 3600000000 AS hour,
+         sum(temp_sum) / sum(temp_count) AS mean
+  FROM window_history WHERE temp_count >= 1 AND contains(key, '.') GROUP BY ALL
+),
+levels AS (SELECT room, hour, median(mean) AS level FROM hours GROUP BY ALL HAVING count(*) >= 3)
+SELECT key, room, count(*) AS hours, round(median(mean - level), 6) AS deviation
+FROM hours JOIN levels USING (room, hour) GROUP BY key, room""",
+    "nightly_history_load": _CHAIN_W
+    + """SELECT CAST(window_start AS DATE) AS day, key, window_start, CAST(sum(temp_sum) AS BIGINT) AS temp_sum,
+       CAST(sum(temp_count) AS BIGINT) AS temp_count
+FROM (SELECT key, window_start, temp_sum, temp_count FROM windows
+      UNION ALL SELECT key, window_start::TIMESTAMP, temp_sum, temp_count FROM window_history)
+GROUP BY key, window_start""",
+    "sensor_record_lookup": """
+SELECT DISTINCT ON (topic, partition, "offset") topic, partition, "offset", timestamp, value
+FROM topic_records WHERE key = 'roof.gw-09.t001'::BLOB""",
 }

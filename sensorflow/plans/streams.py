@@ -14,12 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.functions.time import utc_instant
+from sensorflow.operators.incremental import merge_increment, merged_windows
 from sensorflow.operators.joins import broadcast_if_small
+from sensorflow.operators.offsets import group_positions
 from sensorflow.plans import stages
-from sensorflow.plans.bookkeeping import averaging_positions
+from sensorflow.plans.bookkeeping import ARCHIVE_GROUP, averaging_positions
 from sensorflow.plans.readings import PARTITION_WINDOW_COLUMNS, WINDOW_COLUMNS
 from sensorflow.settings import DEFAULT_TOPIC, scratch_folder
+from sensorflow.sources.topic import topic_rows
 from sensorflow.streaming import jobs as J
+from sensorflow.streaming.exact import open_windows
 from sensorflow.streaming.replay import REPLAY_SLICES, land_slices, landing_glob
 
 # A streaming job, given its input stream and checkpoint.
@@ -59,8 +64,11 @@ def stream_window_average_watermark(spark: SparkSession, tables_dir: str) -> Dat
 def _split_at_commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic's records marked ``_first_run`` below the averaging group's
     committed position (partitions without a commit belong to the second run)."""
+    return _split_at(spark, tables_dir, averaging_positions(spark, tables_dir))
+
+
+def _split_at(spark: SparkSession, tables_dir: str, positions: DataFrame) -> DataFrame:
     records = stages.archive(spark, tables_dir).where(F.col("topic") == F.lit(DEFAULT_TOPIC))
-    positions = averaging_positions(spark, tables_dir)
     return records.join(broadcast_if_small(positions), "partition", "left").withColumn(
         "_first_run", F.coalesce(F.col("offset") < F.col("position"), F.lit(False))
     )
@@ -81,6 +89,40 @@ def stream_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.combine_partitions(J.latest_updates(spark, sink)).select(*WINDOW_COLUMNS)
 
 
+def stream_final_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each window's average, sent once when the window closes."""
+    root = scratch_folder(spark, "final-windows")
+    sink = os.path.join(root, "final")
+    _replay(spark, tables_dir, root, lambda stream, checkpoint: J.run_final_windows(spark, stream, checkpoint, sink))
+    return J.final_windows(spark, sink).select(*PARTITION_WINDOW_COLUMNS, "alert", "closing_offset")
+
+
+# The history that a batch run takes in ends at the position committed by then.
+BACKFILLED_UNTIL = "2026-03-16 03:00:00"
+
+
+def stream_after_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average the history below the archive writer's position in one batch run, and
+    go on with the rest as a stream; returns the final windows."""
+    root = scratch_folder(spark, "after-backfill")
+    sink, checkpoint = os.path.join(root, "averages"), os.path.join(root, "checkpoint")
+    commits = stages.committed_offsets(spark, tables_dir).where(F.col("commit_time") <= utc_instant(BACKFILLED_UNTIL))
+    marked = _split_at(spark, tables_dir, group_positions(commits, ARCHIVE_GROUP, DEFAULT_TOPIC))
+    J.backfill_exact_averages(marked.where("_first_run"), checkpoint, sink)
+    _land(spark, marked.where("NOT _first_run"), root, lambda stream, path: J.run_exact_averages(spark, stream, path, sink), slices=2)
+    return J.latest_updates(spark, sink).select(*PARTITION_WINDOW_COLUMNS)
+
+
+def stopped_job_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the averaging job up to its group's committed offsets, stop it, and list
+    the windows it still holds."""
+    root = scratch_folder(spark, "stopped-job")
+    sink, checkpoint = os.path.join(root, "averages"), os.path.join(root, "checkpoint")
+    done = _split_at_commits(spark, tables_dir).where("_first_run")
+    _land(spark, done, root, lambda stream, path: J.run_exact_averages(spark, stream, path, sink), slices=2)
+    return open_windows(spark, J.state_folder(checkpoint))
+
+
 def stream_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One average stream feeding the averages, alerts and alert message sinks."""
     root = scratch_folder(spark, "stream-fanout")
@@ -129,14 +171,8 @@ def topic_archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def window_average_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two incremental runs, split at the averaging group's committed offsets,
     merged into a stored window table; returns the table after the second run."""
-    from sensorflow.operators.incremental import merge_increment, windows_path
-    from sensorflow.plans.stages import DEFAULT
-    from sensorflow.sources.topic import topic_rows
-
-    root = scratch_folder(spark, "window-upsert")
+    table = scratch_folder(spark, "window-upsert")
     marked = _split_at_commits(spark, tables_dir)
-    first = topic_rows(marked.where("_first_run").drop("position", "_first_run"), DEFAULT_TOPIC)
-    rest = topic_rows(marked.where("NOT _first_run").drop("position", "_first_run"), DEFAULT_TOPIC)
-    v1 = merge_increment(spark, first, None, os.path.join(root, "v000001"), DEFAULT)
-    v2 = merge_increment(spark, rest, v1, os.path.join(root, "v000002"), DEFAULT)
-    return spark.read.parquet(windows_path(v2)).select(*WINDOW_COLUMNS)
+    for run, part in enumerate(("_first_run", "NOT _first_run")):
+        merge_increment(spark, topic_rows(marked.where(part).drop("position", "_first_run")), table, run)
+    return merged_windows(spark, table).select(*WINDOW_COLUMNS)

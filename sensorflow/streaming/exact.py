@@ -1,195 +1,175 @@
 """Continuous window averages with exact per-partition lateness.
 
 A watermark is global and moves between micro-batches, so its late-record
-decisions depend on how the input is batched.  Here each topic partition is a
-group of ``applyInPandasWithState`` whose state is the partition's stream
-time, the last offset seen and its open windows.  Inside a micro-batch the
-group's readings are sorted by offset and judged with a running maximum, so
-the result is the same for any split into batches.
-
-State per partition holds only open windows: a window is dropped once stream
-time reaches ``window_end + grace``, after which no reading can enter it.
+decisions depend on how the input is batched.  Here every micro-batch is judged
+like a batch job: the running maximum of the event time is taken over blocks of
+offsets, so a topic partition that holds most of the input spreads over many
+tasks, and it goes on from the stream time that the batch before it reached.
+
+What a batch leaves for the next one is a table, versioned by batch: each
+partition's stream time, last offset and counts (``progress``), and the windows
+that were open or changed (``windows``).  A batch reads the version before its own
+and writes its own anew, so one that runs again after a failure changes nothing.
+The version before the first batch is empty, or comes from a batch run over the
+history (see :func:`backfill`).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable
+from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sensorflow.settings import DEFAULT_GRACE_MINUTES, DEFAULT_WINDOW_MINUTES, MICROS_PER_MINUTE
-from sensorflow.shipping import ship_by_value
+from sensorflow import sinks
+from sensorflow.functions.arithmetic import int_div, truncated_average
+from sensorflow.operators.incremental import PROGRESS_SCHEMA, judge_increment, reached
+from sensorflow.operators.joins import broadcast_if_small
+from sensorflow.operators.running import running_aggregates
+from sensorflow.settings import JobSettings
+from sensorflow.sources.topic import with_offset_block
 
-ship_by_value(__name__)
+WINDOW = ["partition", "key", "window_start"]
+UPDATE_SCHEMA = "partition INT, key STRING, window_start TIMESTAMP, temp_sum BIGINT, temp_count BIGINT, last_offset BIGINT"
+# The version that a stream starts from.
+START = -1
 
-# Input rows: one keyed, valid reading with its event time in microseconds.
-READING_COLUMNS = ["partition", "offset", "key", "event_us", "temperature"]
 
-UPDATE_SCHEMA = (
-    "partition INT, key STRING, window_start_us BIGINT, temp_sum BIGINT, temp_count BIGINT, last_offset BIGINT"
-)
-COUNT_SCHEMA = "partition INT, accepted BIGINT, late BIGINT"
+@dataclass(frozen=True)
+class Step:
+    """What one micro-batch did.
 
-WINDOW_STATE_SCHEMA = (
-    "stream_us BIGINT, last_offset BIGINT, "
-    "windows ARRAY<STRUCT<key: STRING, start_us: BIGINT, temp_sum: BIGINT, temp_count: BIGINT>>"
-)
-COUNT_STATE_SCHEMA = "stream_us BIGINT, last_offset BIGINT, accepted BIGINT, late BIGINT"
-
-
-def keyed_reading_stream(keyed: DataFrame) -> DataFrame:
-    """Project keyed readings to the columns the stateful operators take."""
-    return keyed.select(
-        "partition",
-        "offset",
-        "key",
-        F.unix_micros("event_time").alias("event_us"),
-        F.col("temperature").cast("bigint").alias("temperature"),
-    )
-
-
-def _new_readings(batches: Iterator[pd.DataFrame], last_offset: int | None) -> pd.DataFrame:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return pd.DataFrame(columns=READING_COLUMNS)
-    pdf = pd.concat(frames, ignore_index=True).drop_duplicates("offset").sort_values("offset", kind="stable")
-    if last_offset is not None:
-        pdf = pdf[pdf["offset"] > last_offset]
-    return pdf
+    ``judged`` has its new readings with window, stream time and acceptance;
+    ``held`` the windows that were open before it; ``windows`` those and the changed
+    ones, with ``last_offset`` null where nothing changed; ``progress`` how far each
+    partition has come.
+    """
 
+    judged: DataFrame
+    held: DataFrame
+    windows: DataFrame
+    progress: DataFrame
+    settings: JobSettings
+
+    def updates(self) -> DataFrame:
+        """The new sum and count of every window that changed."""
+        return self.windows.where("last_offset is not null")
+
+    def every_update(self) -> DataFrame:
+        """For each accepted reading its window's sum and count up to it."""
+        accepted = self.judged.where("accepted").withColumn("_t", F.col("temperature").cast("bigint"))
+        running = running_aggregates(accepted, WINDOW, [("_sum", "sum", "_t"), ("_count", "count", F.lit(1))])
+        before = self.held.select(*WINDOW, "temp_sum", "temp_count")
+        return running.join(before, WINDOW, "left").select(
+            *WINDOW,
+            (F.col("_sum") + F.coalesce("temp_sum", F.lit(0))).alias("temp_sum"),
+            (F.col("_count") + F.coalesce("temp_count", F.lit(0))).alias("temp_count"),
+            F.col("offset").alias("last_offset"),
+        )
+
+    def closed(self) -> DataFrame:
+        """The windows that this batch closed, with the offset of the reading that did.
+
+        A reading closes every window up to a number that never falls within a
+        partition, so the first reading for each number is all that is compared.
+        """
+        size, grace = F.lit(self.settings.window_micros), F.lit(self.settings.grace_micros)
+        done = _split_open(self.windows, broadcast_if_small(self.progress), self.settings, still_open=False)
+        number = int_div(F.unix_micros("window_start"), size) + 1
+        numbered = done.drop("last_offset").withColumn("_closes_at", number)
+        time = F.unix_micros("stream_time") - grace
+        reach = int_div(time - F.pmod(time, size), size)
+        readings = self.judged.groupBy("partition", reach.alias("_closes_at")).agg(F.min("offset").alias("_first"))
+        asked = numbered.select("partition", "_closes_at").distinct().withColumn("_first", F.lit(None).cast("bigint"))
+        later = Window.partitionBy("partition").orderBy(F.desc("_closes_at"))
+        first = readings.unionByName(asked).withColumn("closing_offset", F.min("_first").over(later))
+        offsets = first.groupBy("partition", "_closes_at").agg(F.min("closing_offset").alias("closing_offset"))
+        return numbered.join(offsets, ["partition", "_closes_at"]).drop("_closes_at")
+
+
+Emit = Callable[[Step, int], None]
+
+
+def _split_open(windows: DataFrame, progress: DataFrame, s: JobSettings, still_open: bool) -> DataFrame:
+    reach = progress.select("partition", "stream_time")
+    closes = F.unix_micros("window_start") + F.lit(s.window_micros + s.grace_micros)
+    is_open = closes > F.unix_micros("stream_time")
+    return windows.join(reach, "partition").where(is_open if still_open else ~is_open).drop("stream_time")
+
+
+def _tables(state: str) -> tuple[str, str]:
+    return os.path.join(state, "windows"), os.path.join(state, "progress")
+
+
+def start_empty(spark: SparkSession, state: str) -> None:
+    """Give a new job's state its first version; an existing one stays as it is."""
+    for table, schema in zip(_tables(state), (UPDATE_SCHEMA, PROGRESS_SCHEMA), strict=True):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(sinks.batch_folder(table, START))
+
+
+def _read(spark: SparkSession, state: str, version: int) -> tuple[DataFrame, DataFrame]:
+    windows, progress = (sinks.batch_folder(table, version) for table in _tables(state))
+    return spark.read.schema(UPDATE_SCHEMA).parquet(windows), spark.read.schema(PROGRESS_SCHEMA).parquet(progress)
+
+
+def _advance(readings: DataFrame, state: str, version: int, s: JobSettings, emit: Emit, first: bool = False) -> None:
+    """Judge keyed readings from where the version before left off, write this
+    version and pass on what changed."""
+    spark = readings.sparkSession
+    if first:
+        held, progress = spark.createDataFrame([], UPDATE_SCHEMA), spark.createDataFrame([], PROGRESS_SCHEMA)
+    else:
+        held, progress = _read(spark, state, version - 1)
+        progress = broadcast_if_small(progress)
+        held = _split_open(held, progress, s, still_open=True)
+    judged = judge_increment(with_offset_block(readings, s.offsets_per_block), progress, s).persist()
+    try:
+        new = judged.where("accepted").select(
+            *WINDOW, F.col("temperature").cast("bigint").alias("temp_sum"), F.lit(1).cast("bigint").alias("temp_count"), F.col("offset").alias("last_offset")
+        )
+        merged = held.withColumn("last_offset", F.lit(None).cast("bigint")).unionByName(new).groupBy(*WINDOW).agg(
+            *[f(c).alias(c) for f, c in ((F.sum, "temp_sum"), (F.sum, "temp_count"), (F.max, "last_offset"))]
+        )
+        windows_table, progress_table = _tables(state)
+        sinks.write_batch(merged, windows_table, version)
+        sinks.write_batch(reached(judged, progress), progress_table, version)
+        emit(Step(judged, held, *_read(spark, state, version), s), version)
+    finally:
+        judged.unpersist()
+
+
+def exact_handler(state: str, s: JobSettings, emit: Emit) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` handler for a stream of keyed readings.
+
+    They arrive in offset order within each partition; an offset that was seen
+    before is ignored.  ``state`` is the job's own folder, next to its checkpoint.
+    """
+    return lambda batch, batch_id: _advance(batch, state, batch_id, s, emit)
 
-def _judge(pdf: pd.DataFrame, stream_us: int | None, window_us: int, grace_us: int):
-    """Stream time after each reading, window starts and acceptance, vectorised."""
-    us = pdf["event_us"].to_numpy(dtype=np.int64)
-    running = np.maximum.accumulate(us)
-    if stream_us is not None:
-        running = np.maximum(running, stream_us)
-    start = us - np.mod(us, window_us)
-    accepted = start + window_us > running - grace_us
-    return running, start, accepted
 
+def backfill(readings: DataFrame, state: str, s: JobSettings, emit: Emit) -> None:
+    """Judge the keyed readings of the history in one batch run, as the version that
+    a stream starts from."""
+    _advance(readings, state, START, s, emit, first=True)
 
-_WINDOW_KEY = ["key", "start_us"]
-_STATE_COLUMNS = [*_WINDOW_KEY, "temp_sum", "temp_count"]
 
+def open_windows(spark: SparkSession, state: str, s: JobSettings = JobSettings()) -> DataFrame:
+    """The open windows of a stopped job with their partial sums and their
+    partition's stream time.  Only reads the state."""
+    windows, progress = _tables(state)
+    # A version is complete once its progress is written.
+    last = spark.read.schema(PROGRESS_SCHEMA + ", batch_id BIGINT").parquet(progress).agg(F.max("batch_id")).first()[0]
+    held, reach = _read(spark, state, START if last is None else last)
+    reach = broadcast_if_small(reach)
+    rows = _split_open(held, reach, s, still_open=True).join(reach.select("partition", "stream_time"), "partition")
+    return rows.select(*WINDOW, "temp_sum", "temp_count", "stream_time")
 
-def _running_windows(batches, state: GroupState, window_us: int, grace_us: int) -> pd.DataFrame | None:
-    """Advance a partition's state over its new readings.
 
-    Returns the accepted ones in offset order, each with its window's sum and
-    count up to it; None without any.
-    """
-    stream_us, last_offset, windows = state.get if state.exists else (None, None, [])
-    pdf = _new_readings(batches, last_offset)
-    if len(pdf) == 0:
-        return None
-    running, start, accepted = _judge(pdf, stream_us, window_us, grace_us)
-    held = pd.DataFrame([tuple(w) for w in windows or []], columns=_STATE_COLUMNS)
-    taken = pd.DataFrame(
-        {
-            "key": pdf["key"].to_numpy()[accepted],
-            "start_us": start[accepted],
-            "temp_sum": pdf["temperature"].to_numpy(dtype=np.int64)[accepted],
-            "temp_count": 1,
-            "offset": pdf["offset"].to_numpy(dtype=np.int64)[accepted],
-        }
-    )
-    # Open windows come first, so the running sums start from what they hold.
-    rows = pd.concat([held.assign(offset=-1), taken], ignore_index=True) if len(held) else taken
-    rows = rows.astype({c: "int64" for c in rows.columns if c != "key"})
-    rows[["temp_sum", "temp_count"]] = rows.groupby(_WINDOW_KEY, sort=False)[["temp_sum", "temp_count"]].cumsum()
-    stream_us = int(running[-1])
-    latest = rows.drop_duplicates(_WINDOW_KEY, keep="last")
-    still_open = latest[latest["start_us"] > stream_us - grace_us - window_us][_STATE_COLUMNS]
-    state.update((stream_us, int(pdf["offset"].iloc[-1]), list(still_open.itertuples(index=False, name=None))))
-    return rows.iloc[len(held) :]
-
-
-def _updates(key, batches, state: GroupState, window_us: int, grace_us: int, every_reading: bool):
-    rows = _running_windows(batches, state, window_us, grace_us)
-    if rows is None or len(rows) == 0:
-        return
-    if not every_reading:
-        rows = rows.drop_duplicates(_WINDOW_KEY, keep="last")
-    rows = rows.rename(columns={"start_us": "window_start_us", "offset": "last_offset"})
-    yield rows.assign(partition=key[0])[["partition", "key", "window_start_us", "temp_sum", "temp_count", "last_offset"]]
-
-
-def _lateness_counts(key, batches, state: GroupState, window_us: int, grace_us: int):
-    (partition,) = key
-    if state.exists:
-        stream_us, last_offset, accepted_n, late_n = state.get
-    else:
-        stream_us, last_offset, accepted_n, late_n = None, None, 0, 0
-    pdf = _new_readings(batches, last_offset)
-    if len(pdf) == 0:
-        return
-    running, _, accepted = _judge(pdf, stream_us, window_us, grace_us)
-    accepted_n += int(accepted.sum())
-    late_n += int((~accepted).sum())
-    state.update((int(running[-1]), int(pdf["offset"].iloc[-1]), accepted_n, late_n))
-    yield pd.DataFrame({"partition": [partition], "accepted": [accepted_n], "late": [late_n]})
-
-
-def exact_window_updates(
-    readings: DataFrame,
-    window_minutes: int = DEFAULT_WINDOW_MINUTES,
-    grace_minutes: int = DEFAULT_GRACE_MINUTES,
-    every_reading: bool = False,
-) -> DataFrame:
-    """Per micro-batch, the new sum and count of every window that changed.
-
-    With ``every_reading`` there is a row for each accepted reading instead,
-    holding its window's sum and count up to that reading.
-
-    ``readings`` is a stream of keyed readings (see :func:`keyed_reading_stream`)
-    delivered in offset order within each partition; repeated deliveries of an
-    offset already seen are ignored.
-    """
-    window_us = int(window_minutes * MICROS_PER_MINUTE)
-    grace_us = int(grace_minutes * MICROS_PER_MINUTE)
-    return readings.groupBy("partition").applyInPandasWithState(
-        lambda k, it, st: _updates(k, it, st, window_us, grace_us, every_reading),
-        UPDATE_SCHEMA,
-        WINDOW_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def exact_lateness_counts(
-    readings: DataFrame,
-    window_minutes: int = DEFAULT_WINDOW_MINUTES,
-    grace_minutes: int = DEFAULT_GRACE_MINUTES,
-) -> DataFrame:
-    """Per micro-batch, each partition's running totals of accepted and late readings."""
-    window_us = int(window_minutes * MICROS_PER_MINUTE)
-    grace_us = int(grace_minutes * MICROS_PER_MINUTE)
-    return readings.groupBy("partition").applyInPandasWithState(
-        lambda k, it, st: _lateness_counts(k, it, st, window_us, grace_us),
-        COUNT_SCHEMA,
-        COUNT_STATE_SCHEMA,
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-
-
-def with_window_columns(updates: DataFrame, window_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
-    """Turn update rows into window rows with timestamps and the truncated average."""
-    from sensorflow.functions.arithmetic import truncated_average
-
-    window_us = int(window_minutes * MICROS_PER_MINUTE)
-    return updates.select(
-        "partition",
-        "key",
-        F.timestamp_micros("window_start_us").alias("window_start"),
-        F.timestamp_micros(F.col("window_start_us") + F.lit(window_us)).alias("window_end"),
-        "temp_sum",
-        "temp_count",
-        truncated_average("temp_sum", "temp_count").alias("avg_temperature"),
-        *[c for c in updates.columns if c not in ("partition", "key", "window_start_us", "temp_sum", "temp_count")],
-    )
+def with_window_columns(updates: DataFrame, window_minutes: int) -> DataFrame:
+    """Update rows with their window's end and truncated average."""
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(JobSettings(window_minutes=window_minutes).window_micros))
+    rest = [c for c in updates.columns if c not in (*WINDOW, "temp_sum", "temp_count")]
+    average = truncated_average("temp_sum", "temp_count").alias("avg_temperature")
+    return updates.select(*WINDOW, end.alias("window_end"), "temp_sum", "temp_count", average, *rest)

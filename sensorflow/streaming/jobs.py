@@ -27,16 +27,11 @@ from sensorflow.settings import (
     DEFAULT_THRESHOLD,
     DEFAULT_TOPIC,
     DEFAULT_WINDOW_MINUTES,
+    JobSettings,
 )
 from sensorflow.sources.topic import TOPIC_RECORD_SCHEMA, read_topic_archive_stream
 from sensorflow.streaming import exact as X
 
-UPDATE_COLUMNS_SCHEMA = (
-    "partition INT, key STRING, window_start_us BIGINT, temp_sum BIGINT, temp_count BIGINT, "
-    "last_offset BIGINT, batch_id BIGINT"
-)
-
-
 def topic_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic as a stream from a landing folder (see :mod:`sensorflow.streaming.replay`)."""
     return read_topic_archive_stream(spark, landing, max_files_per_trigger)
@@ -77,8 +72,9 @@ def run_stream(
 
 
 def _ensure_sink(spark: SparkSession, sink: str, schema: str) -> None:
-    """Give a sink an empty first folder so that it can be read before any batch."""
-    sinks.write_batch(spark.createDataFrame([], schema), sink, -1)
+    """Give a sink an empty first folder so that it can be read before any batch.
+    What a batch run over the history left there stays."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(sinks.batch_folder(sink, -1))
 
 
 POSITION_SCHEMA = "partition INT, position BIGINT"
@@ -104,6 +100,25 @@ def first_deliveries(batch: DataFrame, positions: str, batch_id: int) -> DataFra
 # --- Exact per-partition averages -------------------------------------------
 
 
+def state_folder(checkpoint: str) -> str:
+    """Where a job with exact lateness keeps its open windows, next to its checkpoint."""
+    return f"{checkpoint}-state"
+
+
+def run_exact(
+    spark: SparkSession, stream: DataFrame, checkpoint: str, emit: X.Emit, s: JobSettings = JobSettings(), available_now: bool = True
+):
+    """Judge a topic stream exactly and pass each micro-batch's step to ``emit``."""
+    state = state_folder(checkpoint)
+    X.start_empty(spark, state)
+    return run_stream(keyed_stream(stream, s.topic), checkpoint, X.exact_handler(state, s, emit), "append", available_now)
+
+
+def update_writer(sink: str) -> X.Emit:
+    """Writes the windows that changed in a step to a sink."""
+    return lambda step, batch_id: sinks.write_batch(step.updates(), sink, batch_id)
+
+
 def run_exact_averages(
     spark: SparkSession,
     stream: DataFrame,
@@ -115,20 +130,39 @@ def run_exact_averages(
     available_now: bool = True,
 ):
     """The continuous averaging job with exact lateness; window updates go to ``sink``."""
-    readings = X.keyed_reading_stream(keyed_stream(stream, topic))
-    updates = X.exact_window_updates(readings, window_minutes, grace_minutes)
     _ensure_sink(spark, sink, X.UPDATE_SCHEMA)
-    return run_stream(updates, checkpoint, lambda df, bid: sinks.write_batch(df, sink, bid), "update", available_now)
+    settings = JobSettings(topic, window_minutes, grace_minutes)
+    return run_exact(spark, stream, checkpoint, update_writer(sink), settings, available_now)
+
+
+def backfill_exact_averages(records: DataFrame, checkpoint: str, sink: str, s: JobSettings = JobSettings()) -> None:
+    """Average the archived history in one batch run.  :func:`run_exact_averages` with
+    the same checkpoint and sink then goes on from it and never reads the history."""
+    X.backfill(keyed_stream(records, s.topic), state_folder(checkpoint), s, update_writer(sink))
 
 
 def latest_updates(spark: SparkSession, sink: str, window_minutes: int = DEFAULT_WINDOW_MINUTES) -> DataFrame:
     """The last emitted values of every partition, key and window in an update sink."""
-    updates = spark.read.schema(UPDATE_COLUMNS_SCHEMA).parquet(sink)
-    last = updates.groupBy("partition", "key", "window_start_us").agg(
-        F.max_by(F.struct("temp_sum", "temp_count", "last_offset"), F.struct("batch_id", "last_offset")).alias("_v")
-    )
-    flat = last.select("partition", "key", "window_start_us", "_v.temp_sum", "_v.temp_count", "_v.last_offset")
-    return X.with_window_columns(flat, window_minutes).drop("last_offset")
+    updates = spark.read.schema(X.UPDATE_SCHEMA + ", batch_id BIGINT").parquet(sink)
+    last = updates.groupBy(*X.WINDOW).agg(F.max_by(F.struct("temp_sum", "temp_count"), "last_offset").alias("_v"))
+    return X.with_window_columns(last.select(*X.WINDOW, "_v.temp_sum", "_v.temp_count"), window_minutes)
+
+
+FINAL_SCHEMA = "partition INT, key STRING, window_start TIMESTAMP, temp_sum BIGINT, temp_count BIGINT, closing_offset BIGINT"
+
+
+def run_final_windows(
+    spark: SparkSession, stream: DataFrame, checkpoint: str, sink: str, s: JobSettings = JobSettings(), available_now: bool = True
+):
+    """Send each window once, in the micro-batch that closes it."""
+    _ensure_sink(spark, sink, FINAL_SCHEMA)
+    return run_exact(spark, stream, checkpoint, lambda step, bid: sinks.write_batch(step.closed(), sink, bid), s, available_now)
+
+
+def final_windows(spark: SparkSession, sink: str, s: JobSettings = JobSettings()) -> DataFrame:
+    """Every window sent so far, with its average and whether that is an alert."""
+    rows = X.with_window_columns(spark.read.schema(FINAL_SCHEMA).parquet(sink), s.window_minutes)
+    return rows.withColumn("alert", F.col("avg_temperature") > F.lit(s.threshold))
 
 
 def combine_partitions(windows: DataFrame) -> DataFrame:
@@ -198,8 +232,8 @@ def latest_watermark_windows(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def fan_out_handler(root: str, threshold: int = DEFAULT_THRESHOLD, window_minutes: int = DEFAULT_WINDOW_MINUTES):
-    """A ``foreachBatch`` handler sending one batch of window updates to the
-    averages sink, the alerts sink and the alert message sink.
+    """A function sending one batch of window updates to the averages sink, the
+    alerts sink and the alert message sink.
 
     The batch is persisted once, so the updates are computed once for all
     three sinks.
@@ -234,11 +268,10 @@ def run_fan_out(
     topic: str = DEFAULT_TOPIC,
 ):
     """One exact average stream feeding the averages, alerts and alert message sinks."""
-    readings = X.keyed_reading_stream(keyed_stream(stream, topic))
-    updates = X.exact_window_updates(readings, window_minutes, grace_minutes)
     _ensure_sink(spark, os.path.join(root, "averages"), X.UPDATE_SCHEMA)
-    handler = fan_out_handler(root, threshold, window_minutes)
-    return run_stream(updates, checkpoint, handler, "update", available_now)
+    send = fan_out_handler(root, threshold, window_minutes)
+    settings = JobSettings(topic, window_minutes, grace_minutes, threshold)
+    return run_exact(spark, stream, checkpoint, lambda step, bid: send(step.updates(), bid), settings, available_now)
 
 
 # --- Decode split ---------------------------------------------------------------
@@ -353,19 +386,13 @@ def run_job_log(
         finally:
             batch.unpersist()
 
-    def log_averages(batch: DataFrame, batch_id: int) -> None:
-        # Kept for the write, so that both kinds of line come from one state update.
-        batch.persist()
-        try:
-            sinks.write_batch(average_log_lines(batch, window_minutes, threshold), averages, batch_id)
-        finally:
-            batch.unpersist()
+    def log_averages(step: X.Step, batch_id: int) -> None:
+        sinks.write_batch(average_log_lines(step.every_update(), window_minutes, threshold), averages, batch_id)
 
-    readings = X.keyed_reading_stream(keyed_stream(stream, topic))
-    updates = X.exact_window_updates(readings, window_minutes, grace_minutes, every_reading=True)
+    settings = JobSettings(topic, window_minutes, grace_minutes, threshold)
     return (
         run_stream(decoded_stream(stream, topic), os.path.join(checkpoint, "records"), log_records, "append", available_now),
-        run_stream(updates, os.path.join(checkpoint, "averages"), log_averages, "update", available_now),
+        run_exact(spark, stream, os.path.join(checkpoint, "averages"), log_averages, settings, available_now),
     )
 
 
@@ -378,6 +405,9 @@ def read_job_log(spark: SparkSession, log: str) -> DataFrame:
 # --- Lateness counts ------------------------------------------------------------
 
 
+COUNT_SCHEMA = "partition INT, accepted BIGINT, late BIGINT"
+
+
 def run_lateness_counts(
     spark: SparkSession,
     stream: DataFrame,
@@ -388,14 +418,17 @@ def run_lateness_counts(
     available_now: bool = True,
 ):
     """Continuous per-partition counts of accepted and late readings."""
-    readings = X.keyed_reading_stream(keyed_stream(stream))
-    counts = X.exact_lateness_counts(readings, window_minutes, grace_minutes)
-    _ensure_sink(spark, sink, X.COUNT_SCHEMA)
-    return run_stream(counts, checkpoint, lambda df, bid: sinks.write_batch(df, sink, bid), "update", available_now)
+    _ensure_sink(spark, sink, COUNT_SCHEMA)
+
+    def write_counts(step: X.Step, batch_id: int) -> None:
+        sinks.write_batch(step.progress.select("partition", "accepted", "late"), sink, batch_id)
+
+    settings = JobSettings(window_minutes=window_minutes, grace_minutes=grace_minutes)
+    return run_exact(spark, stream, checkpoint, write_counts, settings, available_now)
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
-    rows = spark.read.schema(X.COUNT_SCHEMA + ", batch_id BIGINT").parquet(sink)
+    rows = spark.read.schema(COUNT_SCHEMA + ", batch_id BIGINT").parquet(sink)
     last = rows.groupBy("partition").agg(F.max_by(F.struct("accepted", "late"), "batch_id").alias("_v"))
     return last.select("partition", "_v.accepted", "_v.late")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from conftest import tables
 from records import lateness_table, payload, at, topic_table
-from sensorflow.operators.incremental import merge_increment, read_version
+from sensorflow.operators.incremental import merge_increment, merged_windows
 from sensorflow.plans import profiles, readings
 from sensorflow.sources.topic import kafka_options, topic_rows
 
@@ -122,11 +122,11 @@ def test_every_usable_profile_runs_and_the_rest_are_refused(spark, tmp_path):
         assert not (tmp_path / profile).exists()
 
 
-def _windows(spark, version):
+def _windows(spark, table):
     base = int(at(0).timestamp())
     return {
         (r.key, int(r.window_start.timestamp()) - base): (r.temp_sum, r.temp_count)
-        for r in read_version(spark, version)[0].collect()
+        for r in merged_windows(spark, table).collect()
     }
 
 
@@ -134,13 +134,16 @@ def test_incremental_merge_continues_lateness_and_ignores_reruns(spark, tmp_path
     table = lateness_table(spark)
     first = topic_rows(table.where("offset <= 4"))
     rest = topic_rows(table.where("offset > 4"))
-    v1 = merge_increment(spark, first, None, str(tmp_path / "v1"))
-    assert _windows(spark, v1)[("a", 0)] == (75, 3)
-    v2 = merge_increment(spark, rest, v1, str(tmp_path / "v2"))
+    stored = str(tmp_path / "table")
+    merge_increment(spark, first, stored, 0)
+    assert _windows(spark, stored)[("a", 0)] == (75, 3)
+    merge_increment(spark, rest, stored, 1)
     expected = {("a", 0): (75, 3), ("a", 60): (40, 2), ("b", 60): (10, 1), ("b", 120): (-7, 2)}
-    assert _windows(spark, v2) == expected
-    v3 = merge_increment(spark, rest, v2, str(tmp_path / "v3"))  # the same range again
-    assert _windows(spark, v3) == expected
+    assert _windows(spark, stored) == expected
+    merge_increment(spark, rest, stored, 1)  # the same run again
+    assert _windows(spark, stored) == expected
+    merge_increment(spark, rest, stored, 2)  # the same range in another run
+    assert _windows(spark, stored) == expected
 
 
 def test_keyless_and_rejected_records_do_not_move_stream_time(spark):

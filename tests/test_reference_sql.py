@@ -79,6 +79,14 @@ JOBS = {
     "sensor_status": monitoring.sensor_status,
     "site_heat_report": monitoring.site_heat_report,
     "unusual_windows": monitoring.unusual_windows,
+    "alert_notifications": monitoring.alert_notifications,
+    "sensor_key_repair": monitoring.sensor_key_repair,
+    "sensor_calibration_offsets": monitoring.sensor_calibration_offsets,
+    "nightly_history_load": monitoring.nightly_history_load,
+    "sensor_record_lookup": monitoring.sensor_record_lookup,
+    "stream_final_windows": streams.stream_final_windows,
+    "stream_after_backfill": streams.stream_after_backfill,
+    "stopped_job_windows": streams.stopped_job_windows,
     "stream_window_average_exact": streams.stream_window_average_exact,
     "stream_resume": streams.stream_resume,
     "stream_fanout": streams.stream_fanout,
