@@ -2,10 +2,11 @@
 
 One classifier sees the text (hashed pairs of bytes), the other the page's
 metadata: source, language and layout figures.  Both start from the labelled
-documents.  In each round a classifier labels the unlabelled documents it is
-surest of, and the other one learns from them.  The views' scores are calibrated
-and combined on labelled documents that neither was trained on, and the result
-scores the whole corpus.
+documents.  In each round both classifiers judge every unlabelled document of the
+corpus, and each learns from a choice of those the other one is sure of, spread
+over sources and languages.  The views' scores are calibrated and combined on
+labelled documents that neither was trained on, and the result scores the whole
+corpus.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.settings import materialize
 from sensorflow.shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -28,6 +30,12 @@ TEXT_FEATURES = 1024
 NAME_FEATURES = 64
 # Bytes below which a text says little about its quality.
 SHORT = 30
+# Rows that are turned into doubles at once when a classifier is fitted.
+FITTED_ROWS = 1024
+# How sure a classifier must be of a document to teach it to the other one.
+SURE = 0.95
+# Documents of one source, language and label that can be taught at most.
+PLACES = 256
 CLASSES = ("letter", "capital", "digit", "space", "line", "symbol", "foreign")
 
 
@@ -82,15 +90,19 @@ def fit_logistic(
 ) -> np.ndarray:
     """Logistic regression by Newton's method.  With ``balanced``, both classes
     weigh the same; otherwise the result is calibrated to their shares."""
-    x = np.c_[features, np.ones(len(features))].astype(np.float64)
     weight = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((1 - labels).sum(), 1))
     weight = weight if balanced else np.full(len(labels), 1 / len(labels))
-    penalty = np.r_[np.full(x.shape[1] - 1, ridge), 1e-9]
-    w = np.zeros(x.shape[1])
+    penalty = np.r_[np.full(features.shape[1], ridge), 1e-9]
+    w = np.zeros(features.shape[1] + 1)
     for _ in range(steps):
-        p = _chance(x @ w)
-        slope = x.T @ (weight * (p - labels)) + penalty * w
-        curve = (x * (weight * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + np.diag(penalty)
+        slope, curve = penalty * w, np.diag(penalty)
+        # A few rows at a time, so that the driver holds the features once.
+        for at in range(0, len(features), FITTED_ROWS):
+            part = slice(at, at + FITTED_ROWS)
+            x = np.c_[features[part], np.ones(len(features[part]))].astype(np.float64)
+            p = _chance(x @ w)
+            slope += x.T @ (weight[part] * (p - labels[part]))
+            curve += (x * (weight[part] * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x
         step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-4:
@@ -106,47 +118,44 @@ def _logit(features: np.ndarray, w: np.ndarray) -> np.ndarray:
     return features @ w[:-1] + w[-1]
 
 
-def co_train(text: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = 4, share: float = 0.1) -> Model:
-    """Train both views.  ``labels`` is 1, 0, or -1 where unknown.
+class Examples(NamedTuple):
+    """Features of both views, and the documents' labels."""
 
-    A fifth of the labelled rows is kept for combining the views.  In each round
-    a view passes on the labels of up to ``share`` of the unlabelled rows, those
-    it is surest of and at least 95% sure of.
-    """
-    known = np.flatnonzero(labels >= 0)
-    held = known[::5]
-    views = (text, metadata)
-    taught = [np.where(np.isin(np.arange(len(labels)), held), -1, labels) for _ in views]
-    free = labels < 0
-    models = []
-    for turn in range(rounds + 1):
-        models = [fit_logistic(v[t >= 0], t[t >= 0]) for v, t in zip(views, taught, strict=True)]
-        if turn == rounds:
-            break
-        for teacher, pupil in ((0, 1), (1, 0)):
-            open_ = np.flatnonzero(free & (taught[pupil] < 0))
-            sure = _chance(_logit(views[teacher][open_], models[teacher]))
-            best = np.argsort(-np.abs(sure - 0.5), kind="stable")[: int(share * free.sum())]
-            best = best[np.abs(sure[best] - 0.5) >= 0.45]
-            taught[pupil][open_[best]] = sure[best] > 0.5
-    both = np.stack([_logit(v[held], m) for v, m in zip(views, models, strict=True)], axis=1)
-    return Model(*models, fit_logistic(both, labels[held], ridge=1e-2, balanced=False))
-
-
-def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Model | None:
-    """Fit on at most ``sample`` labelled and ``sample`` unlabelled documents,
-    chosen by a hash of the id.
-
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); ids with null or
-    contradicting labels count as unlabelled.  None if either class is missing.
+    text: np.ndarray
+    metadata: np.ndarray
+    labels: np.ndarray
+
+
+def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, taught: int = 4000, rounds: int = 2) -> Model | None:
+    """Fit on at most ``sample`` labelled documents, chosen by a hash of the id, and in
+    each round on at most ``taught`` that the classifiers taught each other.
+
+    A fifth of the labelled documents is kept for combining the views.  ``labels``
+    has ``doc_id`` and ``quality`` (1 good, 0 bad); ids with null or contradicting
+    labels count as unlabelled.  None if either class is missing.
     """
     clear = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("other"))
     clear = clear.where("quality = other and quality in (0, 1)").select("doc_id", "quality")
-    ids = docs.select("doc_id").where("doc_id is not null").distinct().join(clear, "doc_id", "left")
     order = F.xxhash64("doc_id", F.lit(42))
-    chosen = ids.where("quality is not null").orderBy(order).limit(sample).unionByName(
-        ids.where("quality is null").orderBy(order).limit(sample)
-    )
+    known = _examples(docs, clear.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(order).limit(sample))
+    # Combining the views needs both classes among every fifth labelled row.
+    if not {0, 1} <= set(known.labels[::5]):
+        return None
+    held = np.arange(len(known.labels)) % 5 == 0
+    own = Examples(*(part[~held] for part in known))
+    free = docs.where("doc_id is not null").join(clear, "doc_id", "left_anti")
+    views = [fit_logistic(view, own.labels) for view in own[:2]]
+    for _ in range(rounds):
+        sure = _sure_documents(free, views, taught)
+        for pupil, teacher in enumerate(("metadata", "text")):
+            lesson = _examples(docs, sure.where(F.col("teacher") == teacher).select("doc_id", "quality"))
+            views[pupil] = fit_logistic(np.concatenate([own[pupil], lesson[pupil]]), np.concatenate([own.labels, lesson.labels]))
+    both = np.stack([_logit(view[held], w) for view, w in zip(known[:2], views, strict=True)], axis=1)
+    return Model(*views, fit_logistic(both, known.labels[held], ridge=1e-2, balanced=False))
+
+
+def _examples(docs: DataFrame, chosen: DataFrame) -> Examples:
+    """The features of a bounded choice of documents (``doc_id``, ``quality``)."""
 
     def features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,14 +169,36 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000) -> Mod
     rows = (
         picked.mapInArrow(features, "doc_id long, quality int, text binary, metadata binary")
         .groupBy("doc_id", "quality").agg(F.min(F.struct("text", "metadata")).alias("f")).orderBy("doc_id")
-        .select(F.coalesce("quality", F.lit(-1)).alias("quality"), "f.*").toPandas()
+        .select("quality", "f.*").toArrow()
     )
-    known = rows["quality"].to_numpy()
-    # Combining the views needs both classes among every fifth labelled row.
-    if not {0, 1} <= set(known[known >= 0][::5]):
-        return None
-    text, metadata = (np.stack([np.frombuffer(b, dtype=np.float32) for b in rows[c]]) for c in ("text", "metadata"))
-    return co_train(text, metadata, known)
+    widths = len(text_features(b"")), len(metadata_features(b"", None, None))
+    views = [np.frombuffer(b"".join(rows.column(n).to_pylist()), np.float32).reshape(-1, w) for n, w in zip(("text", "metadata"), widths, strict=True)]
+    return Examples(*views, rows.column("quality").to_numpy())
+
+
+def _sure_documents(docs: DataFrame, views: list[np.ndarray], taught: int) -> DataFrame:
+    """Documents that one view is sure of: ``doc_id``, ``teacher`` and ``quality``.
+
+    All of ``docs`` are judged.  Of each source, language and label up to ``PLACES``
+    are candidates, so a rare kind of document is taught as well as a common one;
+    of these, ``taught`` are taken by a hash of the id.
+    """
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            chances = [[_chance(_logit(v, w)) for v, w in zip(_views(r), views, strict=True)] for r in batch.to_pylist()]
+            columns = [pa.array(c) for c in np.array(chances).reshape(-1, 2).T]
+            names = ["doc_id", "source", "lang"]
+            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *columns], names=[*names, "text", "metadata"])
+
+    judged = _inputs(docs).mapInArrow(judge, "doc_id long, source string, lang string, text double, metadata double")
+    chance = F.explode(F.create_map(F.lit("text"), F.col("text"), F.lit("metadata"), F.col("metadata"))).alias("teacher", "chance")
+    sure = judged.select("doc_id", "source", "lang", chance).where(F.abs(F.col("chance") - 0.5) >= SURE - 0.5)
+    number = F.xxhash64("doc_id", F.lit(43))
+    kind = ["teacher", (F.col("chance") > 0.5).cast("int").alias("quality"), "source", "lang", F.pmod(number, F.lit(PLACES)).alias("place")]
+    first = sure.groupBy(*kind).agg(F.min(F.struct(number.alias("number"), "doc_id")).alias("first"))
+    chosen = first.orderBy("first.number", "teacher").limit(taught).select("first.doc_id", "teacher", "quality")
+    return materialize(chosen)
 
 
 def _inputs(docs: DataFrame) -> DataFrame:
