@@ -143,10 +143,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, sample: int = 6000, taught
         return None
     held = np.arange(len(known.labels)) % 5 == 0
     own = Examples(*(part[~held] for part in known))
-    free = docs.where("doc_id is not null").join(clear, "doc_id", "left_anti")
     views = [fit_logistic(view, own.labels) for view in own[:2]]
     for _ in range(rounds):
-        sure = _sure_documents(free, views, taught)
+        sure = _sure_documents(docs, clear, views, taught)
         for pupil, teacher in enumerate(("metadata", "text")):
             lesson = _examples(docs, sure.where(F.col("teacher") == teacher).select("doc_id", "quality"))
             views[pupil] = fit_logistic(np.concatenate([own[pupil], lesson[pupil]]), np.concatenate([own.labels, lesson.labels]))
@@ -176,10 +175,11 @@ def _examples(docs: DataFrame, chosen: DataFrame) -> Examples:
     return Examples(*views, rows.column("quality").to_numpy())
 
 
-def _sure_documents(docs: DataFrame, views: list[np.ndarray], taught: int) -> DataFrame:
-    """Documents that one view is sure of: ``doc_id``, ``teacher`` and ``quality``.
+def _sure_documents(docs: DataFrame, labelled: DataFrame, views: list[np.ndarray], taught: int) -> DataFrame:
+    """Unlabelled documents that one view is sure of: ``doc_id``, ``teacher`` and ``quality``.
 
-    All of ``docs`` are judged.  Of each source, language and label up to ``PLACES``
+    All of ``docs`` are judged, and the labelled ones left out afterwards, when there
+    are no texts to shuffle.  Of each source, language and label up to ``PLACES``
     are candidates, so a rare kind of document is taught as well as a common one;
     of these, ``taught`` are taken by a hash of the id.
     """
@@ -191,9 +191,10 @@ def _sure_documents(docs: DataFrame, views: list[np.ndarray], taught: int) -> Da
             names = ["doc_id", "source", "lang"]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), *columns], names=[*names, "text", "metadata"])
 
-    judged = _inputs(docs).mapInArrow(judge, "doc_id long, source string, lang string, text double, metadata double")
+    judged = _inputs(docs.where("doc_id is not null")).mapInArrow(judge, "doc_id long, source string, lang string, text double, metadata double")
     chance = F.explode(F.create_map(F.lit("text"), F.col("text"), F.lit("metadata"), F.col("metadata"))).alias("teacher", "chance")
     sure = judged.select("doc_id", "source", "lang", chance).where(F.abs(F.col("chance") - 0.5) >= SURE - 0.5)
+    sure = sure.join(labelled, "doc_id", "left_anti")
     number = F.xxhash64("doc_id", F.lit(43))
     kind = ["teacher", (F.col("chance") > 0.5).cast("int").alias("quality"), "source", "lang", F.pmod(number, F.lit(PLACES)).alias("place")]
     first = sure.groupBy(*kind).agg(F.min(F.struct(number.alias("number"), "doc_id")).alias("first"))
