@@ -46,6 +46,8 @@ def profile_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Environment variable holding the password of the profiles' trust stores.
 TRUSTSTORE_PASSWORD = "TRUSTSTORE_PASSWORD"
+# Environment variables with the login of profiles that use SASL.
+SASL_USERNAME, SASL_PASSWORD, SASL_MECHANISM = "SASL_USERNAME", "SASL_PASSWORD", "SASL_MECHANISM"
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,9 @@ def usable_run(row: Row) -> ProfileRun:
         row["protocol"],
         row["truststore_location"],
         os.environ.get(TRUSTSTORE_PASSWORD),
+        os.environ.get(SASL_USERNAME),
+        os.environ.get(SASL_PASSWORD),
+        os.environ.get(SASL_MECHANISM, "PLAIN"),
         extra={"groupIdPrefix": row["application_id"]},
     )
     return ProfileRun(settings, options)

@@ -55,12 +55,22 @@ def read_topic_archive_stream(
     return reader.parquet(path)
 
 
+def _login(mechanism: str, username: str, password: str) -> str:
+    """The client's login settings for a user name and password."""
+    module = "scram.ScramLoginModule" if mechanism.upper().startswith("SCRAM-") else "plain.PlainLoginModule"
+    name, secret = (v.replace("\\", "\\\\").replace('"', '\\"') for v in (username, password))
+    return f'org.apache.kafka.common.security.{module} required username="{name}" password="{secret}";'
+
+
 def kafka_options(
     bootstrap_servers: str,
     topic: str = DEFAULT_TOPIC,
     security_protocol: str = "PLAINTEXT",
     truststore_location: str | None = None,
     truststore_password: str | None = None,
+    sasl_username: str | None = None,
+    sasl_password: str | None = None,
+    sasl_mechanism: str = "PLAIN",
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
     extra: dict[str, str] | None = None,
@@ -68,7 +78,7 @@ def kafka_options(
     """Reader options for one topic over plaintext or TLS, from the earliest offset.
 
     The protocol is normalised (trimmed, upper-cased) and must be a known one;
-    TLS needs a trust store.  ``max_offsets_per_trigger`` bounds a micro-batch,
+    TLS needs a trust store, and SASL a user name and password.  ``max_offsets_per_trigger`` bounds a micro-batch,
     and with it the work a partition's stateful task does per trigger.  ``extra``
     options are passed on as they are: client settings start with ``kafka.``.
     """
@@ -88,6 +98,9 @@ def kafka_options(
             options["kafka.ssl.truststore.password"] = truststore_password
     elif protocol == "SSL":
         raise ValueError("an SSL connection needs a trust store location")
+    if protocol.startswith("SASL_") and sasl_username is not None and sasl_password is not None:
+        options["kafka.sasl.mechanism"] = sasl_mechanism
+        options["kafka.sasl.jaas.config"] = _login(sasl_mechanism, sasl_username, sasl_password)
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
     if extra:

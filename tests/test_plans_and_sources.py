@@ -201,3 +201,14 @@ def test_decode_split_covers_every_record_once_or_stops(spark, tmp_path):
         readings.decode_and_quarantine_tables(
             spark, folder, str(tmp_path / "r2"), str(tmp_path / "d2"), fail_on_error=True
         )
+
+
+def test_sasl_connections_carry_their_login():
+    # Made-up credentials.
+    options = kafka_options("b:1", security_protocol="sasl_plaintext", sasl_username="me", sasl_password='a"b\\c')
+    assert options["kafka.sasl.mechanism"] == "PLAIN"
+    login = options["kafka.sasl.jaas.config"]
+    assert login == 'org.apache.kafka.common.security.plain.PlainLoginModule required username="me" password="a\\"b\\\\c";'
+    scram = kafka_options("b:1", security_protocol="SASL_PLAINTEXT", sasl_username="me", sasl_password="x", sasl_mechanism="SCRAM-SHA-512")
+    assert "scram.ScramLoginModule" in scram["kafka.sasl.jaas.config"]
+    assert not any("sasl" in k for k in kafka_options("b:1", sasl_username="me", sasl_password="x"))
