@@ -2,9 +2,10 @@
 
 A seed is a fixed mask over neighbouring words that ignores some of them.
 Hashes of the masked words of the benchmark and of the corpus are joined; a
-common hash places a benchmark item at one offset of a document, where the two
-are compared word by word.  The masks are chosen so that any 15 words of which
-at most 3 were replaced share a seed with their original.
+common hash places a benchmark item at one offset of a document, where the words
+around the hit are compared.  The masks are chosen so that any 15 words of which
+at most 3 were replaced share a seed with their original.  Items of fewer words
+have masks of their own, which find any 5 words of which one was replaced.
 """
 
 from __future__ import annotations
@@ -21,9 +22,18 @@ from sensorflow.shipping import ship_by_value
 
 ship_by_value(__name__)
 
-MASKS = ("111011", "11111")
+LONG_MASKS = ("111011", "11111")
+SHORT_MASKS = ("1111", "11101", "11011", "10111")
+MASKS = LONG_MASKS + SHORT_MASKS
+# Fewest words of an item that the long masks find, and that any mask does.
+LONG_ITEM, SHORT_ITEM = 15, 5
 MIN_SHARE = 0.8
 WINDOW = 20
+# Words before a block of WINDOW words, and in all, that hold every window with
+# a seed which starts in the block.
+BEFORE, REACH = WINDOW, 3 * WINDOW
+# Hits compared at a time, which bounds a task's memory.
+HITS = 1 << 16
 # Benchmark words held by each task at a time; a larger benchmark takes several passes.
 SLICE_WORDS = 500_000
 SEPARATORS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
@@ -35,14 +45,19 @@ def words(text: str | None) -> list[bytes]:
 
 
 class Index(NamedTuple):
-    """Part of a benchmark: its vocabulary, items and sorted seed hashes."""
+    """Part of a benchmark: its vocabulary, items, sorted seed hashes by mask, and
+    the words of all items with gaps between, in blocks."""
 
     vocabulary: dict[bytes, int]
     item_ids: list
     items: list[np.ndarray]
-    seeds: np.ndarray
-    seed_item: np.ndarray
-    seed_at: np.ndarray
+    seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    words: np.ndarray
+    block_item: np.ndarray
+    block_at: np.ndarray
+    block_start: np.ndarray
+    lengths: np.ndarray
+    tiny: dict[tuple[int, ...], list[int]]
 
 
 def _seeds(ids: np.ndarray, mask: str, number: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,21 +81,39 @@ def build_index(items: list[tuple]) -> Index:
     item_ids, coded = [i for i, _ in items], []
     for _, own in items:
         coded.append(np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in own], dtype=np.int64))
-    found = [(*_seeds(ids, mask, m), i) for i, ids in enumerate(coded) for m, mask in enumerate(MASKS)]
-    seeds = np.concatenate([f[1] for f in found]) if found else np.zeros(0, np.uint64)
-    order = np.argsort(seeds)
-    item = np.concatenate([np.full(len(f[0]), f[2]) for f in found]) if found else seeds.astype(np.int64)
-    at = np.concatenate([f[0] for f in found]) if found else seeds.astype(np.int64)
-    return Index(vocabulary, item_ids, coded, seeds[order], item[order], at[order])
+    gap, tiny = np.full(REACH, -1), {}
+    parts, blocks, start, count = [gap], [], REACH, 0
+    found: dict[int, list[tuple[np.ndarray, np.ndarray, np.ndarray]]] = {}
+    for item, ids in enumerate(coded):
+        if len(ids) < SHORT_ITEM:
+            tiny.setdefault(tuple(ids.tolist()), []).append(item)
+            continue
+        masks = range(len(LONG_MASKS)) if len(ids) >= LONG_ITEM else range(len(LONG_MASKS), len(MASKS))
+        for number in masks:
+            at, value = _seeds(ids, MASKS[number], number)
+            found.setdefault(number, []).append((value, at, count + at // WINDOW))
+        own = [(item, at, start + at) for at in range(0, len(ids), WINDOW)]
+        blocks += own
+        count += len(own)
+        parts += [ids, gap]
+        start += len(ids) + REACH
+    seeds = {}
+    for number, hashes in found.items():
+        value, at, block = map(np.concatenate, zip(*hashes, strict=True))
+        order = np.argsort(value, kind="stable")
+        seeds[number] = value[order], at[order], block[order]
+    block_item, block_at, block_start = np.array(blocks, dtype=np.int64).reshape(-1, 3).T
+    lengths = np.array([len(ids) for ids in coded], dtype=np.int64)
+    joined = np.concatenate(parts).astype(np.int32)
+    return Index(vocabulary, item_ids, coded, seeds, joined, block_item, block_at, block_start, lengths, tiny)
 
 
 def benchmark_slices(benchmark: DataFrame) -> Iterator[Index]:
-    """The benchmark in parts of a bounded size.  Null and short texts, with
-    fewer words than the shortest mask spans, are left out: they are no evidence."""
+    """The benchmark in parts of a bounded size.  Texts without words are left out."""
     held, size = [], 0
     for item_id, text in benchmark.select("item_id", "text").distinct().toLocalIterator():
         own = words(text)
-        if len(own) >= min(map(len, MASKS)):
+        if own:
             held.append((item_id, own))
             size += len(own)
         if size >= SLICE_WORDS:
@@ -90,40 +123,72 @@ def benchmark_slices(benchmark: DataFrame) -> Iterator[Index]:
         yield build_index(held)
 
 
+def _passages(ids: np.ndarray, starts: np.ndarray, index: Index) -> Iterator[np.ndarray]:
+    """Rows, items, and the positions in ``ids`` where the items would start,
+    that agree in enough words of some window."""
+    around = np.arange(REACH) - BEFORE
+    for number, (seeds, seed_at, seed_block) in index.seeds.items():
+        place, value = _seeds(ids, MASKS[number], number)
+        low, high = (np.searchsorted(seeds, value, side) for side in ("left", "right"))
+        place, low, many = place[high > low], low[high > low], (high - low)[high > low]
+        ends = np.cumsum(many)
+        for first in range(0, int(many.sum()), HITS):
+            hit = np.arange(first, min(first + HITS, ends[-1]))
+            at = np.searchsorted(ends, hit, "right")
+            seed = low[at] + hit - ends[at] + many[at]
+            # Neighbouring seeds of one alignment are compared once.
+            block, inside = seed_block[seed], seed_at[seed] % WINDOW
+            start, block = np.divmod(np.unique((place[at] - inside) * len(index.block_at) + block), len(index.block_at))
+            same = index.words[index.block_start[block][:, None] + around] == ids[start[:, None] + around]
+            sums = np.cumsum(same, axis=1, dtype=np.int16)
+            most = np.maximum(sums[:, WINDOW - 1], (sums[:, WINDOW:] - sums[:, :-WINDOW]).max(axis=1))
+            item = index.block_item[block]
+            near = most >= MIN_SHARE * np.minimum(WINDOW, index.lengths[item])
+            # A block with a seed in a text starts fewer than WINDOW words before it.
+            row = np.searchsorted(starts, start + WINDOW - 1, "right") - 1
+            yield np.stack([row, item, start - index.block_at[block]])[:, near]
+
+
+def _coded(texts: Iterable[str | None], index: Index) -> tuple[np.ndarray, np.ndarray, list[tuple[int, int]]]:
+    """Word numbers of all texts with gaps between, where each text starts, and
+    ``(row, item)`` of texts that are an item too short for seeds."""
+    gap = np.zeros(REACH, dtype=np.int64)
+    parts, starts, at, tiny = [gap], [], REACH, []
+    for row, text in enumerate(texts):
+        own = words(text)
+        ids = np.fromiter(map(index.vocabulary.get, own, repeat(0)), np.int64, len(own))
+        if len(own) < SHORT_ITEM:
+            tiny += [(row, item) for item in index.tiny.get(tuple(ids.tolist()), ())]
+        starts.append(at)
+        parts += [ids, gap]
+        at += len(own) + REACH
+    return np.concatenate(parts), np.array([*starts, at]), tiny
+
+
+def leaking_rows(texts: Iterable[str | None], index: Index) -> set[int]:
+    """The rows whose texts repeat a passage of any item."""
+    ids, starts, tiny = _coded(texts, index)
+    rows = {row for row, _ in tiny}
+    for row, _, _ in _passages(ids, starts, index):
+        rows.update(row.tolist())
+    return rows
+
+
 def leaks_in(texts: Iterable[str | None], index: Index) -> Iterator[tuple[int, int, int, int, int]]:
     """``(row, item, first word, words compared, words equal)`` of each item
     that a text repeats.  The first word is negative where the text starts
     inside the item."""
-    gap = np.zeros(max(map(len, MASKS)), dtype=np.int64)
-    parts, starts, at = [], [], 0
-    for text in texts:
-        own = words(text)
-        starts.append(at)
-        parts += [np.fromiter(map(index.vocabulary.get, own, repeat(0)), np.int64, len(own)), gap]
-        at += len(own) + len(gap)
-    if not parts:
-        return
-    ids, starts = np.concatenate(parts), np.array([*starts, at])
-    hits = []
-    for number, mask in enumerate(MASKS):
-        place, value = _seeds(ids, mask, number)
-        low, high = (np.searchsorted(index.seeds, value, side) for side in ("left", "right"))
-        many = high - low
-        place, low, many = place[many > 0], low[many > 0], many[many > 0]
-        seed = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
-        row = np.searchsorted(starts, place, "right") - 1
-        hits.append(np.stack([np.repeat(row, many), index.seed_item[seed], np.repeat(place, many) - index.seed_at[seed]]))
-    best: dict[tuple[int, int], tuple[float, int, int, int]] = {}
-    for row, item, offset in np.unique(np.concatenate(hits, axis=1), axis=1).T.tolist():
+    ids, starts, tiny = _coded(texts, index)
+    for row, item in tiny:
+        yield row, item, 0, len(index.items[item]), len(index.items[item])
+    placed = {found for part in _passages(ids, starts, index) for found in zip(*part.tolist(), strict=True)}
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
+    for row, item, offset in placed:
         own = index.items[item]
-        first, end = max(offset, starts[row]), min(offset + len(own), starts[row + 1] - len(gap))
-        equal = np.zeros(len(own), dtype=np.int64)
-        equal[first - offset : end - offset] = ids[first:end] == own[first - offset : end - offset]
-        width = min(WINDOW, len(own))
-        sums = np.cumsum(np.r_[0, equal])
-        if (sums[width:] - sums[:-width]).max() >= MIN_SHARE * width:
-            found = (int(equal.sum()), offset - int(starts[row]), int(end - first))
-            best[row, item] = max(best.get((row, item), found), found)
+        first, end = max(offset, int(starts[row])), min(offset + len(own), int(starts[row + 1]) - REACH)
+        equal = int((ids[first:end] == own[first - offset : end - offset]).sum())
+        found = (equal, offset - int(starts[row]), end - first)
+        best[row, item] = max(best.get((row, item), found), found)
     for (row, item), (same, offset, compared) in best.items():
         yield row, item, offset, compared, same
 
@@ -133,7 +198,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     benchmark item of which a document repeats a passage.
 
     A passage is the whole item or any 20 of its words in a row, with at least
-    80% of them in place.  Null and empty texts hold none.
+    80% of them in place.  An item of fewer than five words is no evidence
+    inside a text, and counts where a text is nothing else.  Null and empty texts
+    hold none.
     """
     found = None
     for index in benchmark_slices(benchmark):
@@ -167,7 +234,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 for at in range(0, batch.num_rows, 1024):
                     part = batch.slice(at, 1024)
                     keep = np.ones(part.num_rows, dtype=bool)
-                    keep[[r[0] for r in leaks_in(part.column(text).to_pylist(), index)]] = False
+                    keep[list(leaking_rows(part.column(text).to_pylist(), index))] = False
                     yield part.filter(pa.array(keep))
 
         text_at = docs.columns.index("text")
