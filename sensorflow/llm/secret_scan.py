@@ -14,7 +14,9 @@ compression dictionary's is.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -38,6 +40,11 @@ SENSITIVE = re.compile(r"auth|bearer|credential|key|passphrase|passw(?:or)?d|pri
 REACH = 64
 RUN = re.compile(r"[A-Za-z0-9+/_=-]+")
 TOKEN = re.compile(r"(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+# Letters alone are a candidate where upper and lower case alternate as in random
+# text: on average every second letter, against every fifth or so in joined words.
+LETTERS = re.compile(r"[A-Za-z+/_=-]{16,}")
+CASE_CHANGE = re.compile(r"[a-z](?=[A-Z])|[A-Z](?=[a-z])")
+MIN_CASE_CHANGES = 0.35
 # A key goes on over lines, or escaped line ends, with nothing else between.
 WRAPPED = re.compile(r"(?:[ \t\r]*\n\s*|\\n)(?=[A-Za-z0-9+/_=-]{16,}[ \t\r]*(?:\n|\\n|\Z))")
 AROUND = 200
@@ -58,6 +65,24 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def looks_random(run: str) -> bool:
+    """Whether a run of token characters is worth measuring."""
+    if TOKEN.fullmatch(run):
+        return True
+    return bool(LETTERS.fullmatch(run)) and len(CASE_CHANGE.findall(run)) >= MIN_CASE_CHANGES * len(run)
+
+
+def text_around(text: str, start: int, end: int) -> tuple[str, str]:
+    """Up to ``AROUND`` characters on each side, without tokens cut in two."""
+    low, high = max(0, start - AROUND), min(len(text), end + AROUND)
+    if low and RUN.match(text[low - 1]) and (cut := RUN.match(text, low, start)):
+        low = cut.end()
+    if high < len(text) and RUN.match(text[high]):
+        while high > end and RUN.match(text[high - 1]):
+            high -= 1
+    return text[low:start], text[end:high]
+
+
 def candidates(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
     """Tokens in a sensitive context outside ``spans``, with the text around.
 
@@ -70,7 +95,7 @@ def candidates(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
         at, end, wrapped = max(at, word.start()), word.end() + REACH, None
         while run := RUN.search(text, at, end):
             start, at = run.start(), RUN.match(text, run.start()).end()
-            if TOKEN.match(text, start):
+            if looks_random(text[start:at]):
                 if not wrapped:
                     keys.append([])
                 keys[-1].append((start, at))
@@ -80,23 +105,29 @@ def candidates(text: str, spans: list[tuple[str, int, int]]) -> list[dict]:
                     end = max(end, at + 1)
             else:
                 wrapped = None
-    return [
-        {"start": start, "end": end, "before": text[max(0, key[0][0] - AROUND) : key[0][0]], "token": text[start:end],
-         "after": text[key[-1][1] : key[-1][1] + AROUND]}
-        for key in keys
-        for start, end in key
-        if all(end <= s or e <= start for _, s, e in spans)
-    ]
+    # Spans are in order of their starts, so those that start before a token's end
+    # overlap it if the furthest of their ends lies behind its start.
+    starts, ends = [s for _, s, _ in spans], list(accumulate((e for *_, e in spans), max, initial=0))
+    out = []
+    for key in keys:
+        free = [(start, end) for start, end in key if ends[bisect_left(starts, end)] <= start]
+        if free:
+            before, after = text_around(text, key[0][0], key[-1][1])
+            out += [{"start": s, "end": e, "before": before, "token": text[s:e], "after": after} for s, e in free]
+    return out
 
 
 def novelty(candidate: dict, dictionary: zstandard.ZstdCompressionDict) -> float:
     """Marginal compressed bytes of a token per byte of its length.
 
+    Other copies of the token in the text around it don't make it less secret and
+    are taken out first.
     A token longer than the text around it is as novel as its most novel part,
     as even random letters compress a little in bulk.
     """
     press = zstandard.ZstdCompressor(level=9, dict_data=dictionary)
-    around, token = (candidate["before"], candidate["after"]), candidate["token"]
+    token = candidate["token"]
+    around = [candidate[side].replace(token, "") for side in ("before", "after")]
     alone = len(press.compress("".join(around).encode("utf-8", "replace")))
     last = max(0, len(token) - AROUND)
     parts = (token[at : at + AROUND] for at in (*range(0, last, AROUND), last))
