@@ -11,6 +11,7 @@ again with their vectors, whose cosine in double precision decides.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,9 @@ from sensorflow.shipping import ship_by_value
 
 ship_by_value(__name__)
 
+# Different vectors of one length that are compared pair by pair, in one task.
+FEW = 1024
+
 
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: finite components, not all zero."""
@@ -62,25 +66,29 @@ def near_embeddings(
     the smallest id connected by such links, and ``kept``.
 
     Null and zero vectors, and those with null or non-finite components, link
-    with nothing, as do vectors of another length than most.  Equal vectors are
-    compared once and counted as often as they occur.  The rotation is fitted
-    on at most ``fit_rows`` vectors; all of them are indexed and compared.
+    with nothing, and vectors of different lengths don't link.  Equal vectors are
+    compared once and counted as often as they occur.  Each length has a rotation
+    of its own, fitted on at most ``fit_rows`` vectors; all of them are indexed and
+    compared.  Beside the commonest length, those of at most ``FEW`` different
+    vectors are compared pair by pair, so that odd rows don't each take an index.
     """
     rows = materialize(
         vectors.select("vec_id", F.when(usable(F.col("embedding")), F.col("embedding")).alias("vector"))
         .withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
     )
-    usual = rows.where("vector is not null").groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    dims = usual[0] if usual else 0
     classes = materialize(
-        rows.where(F.size("vector") == dims).groupBy("node")
+        rows.where("vector is not null").groupBy("node")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"), F.any_value("vector").alias("vector"))
     )
-    sample = classes.orderBy("node").limit(fit_rows).select("vector").toPandas()["vector"]
-    links, edges = _linked(classes, np.stack(sample), threshold, tables) if len(sample) else (None, None)
-    if links is None:
-        alone = F.lit(0).cast("long").alias("n_links")
-        return rows.select("vec_id", alone, F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    lengths = classes.groupBy(F.size("vector").alias("dims")).count().orderBy(F.desc("count"), "dims").collect()
+    few = [r.dims for r in lengths[1:] if r["count"] <= FEW]
+    found = [_linked_few(classes, few, threshold)] if few or not lengths else []
+    for dims in (r.dims for r in lengths if r.dims not in few):
+        same = classes.where(F.size("vector") == dims)
+        sample = same.orderBy("node").limit(fit_rows).select("vector").toPandas()["vector"]
+        found.append(_linked(same, np.stack(sample), threshold, tables))
+    found = reduce(DataFrame.unionByName, found)
+    links, edges = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n")), found.select("a", "b")
     groups = connected_components(edges)
     grouped = classes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     first = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -94,8 +102,22 @@ def near_embeddings(
     )
 
 
-def _linked(classes: DataFrame, sample: np.ndarray, threshold: float, tables: int) -> tuple[DataFrame, DataFrame]:
-    """Links per distinct vector, weighted by copies, and links that connect them."""
+def _linked_few(classes: DataFrame, lengths: list[int], threshold: float) -> DataFrame:
+    """What ``_linked`` returns, by comparing all vectors of each of ``lengths``."""
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        vector, node, copies = unit(np.stack(frame["vector"])), frame["node"].to_numpy(), frame["copies"].to_numpy()
+        left, right = np.nonzero(np.triu(vector @ vector.T >= threshold, 1))
+        ends = {"a": np.r_[node[left], node[right]], "b": np.r_[node[right], node[left]]}
+        return pd.DataFrame({**ends, "n": np.r_[copies[right], copies[left]]})
+
+    few = classes.where(F.size("vector").isin(lengths))
+    return materialize(few.groupBy(F.size("vector")).applyInPandas(compare, "a long, b long, n long"))
+
+
+def _linked(classes: DataFrame, sample: np.ndarray, threshold: float, tables: int) -> DataFrame:
+    """Links ``(a, b, n)`` between distinct vectors of one length: those that
+    connect them, and the sums by ``a`` of ``n``, the links weighted by copies."""
     length = min(64, sample.shape[1])
     mean, projection = fit_rotation(unit(sample), length)
     cuts = [length * t // tables for t in range(tables + 1)]
@@ -160,5 +182,4 @@ def _linked(classes: DataFrame, sample: np.ndarray, threshold: float, tables: in
     runs = into_runs(placed.withColumn("bucket", F.xxhash64("table", "cell")).drop("cell"))
     schema = runs.schema
     kept = runs.mapInPandas(promising, schema).join(classes.select("node", "copies", "vector"), "node")
-    found = materialize(kept.repartition(*RUN).sortWithinPartitions(*RUN).mapInPandas(rerank, "a long, b long, n long"))
-    return found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n")), found.select("a", "b")
+    return materialize(kept.repartition(*RUN).sortWithinPartitions(*RUN).mapInPandas(rerank, "a long, b long, n long"))
