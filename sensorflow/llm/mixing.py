@@ -67,12 +67,13 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, target: float) -> tuple[in
     # One document of each size less than its share leaves the table room to fit.
     extra = np.where(sizes > 0, np.clip(np.floor(share).astype(np.int64) - 1, 0, counts), 0)
     left -= int((extra * sizes).sum())
-    for i in np.argsort(extra - share, kind="stable"):
-        if left <= TABLE_WORDS:
-            break
-        more = min(int(counts[i] - extra[i]), 1) if sizes[i] <= left and sizes[i] else 0
-        extra[i] += more
-        left -= more * int(sizes[i])
+    before = None
+    while left > TABLE_WORDS and left != before:
+        before = left
+        for i in np.argsort(extra - share, kind="stable"):
+            if left > TABLE_WORDS and 0 < sizes[i] <= left and extra[i] < counts[i]:
+                extra[i] += 1
+                left -= int(sizes[i])
     # Bit b of a table row is set when the items so far can sum to b words.
     reach, rows = 1, []
     mask = (1 << left + 1) - 1
