@@ -132,12 +132,13 @@ def _descend(docs: DataFrame, level: list, node: str, keys: list[Column]) -> Dat
 
 
 def shard_documents(docs: DataFrame, shards: int = 8, column: str = "shard") -> DataFrame:
-    """``docs`` with the number of its shard, 0 to ``shards - 1``.
+    """``docs`` with the number of its shard, 0 to ``shards - 1``, in ``column``,
+    which gets leading underscores where ``docs`` has a column of that name.
 
     Null texts weigh one byte.  An empty table stays empty.  Shards differ in
     bytes by the tolerance and by at most the largest document.
     """
-    docs = docs.drop(column)
+    (column,) = unused_names(docs, column)
     keys = unused_names(docs, "key_bytes", "key_lines", "key_foreign")
     keyed = docs.select("*", *[k.alias(n) for k, n in zip(metadata_keys(docs), keys, strict=True)], F.lit(0).alias(column))
     points = keyed.select(byte_size(keyed["text"]).alias("bytes"), *[F.col(n).alias(f"k{i}") for i, n in enumerate(keys)])
