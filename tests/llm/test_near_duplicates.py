@@ -77,3 +77,23 @@ def test_embedding_links_equal_brute_force(spark):
     assert {r.vec_id: r.component_id for r in got} == {i: root.get(i, i) for i in range(len(vectors))}
     assert near_embeddings(rows.where("vec_id = 152")).first()[1:] == (0, 152, True)
     assert near_embeddings(rows.where("false")).count() == 0
+
+
+def test_embeddings_of_every_length_are_compared(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    vectors = []
+    for length, many in ((16, 90), (24, 60), (5, 12)):
+        centres = rng.standard_normal((many // 3, length))
+        vectors += [(centres[i % len(centres)] + 0.02 * rng.standard_normal(length)).tolist() for i in range(many)]
+    rows = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+
+    def near(i, j):
+        a, b = np.array(vectors[i]), np.array(vectors[j])
+        return len(a) == len(b) and a @ b >= 0.95 * np.linalg.norm(a) * np.linalg.norm(b)
+
+    want = components(list(range(len(vectors))), near)
+    assert len(set(want.values())) < len(vectors)
+    for few in (1024, 20):  # the second length is compared pair by pair, then indexed
+        monkeypatch.setattr("sensorflow.llm.embeddings.FEW", few)
+        got = {r.vec_id: r.component_id for r in near_embeddings(rows).collect()}
+        assert got == {i: want.get(i, i) for i in range(len(vectors))}
