@@ -88,12 +88,15 @@ def _bind_field(as_text: Column, as_number: Column, last_is_quoted: Column) -> C
     )
 
 
-def _decide(parsed: Column) -> Column:
+def _decide(parsed: Column, ignore_unknown: bool) -> Column:
     """The bound struct from one row's parses (``text``, ``number``, ``types``, ``names``, ``absent``)."""
     as_text, as_number, names = parsed["text"], parsed["number"], parsed["names"]
     bound = {f: _bind_field(as_text[f], as_number[f], F.coalesce(parsed["types"][f] == "STRING", F.lit(False))) for f in PAYLOAD_FIELDS}
     known = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
-    has_unknown = F.size(F.array_except(F.coalesce(names, F.array().cast("array<string>")), known)) > 0
+    if ignore_unknown:
+        has_unknown = ~F.array_contains(names, "temperature")
+    else:
+        has_unknown = F.size(F.array_except(F.coalesce(names, F.array().cast("array<string>")), known)) > 0
     reason = (
         F.when(parsed["absent"], F.lit("null_payload"))
         .when(as_text.isNull() | as_text[_CORRUPT].isNotNull() | names.isNull(), F.lit("malformed"))
@@ -108,7 +111,7 @@ def _decide(parsed: Column) -> Column:
     )
 
 
-def decode_payload(value_text: Column | str) -> Column:
+def decode_payload(value_text: Column | str, ignore_unknown: bool = False) -> Column:
     """Bind a payload (as text) to ``struct<temperature INT, humidity INT, reason STRING>``.
 
     When ``reason`` is set, ``temperature`` and ``humidity`` are NULL.  The
@@ -116,6 +119,9 @@ def decode_payload(value_text: Column | str) -> Column:
     payload goes through the full rules; its parses are bound to one
     lambda variable, so each runs once per row however often the rules refer
     to it.
+
+    With ``ignore_unknown``, other fields are no reason to reject a payload that
+    has a ``temperature``; one of another shape without it is an ``unknown_field``.
     """
     value = F.col(value_text) if isinstance(value_text, str) else value_text
     # In the usual shape the temperature sits between the first ':' and the
@@ -136,5 +142,5 @@ def decode_payload(value_text: Column | str) -> Column:
         value.isNull().alias("absent"),
         F.struct(*[F.schema_of_variant(typed[f]).alias(f) for f in PAYLOAD_FIELDS]).alias("types"),
     )
-    general = F.transform(F.array(parsed), _decide)[0]
+    general = F.transform(F.array(parsed), lambda p: _decide(p, ignore_unknown))[0]
     return F.when(value.rlike(_PLAIN_PAYLOAD), plain).otherwise(general)

@@ -12,6 +12,7 @@ from sensorflow.operators import fleet as G
 from sensorflow.operators import monitoring as M
 from sensorflow.operators import windows as W
 from sensorflow.operators.history import load_windows, stored_windows
+from sensorflow.operators.replay import add_rejects, corrected_windows, recovered_readings, replay_rejects
 from sensorflow.plans import bookkeeping, reports, stages
 from sensorflow.plans.stages import DEFAULT
 from sensorflow.settings import JobSettings, scratch_folder, table_path
@@ -45,6 +46,14 @@ def late_alert_corrections(spark: SparkSession, tables_dir: str, s: JobSettings
     return M.late_alert_corrections(stages.judged(spark, tables_dir, s), s.threshold)
 
 
+def reject_replay(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
+    """Recover readings rejected for fields that producers added, and correct the windows that missed them."""
+    table = scratch_folder(spark, "dead-letter")
+    add_rejects(D.rejects(stages.rejected(spark, tables_dir, s)), table)
+    replay_rejects(spark, table)
+    return corrected_windows(stages.keyed(spark, tables_dir, s), recovered_readings(spark, table), s)
+
+
 def restart_double_counts(spark: SparkSession, tables_dir: str, s: JobSettings = DEFAULT) -> DataFrame:
     """Windows that counting records again after the averaging group's rewinds would distort."""
     rewinds = bookkeeping.commit_rewinds(spark, tables_dir).where(

@@ -585,6 +585,26 @@ FROM (SELECT key, window_start, count(*) AS c, CAST(CAST(sum(temperature) AS BIG
       FROM judged GROUP BY ALL) f
 LEFT JOIN windows w ON w.key = f.key AND w.window_start = f.window_start
 WHERE (f.a > 23) <> coalesce(w.avg_temperature > 23, false)""",
+    "reject_replay": _with(
+        DECODED,
+        judged(),
+        WINDOWS,
+        """
+gained AS (
+  SELECT r.key, make_timestamp(r.start_us) AS window_start, count(*) AS n, CAST(sum(r.t0) AS BIGINT) AS s
+  FROM (SELECT *, us - (((us % 60000000) + 60000000) % 60000000) AS start_us FROM decoded
+        WHERE reason = 'unknown_field' AND key IS NOT NULL AND list_contains(names, 'temperature')
+              AND t0 IS NOT NULL AND h0 IS NOT NULL) r
+  ASOF LEFT JOIN judged j ON j.partition = r.partition AND r."offset" > j."offset"
+  WHERE j.stream_us IS NULL OR r.start_us + 60000000 > j.stream_us - 60000000
+  GROUP BY ALL
+)""",
+    )
+    + """SELECT *, CASE WHEN corrected_avg > 23 AND NOT coalesce(reported_avg > 23, false) THEN 'raise'
+                WHEN reported_avg > 23 AND corrected_avg <= 23 THEN 'withdraw' END AS correction
+FROM (SELECT key, window_start, n AS recovered, avg_temperature AS reported_avg,
+             CAST((s + coalesce(temp_sum, 0)) // (n + coalesce(temp_count, 0)) AS DOUBLE) AS corrected_avg
+      FROM gained LEFT JOIN windows USING (key, window_start))""",
     "restart_double_counts": _with(
         DECODED,
         judged(),

@@ -74,6 +74,7 @@ JOBS = {
     "peak_open_windows": reports.peak_open_windows,
     "firmware_quality": monitoring.firmware_quality,
     "late_alert_corrections": monitoring.late_alert_corrections,
+    "reject_replay": monitoring.reject_replay,
     "restart_double_counts": monitoring.restart_double_counts,
     "sensor_gap_heartbeats": monitoring.sensor_gap_heartbeats,
     "sensor_status": monitoring.sensor_status,
