@@ -32,18 +32,22 @@ def _paths(table: str) -> tuple[str, str]:
     return os.path.join(table, "windows"), os.path.join(table, "progress")
 
 
-def judge_increment(keyed: DataFrame, progress: DataFrame, s: JobSettings) -> DataFrame:
-    """The keyed readings that no earlier run merged, each once, with their window,
-    stream time and acceptance; stream time goes on from ``progress``, which is
-    joined as it is (see :func:`broadcast_if_small`)."""
+def fresh_readings(keyed: DataFrame, progress: DataFrame) -> DataFrame:
+    """The keyed readings that no earlier run merged, each once, with the stream time
+    that ``progress`` had reached.  It is joined as it is (see :func:`broadcast_if_small`)."""
     carried = progress.select(
         "partition", F.col("stream_time").alias("_carried_time"), F.col("last_offset").alias("_merged_to")
     )
     fresh = keyed.join(carried, "partition", "left").where(
         F.col("_merged_to").isNull() | (F.col("offset") > F.col("_merged_to"))
     )
-    once = fresh.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
-    timed = running_aggregates(once, ["partition"], [("_run_max", "max", "event_time")])
+    return fresh.repartition("partition", OFFSET_BLOCK).dropDuplicates(["partition", OFFSET_BLOCK, "offset"])
+
+
+def judge_fresh(fresh: DataFrame, s: JobSettings) -> DataFrame:
+    """Fresh readings with their window, stream time and acceptance.  Reads them twice,
+    with different columns."""
+    timed = running_aggregates(fresh, ["partition"], [("_run_max", "max", "event_time")])
     timed = timed.withColumn("stream_time", F.greatest("_run_max", "_carried_time"))
     assigned = W.tumbling_assign(timed.drop("_run_max", "_carried_time", "_merged_to"), s.window_minutes)
     return assigned.withColumn("accepted", micros_between("window_end", "stream_time") > F.lit(-s.grace_micros))
@@ -67,7 +71,7 @@ def merge_increment(spark: SparkSession, records: DataFrame, table: str, run: in
     else:
         progress = spark.createDataFrame([], PROGRESS_SCHEMA)
     keyed = D.keyed_readings(D.temperature_projection(D.payload_decode(D.record_decode(records))))
-    judged = judge_increment(keyed, broadcast_if_small(progress), s)
+    judged = judge_fresh(fresh_readings(keyed, broadcast_if_small(progress)), s)
     load_windows(W.window_sum_count(W.accepted_readings(judged)), windows, f"run-{run}")
     sinks.write_batch(reached(judged, progress), stored, run)
 

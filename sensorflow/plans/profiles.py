@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -50,6 +51,12 @@ TRUSTSTORE_PASSWORD = "TRUSTSTORE_PASSWORD"
 SASL_USERNAME, SASL_PASSWORD, SASL_MECHANISM = "SASL_USERNAME", "SASL_PASSWORD", "SASL_MECHANISM"
 
 
+# Profiles whose streams run at the same time, and the offsets of a partition that
+# each of them takes in at once at most.
+STREAMS_AT_ONCE = 4
+REPLAY_OFFSETS = 1 << 22
+
+
 @dataclass(frozen=True)
 class ProfileRun:
     """What a job needs to run as one profile.  Options may hold a password, so they are not shown."""
@@ -110,18 +117,25 @@ def profile_stream_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the averaging stream of every stored profile over the archived topic; report what each produced.
 
     Profiles with a problem are refused before anything starts.  The others
-    share one replay of the archive and have their own sinks and checkpoint.
+    share one replay of the archive, decoded once, and have their own sinks and
+    checkpoint.
     """
     rows = _checked_profiles(spark, tables_dir).orderBy("profile").collect()
     usable = [(row["profile"], usable_run(row)) for row in rows if row["problem"] is None]
     root = scratch_folder(spark, "profile-runs")
     landing = f"{root}/landing"
 
-    def run_all() -> None:
-        for number, (_, run) in enumerate(usable):
-            _start(spark, run, f"{root}/{number}", jobs.topic_stream(spark, landing_glob(landing)), available_now=True)
+    def run_one(number: int) -> None:
+        stream = jobs.decoded_topic_stream(spark, landing_glob(landing))
+        _start(spark, usable[number][1], f"{root}/{number}", stream, available_now=True)
 
-    land_slices(stages.archive(spark, tables_dir), landing, after_each=run_all)
+    topics = {run.settings.topic for _, run in usable}
+    records = stages.archive(spark, tables_dir).where(F.col("topic").isin(*topics))
+    with ThreadPoolExecutor(STREAMS_AT_ONCE) as pool:
+        land_slices(
+            records, landing, after_each=lambda: list(pool.map(run_one, range(len(usable)))),
+            max_offsets=REPLAY_OFFSETS, prepare=jobs.decode_slices,
+        )
     schema = "profile STRING, windows BIGINT, alert_windows BIGINT"
     counts = spark.createDataFrame([], schema)
     for number, (profile, run) in enumerate(usable):

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sensorflow import sinks
 from sensorflow.functions.arithmetic import int_div, truncated_average
-from sensorflow.operators.incremental import PROGRESS_SCHEMA, judge_increment, reached
+from sensorflow.operators.incremental import PROGRESS_SCHEMA, fresh_readings, judge_fresh, reached
 from sensorflow.operators.joins import broadcast_if_small
 from sensorflow.operators.running import running_aggregates
 from sensorflow.settings import JobSettings
@@ -124,7 +124,9 @@ def _advance(readings: DataFrame, state: str, version: int, s: JobSettings, emit
         held, progress = _read(spark, state, version - 1)
         progress = broadcast_if_small(progress)
         held = _split_open(held, progress, s, still_open=True)
-    judged = judge_increment(with_offset_block(readings, s.offsets_per_block), progress, s).persist()
+    # Kept, because judging reads them twice and would decode and shuffle them again.
+    fresh = fresh_readings(with_offset_block(readings, s.offsets_per_block), progress).persist()
+    judged = judge_fresh(fresh, s).persist()
     try:
         new = judged.where("accepted").select(
             *WINDOW, F.col("temperature").cast("bigint").alias("temp_sum"), F.lit(1).cast("bigint").alias("temp_count"), F.col("offset").alias("last_offset")
@@ -138,6 +140,7 @@ def _advance(readings: DataFrame, state: str, version: int, s: JobSettings, emit
         emit(Step(judged, held, *_read(spark, state, version), s), version)
     finally:
         judged.unpersist()
+        fresh.unpersist()
 
 
 def exact_handler(state: str, s: JobSettings, emit: Emit) -> Callable[[DataFrame, int], None]:

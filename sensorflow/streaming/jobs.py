@@ -43,7 +43,26 @@ def decoded_stream(stream: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return D.payload_decode(D.record_decode(mine))
 
 
+DECODED_SCHEMA = "topic STRING, partition INT, offset BIGINT, key STRING, event_time TIMESTAMP, temperature INT"
+
+
+def decode_slices(records: DataFrame) -> DataFrame:
+    """The keyed readings of all topics of a sliced archive (``DECODED_SCHEMA`` and
+    ``slice``), so that many jobs can share one decode."""
+    place = F.struct("topic", "partition", "slice")
+    readings = D.keyed_readings(D.temperature_projection(D.payload_decode(D.record_decode(records.withColumn("partition", place)))))
+    return readings.select("partition.topic", "partition.partition", "offset", "key", "event_time", "temperature", "partition.slice")
+
+
+def decoded_topic_stream(spark: SparkSession, landing: str) -> DataFrame:
+    """The readings of all topics as a stream from a landing folder of decoded slices."""
+    return spark.readStream.schema(DECODED_SCHEMA).parquet(landing)
+
+
 def keyed_stream(stream: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """The keyed readings of a topic, from its records or from readings decoded before."""
+    if "temperature" in stream.columns:
+        return stream.where(F.col("topic") == F.lit(topic)).drop("topic")
     return D.keyed_readings(D.temperature_projection(decoded_stream(stream, topic)))
 
 

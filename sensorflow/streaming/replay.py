@@ -17,7 +17,6 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sensorflow.operators.joins import broadcast_if_small
 from sensorflow.sources.topic import TOPIC_RECORD_SCHEMA
@@ -48,23 +47,26 @@ def land_slices(
     first_slice: int = 0,
     after_each: Callable[[], object] | None = None,
     max_offsets: int = SLICE_OFFSETS,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
 ) -> list[str]:
     """Write ``records`` into ``folder`` slice by slice in offset order, calling
-    ``after_each`` (a run of the job) once a slice has landed.
+    ``after_each`` (a run of the job) once a slice has landed.  ``prepare`` changes
+    the rows first, all at once; it keeps their ``slice``.
 
     Returns the slice folders written.  Call again with a higher
     ``first_slice`` to land more records later (a second run of a job).
     """
     columns = [f.name for f in TOPIC_RECORD_SCHEMA.fields]
     numbered, slices = slice_numbers(records.select(*columns), slices, max_offsets)
+    if prepare:
+        numbered = prepare(numbered)
     # Sorted into slices once, rather than scanning the archive for each of them.
     staged = f"{folder}-staged-{first_slice:06d}"
     numbered.write.partitionBy("slice").parquet(staged)
-    schema = T.StructType([*TOPIC_RECORD_SCHEMA.fields, T.StructField("slice", T.IntegerType())])
     written = []
     for k in range(slices):
         path = os.path.join(folder, f"slice-{first_slice:06d}-{k:06d}")
-        rows = records.sparkSession.read.schema(schema).parquet(staged).where(F.col("slice") == k)
+        rows = records.sparkSession.read.schema(numbered.schema).parquet(staged).where(F.col("slice") == k)
         rows.drop("slice").write.parquet(path)
         written.append(path)
         if after_each:

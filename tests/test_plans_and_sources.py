@@ -122,6 +122,13 @@ def test_every_usable_profile_runs_and_the_rest_are_refused(spark, tmp_path):
         assert not (tmp_path / profile).exists()
 
 
+def test_profiles_share_one_decode_of_the_archive(spark, tmp_path, monkeypatch):
+    calls, decode = [], profiles.jobs.D.payload_decode
+    monkeypatch.setattr(profiles.jobs.D, "payload_decode", lambda rows: calls.append(1) or decode(rows))
+    profiles.profile_stream_runs(spark, _profile_folder(spark, tmp_path))
+    assert len(calls) == 1
+
+
 def _windows(spark, table):
     base = int(at(0).timestamp())
     return {
