@@ -8,14 +8,16 @@ with its count.  The counts are summed across shards.
 
 A phrase is never more frequent than its parts, so rare words, and then rare
 pairs, cut the text before it is indexed.  This saves work and changes no count.
+Tasks know the frequent ones by marks in a table of fixed size, so what a task holds
+does not grow with the corpus.
 """
 
 from __future__ import annotations
 
+import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, repeat
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,17 @@ from sensorflow.shipping import ship_by_value
 ship_by_value(__name__)
 
 LONGEST = 4
-SHARD_WORDS = 1 << 22
-# Different words a task counts before it hands its counts on.
+# Words that a task indexes at once.
+SHARD_WORDS = 1 << 20
+# Different words a task counts, or numbers, before it hands its counts on.
 HELD_WORDS = 400_000
-# Frequent words, and pairs, that are sent to every task at most.  Beyond that the
-# text is cut at fewer places, and shards report more phrases.
-MAX_SENT = 2_000_000
+# Bytes of text that are split into words at once, or one longer text.
+SPLIT_BYTES = 1 << 20
+# Bits of the table that marks frequent words and pairs.
+MARKS = 1 << 27
+# Frequent words and pairs that are marked at most.  With more, most bits would be
+# set and cut little, so the text is not cut and shards report more phrases.
+MAX_SENT = MARKS >> 1
 # Groups in which the best phrases are chosen before the last choice.
 SPREAD = 64
 # Tabs count as spaces; punctuation and line ends end a piece.
@@ -45,12 +52,37 @@ SPACES = {b"": -1, b"\n": 0}
 COUNTED = "lang string, phrase binary, n long"
 
 
-class Known(NamedTuple):
-    """The frequent words of a language, numbered from 1, and its frequent pairs
-    as sorted numbers (``None``: not known, so any pair may be frequent)."""
+def _mark(first, second):
+    """The bit that marks a pair of words by their checksums, or a word if ``second``
+    is 0; for numbers, arrays and columns."""
+    return (first * 0x1E3779B1 + second * 0x2545F491) % 0xFFFFFFFB % MARKS
 
-    words: dict[bytes, int]
-    pairs: np.ndarray | None
+
+class Numbers(dict):
+    """Numbers the words of a language as they come.  Rare words are 0, like the end
+    of a piece; a few may pass for frequent, which changes no count."""
+
+    def __init__(self, lang: str, marks: bytes | None) -> None:
+        super().__init__(SPACES)
+        self.start, self.marks = zlib.crc32(lang.encode() + b"\0"), marks
+        self.words, self.sums = [b""], array("q", [0])
+
+    def __missing__(self, word: bytes) -> int:
+        checksum, number = zlib.crc32(word, self.start), 0
+        bit = _mark(checksum, 0)
+        if self.marks is None or self.marks[bit >> 3] >> (bit & 7) & 1:
+            number = len(self.words)
+            self.words.append(word)
+            self.sums.append(checksum)
+        self[word] = number
+        return number
+
+    def frequent_pairs(self, ids: np.ndarray) -> np.ndarray:
+        """Whether each word and the next one are a frequent pair."""
+        sums = np.frombuffer(self.sums, np.int64)[ids]
+        bit = _mark(sums[:-1], sums[1:])
+        marked = np.frombuffer(self.marks, np.uint8)[bit >> 3] >> (bit & 7).astype(np.uint8) & 1
+        return (marked > 0) & (ids[:-1] > 0) & (ids[1:] > 0)
 
 
 def words_of(texts: list[bytes]) -> list[bytes]:
@@ -63,9 +95,13 @@ def words_of(texts: list[bytes]) -> list[bytes]:
 def _by_lang(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     for batch in batches:
         for at in range(0, batch.num_rows, 256):
-            part, texts = batch.slice(at, 256), defaultdict(list)
+            part, texts, size = batch.slice(at, 256), defaultdict(list), 0
             for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist(), strict=True):
                 texts[lang].append(text)
+                size += len(text)
+                if size > SPLIT_BYTES:
+                    yield from texts.items()
+                    texts, size = defaultdict(list), 0
             yield from texts.items()
 
 
@@ -145,20 +181,9 @@ def shard_phrases(ids: np.ndarray, depth: int, shortest: int = 2) -> Iterator[tu
             yield phrases, size
 
 
-def _pair_numbers(ids: np.ndarray) -> np.ndarray:
-    return ids[:-1].astype(np.int64) << 32 | ids[1:]
-
-
-def cut_rare_pairs(ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-    """``ids`` with a zero between words whose pair is rare, and without words
-    that then stand alone."""
-    number = _pair_numbers(ids)
-    maybe = np.zeros(1 << 22, bool)
-    maybe[_slot(pairs)] = True
-    near = np.flatnonzero(maybe[_slot(number)])
-    found = np.searchsorted(pairs, number[near])
-    joined = np.zeros(len(number), bool)
-    joined[near] = pairs[np.minimum(found, len(pairs) - 1)] == number[near]
+def cut_rare_pairs(ids: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    """``ids`` with a zero between words that are not ``joined`` to the next one, and
+    without words that then stand alone."""
     in_pair = np.r_[joined, False] | np.r_[False, joined]
     woven = np.zeros(2 * len(ids), ids.dtype)
     woven[::2] = ids
@@ -167,63 +192,58 @@ def cut_rare_pairs(ids: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return np.r_[np.zeros(1, ids.dtype), woven[keep]]
 
 
-def _slot(number: np.ndarray) -> np.ndarray:
-    return (number.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)
-
-
-def count_phrases(batches: Iterable[pa.RecordBatch], known: dict[str, Known] | None, shortest: int, depth: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of every shard with their counts."""
+def count_phrases(batches: Iterable[pa.RecordBatch], marks: bytes | None, shortest: int, depth: int) -> Iterator[pa.RecordBatch]:
+    """The phrases of every shard with their counts.  For phrases of over two words,
+    ``marks`` tells the frequent pairs too."""
     held: dict[str, list[np.ndarray]] = defaultdict(list)
-    own: dict[str, dict[bytes, int]] = {}
-
-    def report(lang: str) -> Iterator[pa.RecordBatch]:
-        words = known[lang].words if known else own.pop(lang)
-        ids = np.concatenate([np.zeros(1, np.int32), *held.pop(lang)])
-        if len(ids) < 2:
-            return
-        names = pa.array([b"", *(w for w, i in words.items() if i > 0)], pa.binary())
-        for phrases, counts in shard_phrases(ids, depth, shortest):
-            text = [names.take(pa.array(column)) for column in phrases.T]
-            for at in range(0, len(counts), 1 << 18):
-                joined = pc.binary_join_element_wise(*(t.slice(at, 1 << 18) for t in text), pa.scalar(b" ", pa.binary()))
-                yield _counted(lang, joined, counts[at : at + (1 << 18)])
+    numbers: dict[str, Numbers] = {}
+    size = 0
+
+    def report() -> Iterator[pa.RecordBatch]:
+        for lang in list(held):
+            names = pa.array(numbers.pop(lang).words, pa.binary())
+            ids = np.concatenate([np.zeros(1, np.int32), *held.pop(lang)])
+            if len(ids) < 2:
+                continue
+            for phrases, counts in shard_phrases(ids, depth, shortest):
+                for at in range(0, len(counts), 1 << 16):
+                    text = [names.take(pa.array(column)) for column in phrases[at : at + (1 << 16)].T]
+                    joined = pc.binary_join_element_wise(*text, pa.scalar(b" ", pa.binary()))
+                    yield _counted(lang, joined, counts[at : at + (1 << 16)])
 
     for lang, texts in _by_lang(batches):
-        if known and lang not in known:
-            continue
         found = words_of(texts)
-        if known:
-            numbers = map(known[lang].words.get, found, repeat(0))
-        else:
-            numbers = map(own.setdefault(lang, defaultdict(count(1).__next__, SPACES)).__getitem__, found)
-        ids = np.fromiter(numbers, np.int32, len(found))
+        if lang not in numbers:
+            numbers[lang] = Numbers(lang, marks)
+        known = numbers[lang]
+        ids = np.fromiter(map(known.__getitem__, found), np.int32, len(found))
         ids = ids[ids >= 0]
         ids = ids[np.r_[True, (ids[1:] > 0) | (ids[:-1] > 0)]]
-        if known and known[lang].pairs is not None:
-            ids = cut_rare_pairs(ids, known[lang].pairs) if len(known[lang].pairs) else ids[:0]
+        if marks is not None and shortest > 2:
+            ids = cut_rare_pairs(ids, known.frequent_pairs(ids))
         held[lang].append(ids)
-        if sum(map(len, held[lang])) > SHARD_WORDS:
-            yield from report(lang)
-    for lang in list(held):
-        yield from report(lang)
+        size += len(ids)
+        if size > SHARD_WORDS or sum(map(len, numbers.values())) > HELD_WORDS:
+            yield from report()
+            size = 0
+    yield from report()
 
 
-def _sent(counts: DataFrame) -> dict[str, list[bytes]] | None:
-    """The phrases of each language, or None if they are too many to send."""
-    if counts.count() > MAX_SENT:
+def _marks(phrases: DataFrame) -> bytes | None:
+    """The table with the marks of frequent words and pairs, or None if they are too many."""
+    if phrases.count() > MAX_SENT:
         return None
-    found: dict[str, list[bytes]] = defaultdict(list)
-    for lang, phrase in counts.select("lang", F.col("phrase").cast("binary")).toLocalIterator():
-        found[lang].append(bytes(phrase))
-    return found
 
+    def checksum(word: Column) -> Column:
+        return F.crc32(F.concat("lang", F.lit("\0"), word).cast("binary"))
 
-def _known_pairs(words: dict[str, Known], pairs: dict[str, list[bytes]]) -> dict[str, Known]:
-    out = {}
-    for lang, known in words.items():
-        ids = [[known.words[w] for w in pair.split(b" ")] for pair in pairs.get(lang, [])]
-        out[lang] = known._replace(pairs=np.sort([a << 32 | b for a, b in ids]).astype(np.int64))
-    return out
+    second = F.when(F.instr("phrase", " ") > 0, checksum(F.substring_index("phrase", " ", -1))).otherwise(F.lit(0))
+    bit = phrases.select(_mark(checksum(F.substring_index("phrase", " ", 1)), second).alias("bit"))
+    part = F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))")
+    found = bit.groupBy(F.expr("bit div 64").alias("at")).agg(part.alias("bits")).toArrow()
+    table = np.zeros(MARKS // 64, "<i8")
+    table[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return table.tobytes()
 
 
 def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
@@ -239,11 +259,8 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> tup
 
     words = summed(count_words)
     frequent = words.where("phrase is not null")
-    sent = _sent(frequent)
-    known = None if sent is None else {g: Known(SPACES | {w: i for i, w in enumerate(s, 1)}, None) for g, s in sent.items()}
-    found = summed(count_phrases, known, 2, 2)
-    pairs = _sent(found) if known is not None else None
-    longer = summed(count_phrases, known if pairs is None else _known_pairs(known, pairs), 3, longest)
+    found = summed(count_phrases, _marks(frequent), 2, 2)
+    longer = summed(count_phrases, _marks(frequent.unionByName(found)), 3, longest)
     return frequent.unionByName(found).unionByName(longer), words.where("phrase is null").select("lang", F.col("n").alias("words"))
 
 

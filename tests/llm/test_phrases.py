@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sensorflow.llm import phrases
@@ -66,3 +67,16 @@ def test_an_index_lists_every_phrase_of_a_shard():
 
 def test_no_texts_have_no_collocations(spark):
     assert phrases.collocations(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_a_task_indexes_a_bounded_number_of_words_at_once(monkeypatch):
+    sizes, index = [], phrases.shard_phrases
+    monkeypatch.setattr(phrases, "shard_phrases", lambda ids, *rest: sizes.append(len(ids)) or index(ids, *rest))
+    text = b"new york city hall " * 2_000
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "fr"] * 128, "text": [text] * 256})
+    found = Counter()
+    for part in phrases.count_phrases([batch], None, 2, 2):
+        for r in part.to_pylist():
+            found[r["lang"], r["phrase"]] += r["n"]
+    assert found["en", b"york city"] == found["fr", b"york city"] == 128 * 2_000
+    assert max(sizes) < 700_000 and sum(sizes) > 2_000_000
