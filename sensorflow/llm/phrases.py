@@ -6,10 +6,12 @@ an interval in both.  Extending all intervals of a length by one word, to the le
 in one index and to the right in the other, lists every longer phrase of the shard
 with its count.  The counts are summed across shards.
 
-A phrase is never more frequent than its parts, so rare words, and then rare
-pairs, cut the text before it is indexed.  This saves work and changes no count.
-Tasks know the frequent ones by marks in a table of fixed size, so what a task holds
-does not grow with the corpus.
+A phrase is never more frequent than its parts, so rare words and rare pairs cut the
+text before it is indexed, and only phrases that may be frequent leave a shard.  This
+saves work and changes no count.  Tasks know the frequent ones by marks in a table of
+fixed size, so what a task holds does not grow with the corpus.  To find the marks,
+phrases are first counted by a checksum, which takes a few bytes each where their text
+takes twenty; phrases with one checksum are marked together.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ import zlib
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorflow.llm.katz import pack, unpack
 from sensorflow.settings import materialize
 from sensorflow.shipping import ship_by_value
 
@@ -37,11 +41,14 @@ SHARD_WORDS = 1 << 20
 HELD_WORDS = 400_000
 # Bytes of text that are split into words at once, or one longer text.
 SPLIT_BYTES = 1 << 20
-# Bits of the table that marks frequent words and pairs.
+# Bits of the table that marks frequent words and phrases.  Each stands for 32
+# neighbouring checksums.
 MARKS = 1 << 27
-# Frequent words and pairs that are marked at most.  With more, most bits would be
-# set and cut little, so the text is not cut and shards report more phrases.
+# Frequent words that are marked at most.  With more, most bits would be set and cut
+# little, so the text is not cut and shards report all phrases.
 MAX_SENT = MARKS >> 1
+# Checksums, as a power of two, that are summed up at once.
+PART = 22
 # Groups in which the best phrases are chosen before the last choice.
 SPREAD = 64
 # Tabs count as spaces; punctuation and line ends end a piece.
@@ -52,10 +59,13 @@ SPACES = {b"": -1, b"\n": 0}
 COUNTED = "lang string, phrase binary, n long"
 
 
-def _mark(first, second):
-    """The bit that marks a pair of words by their checksums, or a word if ``second``
-    is 0; for numbers, arrays and columns."""
-    return (first * 0x1E3779B1 + second * 0x2545F491) % 0xFFFFFFFB % MARKS
+def _checksum(words: Iterable[np.ndarray]) -> np.ndarray:
+    """32-bit checksums of phrases, from those of their first words, second words and so on."""
+    return reduce(lambda phrase, word: (phrase * 0x1E3779B1 + word) % 0xFFFFFFFB, words)
+
+
+def _marked(marks: bytes, checksums: np.ndarray) -> np.ndarray:
+    return np.frombuffer(marks, np.uint8)[checksums >> 8] >> (checksums >> 5 & 7).astype(np.uint8) & 1 > 0
 
 
 class Numbers(dict):
@@ -69,20 +79,21 @@ class Numbers(dict):
 
     def __missing__(self, word: bytes) -> int:
         checksum, number = zlib.crc32(word, self.start), 0
-        bit = _mark(checksum, 0)
-        if self.marks is None or self.marks[bit >> 3] >> (bit & 7) & 1:
+        if self.marks is None or self.marks[checksum >> 8] >> (checksum >> 5 & 7) & 1:
             number = len(self.words)
             self.words.append(word)
             self.sums.append(checksum)
         self[word] = number
         return number
 
+    def checksums(self, phrases: Iterable[np.ndarray]) -> np.ndarray:
+        """Checksums of phrases, given the numbers of their first words, second words and so on."""
+        sums = np.frombuffer(self.sums, np.int64)
+        return _checksum(sums[ids] for ids in phrases)
+
     def frequent_pairs(self, ids: np.ndarray) -> np.ndarray:
         """Whether each word and the next one are a frequent pair."""
-        sums = np.frombuffer(self.sums, np.int64)[ids]
-        bit = _mark(sums[:-1], sums[1:])
-        marked = np.frombuffer(self.marks, np.uint8)[bit >> 3] >> (bit & 7).astype(np.uint8) & 1
-        return (marked > 0) & (ids[:-1] > 0) & (ids[1:] > 0)
+        return _marked(self.marks, self.checksums((ids[:-1], ids[1:]))) & (ids[:-1] > 0) & (ids[1:] > 0)
 
 
 def words_of(texts: list[bytes]) -> list[bytes]:
@@ -192,24 +203,15 @@ def cut_rare_pairs(ids: np.ndarray, joined: np.ndarray) -> np.ndarray:
     return np.r_[np.zeros(1, ids.dtype), woven[keep]]
 
 
-def count_phrases(batches: Iterable[pa.RecordBatch], marks: bytes | None, shortest: int, depth: int) -> Iterator[pa.RecordBatch]:
-    """The phrases of every shard with their counts.  For phrases of over two words,
-    ``marks`` tells the frequent pairs too."""
+def _shards(batches: Iterable[pa.RecordBatch], marks: bytes | None, pairs: bool) -> Iterator[list[tuple[str, Numbers, np.ndarray]]]:
+    """The numbered words of each shard, by language, cut at rare words and, if
+    ``pairs``, at rare pairs."""
     held: dict[str, list[np.ndarray]] = defaultdict(list)
     numbers: dict[str, Numbers] = {}
     size = 0
 
-    def report() -> Iterator[pa.RecordBatch]:
-        for lang in list(held):
-            names = pa.array(numbers.pop(lang).words, pa.binary())
-            ids = np.concatenate([np.zeros(1, np.int32), *held.pop(lang)])
-            if len(ids) < 2:
-                continue
-            for phrases, counts in shard_phrases(ids, depth, shortest):
-                for at in range(0, len(counts), 1 << 16):
-                    text = [names.take(pa.array(column)) for column in phrases[at : at + (1 << 16)].T]
-                    joined = pc.binary_join_element_wise(*text, pa.scalar(b" ", pa.binary()))
-                    yield _counted(lang, joined, counts[at : at + (1 << 16)])
+    def shard() -> list[tuple[str, Numbers, np.ndarray]]:
+        return [(lang, numbers.pop(lang), np.concatenate([np.zeros(1, np.int32), *held.pop(lang)])) for lang in list(held)]
 
     for lang, texts in _by_lang(batches):
         found = words_of(texts)
@@ -219,26 +221,82 @@ def count_phrases(batches: Iterable[pa.RecordBatch], marks: bytes | None, shorte
         ids = np.fromiter(map(known.__getitem__, found), np.int32, len(found))
         ids = ids[ids >= 0]
         ids = ids[np.r_[True, (ids[1:] > 0) | (ids[:-1] > 0)]]
-        if marks is not None and shortest > 2:
+        if marks is not None and pairs:
             ids = cut_rare_pairs(ids, known.frequent_pairs(ids))
         held[lang].append(ids)
         size += len(ids)
         if size > SHARD_WORDS or sum(map(len, numbers.values())) > HELD_WORDS:
-            yield from report()
+            yield shard()
             size = 0
-    yield from report()
+    yield shard()
+
+
+def count_checksums(batches: Iterable[pa.RecordBatch], marks: bytes, least: int, longest: int) -> Iterator[pa.RecordBatch]:
+    """How often each checksum of a phrase of 2 to ``longest`` words occurs in a shard,
+    up to ``least``.  ``marks`` tells the frequent words."""
+    for shard in _shards(batches, marks, False):
+        found = [np.zeros(0, np.uint32)]
+        for _, known, ids in shard:
+            for length in range(2, min(longest, len(ids)) + 1):
+                words = [ids[i : len(ids) - length + 1 + i] for i in range(length)]
+                whole = np.logical_and.reduce([w > 0 for w in words])
+                found.append(known.checksums(w[whole] for w in words).astype(np.uint32))
+        checksums, counts = np.unique(np.concatenate(found), return_counts=True)
+        parts, starts = np.unique(checksums >> PART, return_index=True)
+        steps = [pack(np.diff(c & (1 << PART) - 1, prepend=np.uint32(0))) for c in np.split(checksums, starts[1:])]
+        counts = [pack(c) for c in np.split(np.minimum(counts, least), starts[1:])]
+        columns = [pa.array(parts, pa.int32()), pa.array(steps[: len(parts)], pa.binary()), pa.array(counts[: len(parts)], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["part", "steps", "counts"])
+
+
+def mark_checksums(batches: Iterable[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The marks of checksums that all shards together counted ``least`` times or
+    more, for rows sorted by part."""
+    part, total, marks = None, None, None
+
+    def marked() -> pa.RecordBatch:
+        bits = np.packbits(marks, bitorder="little").tobytes()
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([bits], pa.binary())], names=["part", "marks"])
 
+    for batch in batches:
+        for row in zip(*(batch.column(name) for name in ("part", "steps", "counts")), strict=True):
+            at, steps, counts = (value.as_py() for value in row)
+            if at != part:
+                if part is not None:
+                    yield marked()
+                part, total, marks = at, np.zeros(1 << PART, np.int64), np.zeros(1 << PART - 5, bool)
+            checksums = np.cumsum(unpack(steps))
+            total[checksums] += unpack(counts)
+            marks[checksums[total[checksums] >= least] >> 5] = True
+    if part is not None:
+        yield marked()
 
-def _marks(phrases: DataFrame) -> bytes | None:
-    """The table with the marks of frequent words and pairs, or None if they are too many."""
-    if phrases.count() > MAX_SENT:
-        return None
 
-    def checksum(word: Column) -> Column:
-        return F.crc32(F.concat("lang", F.lit("\0"), word).cast("binary"))
+def count_phrases(batches: Iterable[pa.RecordBatch], marks: bytes | None, shortest: int, depth: int) -> Iterator[pa.RecordBatch]:
+    """The phrases of every shard with their counts.  ``marks`` tells the frequent
+    words and phrases; others are left out, but for a few that share a mark."""
+    for shard in _shards(batches, marks, True):
+        while shard:
+            lang, known, ids = shard.pop()
+            if len(ids) < 2:
+                continue
+            names = pa.array(known.words, pa.binary())
+            for phrases, counts in shard_phrases(ids, depth, shortest):
+                if marks is not None:
+                    frequent = _marked(marks, known.checksums(phrases.T))
+                    phrases, counts = phrases[frequent], counts[frequent]
+                for at in range(0, len(counts), 1 << 16):
+                    text = [names.take(pa.array(column)) for column in phrases[at : at + (1 << 16)].T]
+                    joined = pc.binary_join_element_wise(*text, pa.scalar(b" ", pa.binary()))
+                    yield _counted(lang, joined, counts[at : at + (1 << 16)])
+
 
-    second = F.when(F.instr("phrase", " ") > 0, checksum(F.substring_index("phrase", " ", -1))).otherwise(F.lit(0))
-    bit = phrases.select(_mark(checksum(F.substring_index("phrase", " ", 1)), second).alias("bit"))
+def _word_marks(words: DataFrame) -> bytes | None:
+    """The table with the marks of frequent words, or None if they are too many."""
+    if words.count() > MAX_SENT:
+        return None
+    checksum = F.crc32(F.concat("lang", F.lit("\0"), "phrase").cast("binary"))
+    bit = words.select(F.shiftright(checksum, 5).alias("bit"))
     part = F.expr("bit_or(shiftleft(1L, cast(bit % 64 as int)))")
     found = bit.groupBy(F.expr("bit div 64").alias("at")).agg(part.alias("bits")).toArrow()
     table = np.zeros(MARKS // 64, "<i8")
@@ -246,6 +304,17 @@ def _marks(phrases: DataFrame) -> bytes | None:
     return table.tobytes()
 
 
+def _phrase_marks(texts: DataFrame, words: bytes, least: int, longest: int) -> bytes:
+    """The table with the marks of frequent phrases, and of the frequent ``words``."""
+    counted = texts.mapInArrow(lambda batches: count_checksums(batches, words, least, longest), "part int, steps binary, counts binary")
+    laid = counted.repartition("part").sortWithinPartitions("part")
+    found = laid.mapInArrow(lambda batches: mark_checksums(batches, least), "part int, marks binary").toArrow()
+    table = np.zeros((1 << 32 - PART, 1 << PART - 8), np.uint8)
+    for part, marks in zip(found["part"].to_pylist(), found["marks"].to_pylist(), strict=True):
+        table[part] = np.frombuffer(marks, np.uint8)
+    return (table.ravel() | np.frombuffer(words, np.uint8)).tobytes()
+
+
 def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """Words and phrases of up to ``longest`` words that occur ``least`` times or
     more in their language (``lang``, ``phrase``, ``n``), and each language's number
@@ -259,9 +328,11 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = LONGEST) -> tup
 
     words = summed(count_words)
     frequent = words.where("phrase is not null")
-    found = summed(count_phrases, _marks(frequent), 2, 2)
-    longer = summed(count_phrases, _marks(frequent.unionByName(found)), 3, longest)
-    return frequent.unionByName(found).unionByName(longer), words.where("phrase is null").select("lang", F.col("n").alias("words"))
+    marks = _word_marks(frequent)
+    if marks is not None:
+        marks = _phrase_marks(texts, marks, least, longest)
+    found = summed(count_phrases, marks, 2, longest)
+    return frequent.unionByName(found), words.where("phrase is null").select("lang", F.col("n").alias("words"))
 
 
 def _part(words: Column, start: Column | int, length: Column) -> Column:

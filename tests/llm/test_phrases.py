@@ -80,3 +80,15 @@ def test_a_task_indexes_a_bounded_number_of_words_at_once(monkeypatch):
             found[r["lang"], r["phrase"]] += r["n"]
     assert found["en", b"york city"] == found["fr", b"york city"] == 128 * 2_000
     assert max(sizes) < 700_000 and sum(sizes) > 2_000_000
+
+
+def test_rare_phrases_do_not_leave_a_shard(spark):
+    # Frequent words in ever new orders: nearly all pairs and longer phrases are rare.
+    rng = np.random.default_rng(5)
+    words = [f"w{i}" for i in range(300)]
+    texts = [" ".join(rng.choice(words, 100)) + " new york city hall" for _ in range(120)]
+    docs = spark.createDataFrame([("en", t.encode()) for t in texts], "lang string, text binary")
+    marks = phrases._phrase_marks(docs, phrases._word_marks(spark.createDataFrame([("en", w) for w in [*words, "new", "york", "city", "hall"]], "lang string, phrase string")), 30, 4)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": [t.encode() for t in texts]})
+    found = {r["phrase"]: r["n"] for part in phrases.count_phrases([batch], marks, 2, 4) for r in part.to_pylist()}
+    assert found == {p: 120 for p in (b"new york", b"york city", b"city hall", b"new york city", b"york city hall", b"new york city hall")}
