@@ -12,16 +12,15 @@ The files are Parquet: ``codes`` (``id``, ``bits``) and ``blocks`` (``start``,
 
 from __future__ import annotations
 
-import os
 import re
 import zlib
-from array import array
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,28 +33,50 @@ ship_by_value(__name__)
 
 STEP = 64
 BLOCK_TOKENS = 1 << 18
-# Words of a task whose ids are remembered before the memory is given back.
-REMEMBERED_WORDS = 400_000
-# How byte-level tokenizers split a text.
-SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Characters outside Latin, Greek, Cyrillic, punctuation, currency, Chinese, Japanese and Korean.
-RARE = "[^\x00-\u052f\u2000-\u206f\u20a0-\u20bf\u3000-\u9fa5\uac00-\ud7a3\uff00-\uffef]"
+# Text encoded at once, and ids a Python worker remembers before it starts afresh.
+CHUNK_BYTES = 4 << 20
+REMEMBERED_IDS = 1 << 23
+# What a byte of UTF-8 text says about its character.
+SPACE, LETTER, MARK, OTHER = 1, 2, 3, 4
+KINDS = np.array([OTHER if b > 127 else LETTER if chr(b).isalnum() else MARK if 32 < b < 127 else 0 for b in range(256)], "u1")
+KINDS[[9, 10, 11, 12, 13, 32]] = SPACE
+# First two bytes of the characters that may be white space outside ASCII.
+RARE_SPACES = np.isin(np.arange(1 << 16), [0xC285, 0xC2A0, 0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380])
 BLOCKS = "start long, doc_ids array<long>, lengths array<long>, steps binary, payload binary"
 
 
+def word_starts(text: np.ndarray) -> np.ndarray:
+    """For each byte of a UTF-8 text, whether a byte-level tokenizer surely
+    starts a new piece there.
+
+    Such a tokenizer splits a text into runs of letters, of digits and of other
+    marks, each with one space before it, and runs of white space, whose last
+    character stands alone before a word.  Only borders that ASCII characters
+    decide are given, so no table of Unicode letters is needed.
+    """
+    kind = KINDS[text]
+    rare = np.flatnonzero(RARE_SPACES[text[:-1].astype("u2") << 8 | text[1:]])
+    for i in range(3):
+        kind[np.minimum(rare + i, len(kind) - 1)] = 0
+    space, solid = kind == SPACE, kind > SPACE
+    starts = np.zeros(len(text), dtype=bool)
+    starts[1:] = solid[:-1] & space[1:]
+    starts[1:] |= (kind[:-1] == LETTER) & (kind[1:] == MARK)
+    starts[1:] |= (space & (text != 32))[:-1] & solid[1:]
+    starts[:-1] |= space[:-1] & solid[1:]
+    return starts
+
+
 class WordEncoder:
     """Encodes whole texts with a tokenizer, each different word once.
 
-    A byte-level tokenizer first splits a text by ``SPLIT`` and encodes every
-    piece on its own, so the ids of a text are those of its pieces; pieces seen
-    before are looked up.  A text with rare scripts, where Unicode versions
-    disagree on what a letter is, goes to the tokenizer as a whole, and so does
-    a text that holds one of its added tokens, such as ``<|endoftext|>``, and
-    every text of a tokenizer of another kind.
+    A byte-level tokenizer encodes every piece of a text on its own, so the ids
+    of a text are those of its words; words seen before are looked up.  A text
+    that holds one of the tokenizer's added tokens, such as ``<|endoftext|>``,
+    goes to it as a whole, and so does every text of a tokenizer of another kind.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
@@ -67,24 +88,57 @@ class WordEncoder:
             and first.use_regex
             and not first.add_prefix_space
         )
-        self.split, self.rare = regex.compile(SPLIT).findall, re.compile(RARE).search
+        # Words are handed over many at a time, which these would cut or fill up.
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, text: str) -> np.ndarray:
-        if not self.by_piece or self.added(text) or not text.isascii() and self.rare(text):
-            return np.frombuffer(self._ids([text])[0], dtype="<u4")
-        pieces = self.split(text)
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        new = list(set(pieces).difference(self.known))
-        self.known.update(zip(new, self._ids(new), strict=True))
-        return np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), dtype="<u4")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        self._forget()
+
+    def _forget(self) -> None:
+        ids = "u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "u4"
+        self.words, self.ids, self.sizes = pa.array([], pa.string()), np.zeros(0, ids), np.zeros(0, "i4")
+
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The ids of each text."""
+        raw = [t.encode() for t in texts]
+        ends = np.cumsum([0, *map(len, raw)])
+        data = np.frombuffer(b"".join(raw), dtype="u1")
+        starts = word_starts(data) if self.by_piece else np.zeros(len(data), dtype=bool)
+        for i, text in enumerate(texts):
+            if self.by_piece and self.added(text):
+                starts[ends[i] : ends[i + 1]] = False
+        filled = np.diff(ends) > 0
+        starts[ends[1:][filled] - 1] = False  # judged by the text after it
+        starts[ends[:-1][filled]] = True
+        at = np.append(np.flatnonzero(starts), len(data)).astype("i4")
+        words = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data)).dictionary_encode()
+        place = self._places(words.dictionary)[words.indices.to_numpy()]
+        begins = np.cumsum(self.sizes) - self.sizes
+        for part in np.split(place, np.searchsorted(at, ends[1:-1])):
+            size = self.sizes[part]
+            before = np.cumsum(size) - size
+            yield self.ids[np.repeat(begins[part] - before, size) + np.arange(size.sum())]
+
+    def _places(self, words: pa.StringArray) -> np.ndarray:
+        """Where each of these different words is remembered, new ones included."""
+        if len(self.ids) > REMEMBERED_IDS:
+            self._forget()
+        place = np.full(len(words), -1)
+        # Looked up from the remembered side, so that only the words of this chunk are hashed.
+        found = pc.index_in(self.words, value_set=words)
+        place[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        unknown = place < 0
+        new = words.filter(pa.array(unknown))
+        place[unknown] = len(self.words) + np.arange(len(new))
+        ids, sizes = [self.ids], [self.sizes]
+        for i in range(0, len(new), 4096):
+            some = new[i : i + 4096].to_pylist()
+            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, dtype=self.ids.dtype))
+            sizes.append(np.bincount(np.array(encoded.word_ids, dtype="i4"), minlength=len(some)).astype("i4"))
+        self.words, self.ids, self.sizes = pa.concat_arrays([self.words, new]), np.concatenate(ids), np.concatenate(sizes)
+        return place
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -92,16 +146,24 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     ``end_id`` appended, checkpointed in ``doc_id`` order (nulls first, equal
     ids by text).  A null text is empty."""
     vocabulary = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A Python worker keeps a broadcast value over its tasks, and with it the words it has met.
+    shared = docs.sparkSession.sparkContext.broadcast({"vocabulary": vocabulary})
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pack = WordEncoder(vocabulary), zstandard.ZstdCompressor(level=1)
+        kept, pack = shared.value, zstandard.ZstdCompressor(level=1)
+        if "encoder" not in kept:
+            kept["encoder"] = WordEncoder(kept["vocabulary"])
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                ids = [np.append(i, np.uint32(end_id)) for i in map(encoder.encode, part.column("text").to_pylist())]
-                small = [i.astype("<u2") if i.max() < 65536 else i for i in ids]
-                packed = [bytes([i.itemsize]) + pack.compress(i.tobytes()) for i in small]
-                columns = [part.column("doc_id"), pa.array([len(i) for i in ids], pa.int64()), pa.array(packed, pa.binary())]
+            read = np.cumsum(pc.binary_length(batch.column("text")), dtype="i8")
+            firsts = np.unique(read // CHUNK_BYTES, return_index=True)[1].tolist()
+            for at, end in pairwise([*firsts, batch.num_rows]):
+                part, sizes, packed = batch.slice(at, end - at), [], []
+                for ids in kept["encoder"].encode(part.column("text").to_pylist()):
+                    ids = np.append(ids, np.uint32(end_id))
+                    small = ids.astype("<u2") if ids.max() < 65536 else ids
+                    sizes.append(len(ids))
+                    packed.append(bytes([small.itemsize]) + pack.compress(small.tobytes()))
+                columns = [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n", "ids"])
 
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
@@ -151,18 +213,15 @@ def canonical_codes(bits: np.ndarray) -> np.ndarray:
 def encode_block(ids: np.ndarray, codes: np.ndarray, bits: np.ndarray) -> tuple[bytes, bytes]:
     """Bit lengths of every ``STEP`` tokens, and the packed codes."""
     size = bits[ids]
-    width = int(size.max())
     steps = np.add.reduceat(size, np.arange(0, len(ids), STEP)).astype("<u2")
-    packed, rest = [], np.zeros(0, dtype=np.uint8)
-    for at in range(0, len(ids), 1 << 16):
-        part, length = codes[ids[at : at + (1 << 16)]], size[at : at + (1 << 16)]
-        raised = (part << (32 - length)).astype(">u4")
-        flat = np.unpackbits(raised.view(np.uint8).reshape(-1, 4), axis=1)[:, :width]
-        flat = np.concatenate([rest, flat[np.arange(width) < length[:, None]]])
-        whole = len(flat) // 8 * 8
-        packed.append(np.packbits(flat[:whole]).tobytes())
-        rest = flat[whole:]
-    return steps.tobytes(), b"".join(packed) + np.packbits(rest).tobytes()
+    ends = np.cumsum(size)
+    at = ends - size
+    # Codes that start in the same 32 bits are added up; what passes their end belongs to the next 32.
+    placed = (codes[ids] << (64 - (at & 31) - size)).view("u8")
+    sums = np.add.reduceat(placed, np.flatnonzero(np.diff(at >> 5, prepend=-1)))
+    words = np.append(sums >> np.uint64(32), np.uint64(0))
+    words[1:] += sums & np.uint64(0xFFFFFFFF)
+    return steps.tobytes(), words.astype(">u4").tobytes()[: (int(ends[-1]) + 7) // 8]
 
 
 def decoding_table(ids: np.ndarray, bits: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
